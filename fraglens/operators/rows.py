@@ -40,7 +40,7 @@ def distinct_rows(df: DataFrame, keep: Iterable[str] | None = None,
     return out if with_fingerprint else out.drop(FP1, FP2)
 
 
-def latest_by_key(df: DataFrame, key: str, order: str = "seq") -> DataFrame:
+def latest_by_key(df: DataFrame, key: str, order="seq") -> DataFrame:
     """One row per ``key``: the row with the largest ``order`` value.
 
     Written as ``max_by`` in a grouped aggregate rather than a ranking window,
@@ -50,7 +50,7 @@ def latest_by_key(df: DataFrame, key: str, order: str = "seq") -> DataFrame:
     cols = df.columns
     packed = F.struct(*[F.col(f"`{c}`") for c in cols])
     return (df.groupBy(key)
-            .agg(F.max_by(packed, F.col(order)).alias("_row"))
+            .agg(F.max_by(packed, F.col(order) if isinstance(order, str) else order).alias("_row"))
             .select(*[F.col("_row").getField(c).alias(c) for c in cols]))
 
 

@@ -248,3 +248,162 @@ def scouting_report(spark, base, teams_=("1777",), date="2017-01-01") -> DataFra
 def profiles_on_won_maps(spark, base, teams_=("20000000", "1777"), date="2017-01-01") -> DataFrame:
     t = _t(spark, base)
     return scouting.profiles_on_won_maps(t.match_maps, t.tournaments, t.match_results, teams_, date)
+
+
+# --- extraction from crawled pages ---------------------------------------------------------------
+
+def _listing(spark, base, kind=None):
+    from fraglens.sources import extract as X
+    pages = _t(spark, base).listing_pages
+    if kind is not None:
+        pages = pages.filter(F.col("kind") == kind)
+    return X.listing_raw(pages)
+
+
+def _matches_parsed(spark, base):
+    from fraglens.sources import extract as X
+    return X.match_pages_parsed(_t(spark, base).match_pages)
+
+
+def extract_pagination(spark, base) -> DataFrame:
+    from fraglens.sources import extract as X
+    return X.pagination(_listing(spark, base))
+
+
+def extract_results(spark, base) -> DataFrame:
+    from fraglens.sources import extract as X
+    return X.extract_results(_listing(spark, base, "results"))
+
+
+def extract_tournaments(spark, base) -> DataFrame:
+    from fraglens.sources import extract as X
+    return X.extract_tournaments(_listing(spark, base, "events"))
+
+
+def listing_consistency(spark, base) -> DataFrame:
+    from fraglens.sources import extract as X
+    return X.listing_consistency(_listing(spark, base))
+
+
+def listing_worklist(spark, base) -> DataFrame:
+    from fraglens.sources import extract as X
+    return X.listing_worklist(_listing(spark, base))
+
+
+def collect_listing(spark, base) -> DataFrame:
+    from fraglens.sources import extract as X
+    return X.collect_listing(_listing(spark, base, "results"))
+
+
+def quarantine_match_pages(spark, base) -> DataFrame:
+    from fraglens.sources import extract as X
+    return X.quarantine_match_pages(_matches_parsed(spark, base))
+
+
+def extract_series(spark, base) -> DataFrame:
+    from fraglens.sources import extract as X
+    return X.extract_series(_matches_parsed(spark, base))
+
+
+def extract_map_scores(spark, base) -> DataFrame:
+    from fraglens.sources import extract as X
+    return X.extract_map_scores(_matches_parsed(spark, base))
+
+
+def extract_player_lines(spark, base) -> DataFrame:
+    from fraglens.sources import extract as X
+    return X.extract_player_lines(_matches_parsed(spark, base))
+
+
+def assemble_matches(spark, base) -> DataFrame:
+    from fraglens.sources import extract as X
+    return X.assemble_matches(_matches_parsed(spark, base))
+
+
+# --- refresh and backfill (write a new table version) -------------------------------------------
+
+def _versions_root(spark, name):
+    from fraglens.session import work_dir
+    return work_dir(spark, name)
+
+
+def refresh_results(spark, base) -> DataFrame:
+    from fraglens.plans import refresh
+    t = _t(spark, base)
+    plan = refresh.refresh_results_plan(t.match_results, t.listing_pages, t.blocklist)
+    return refresh.write_version(spark, plan, _versions_root(spark, "results"), "match_results")
+
+
+def refresh_tournaments(spark, base) -> DataFrame:
+    from fraglens.plans import refresh
+    t = _t(spark, base)
+    plan = refresh.refresh_tournaments_plan(t.tournaments, t.listing_pages, t.blocklist)
+    return refresh.write_version(spark, plan, _versions_root(spark, "tournaments"), "tournaments")
+
+
+def backfill_matches(spark, base) -> DataFrame:
+    from fraglens.plans import refresh
+    t = _t(spark, base)
+    plan = refresh.backfill_matches_plan(t.match_results, t.match_maps, t.match_pages)
+    return refresh.write_version(spark, plan, _versions_root(spark, "matches"), "match_maps")
+
+
+def crawl_diff(spark, base) -> DataFrame:
+    from fraglens.plans import refresh
+    t = _t(spark, base)
+    return refresh.crawl_diff(t.match_results, t.listing_pages)
+
+
+def match_fetch_worklist(spark, base, url_base=maintenance.DEFAULT_BASE_URL) -> DataFrame:
+    from fraglens.plans import refresh
+    t = _t(spark, base)
+    return refresh.match_fetch_worklist(t.match_results, t.match_maps, t.match_pages, url_base)
+
+
+# --- streaming ------------------------------------------------------------------------------------
+
+def _stream_dirs(spark, name):
+    from fraglens.session import work_dir
+    root = work_dir(spark, name)
+    return f"{root}/sink", f"{root}/checkpoint"
+
+
+def stream_results_upsert(spark, base) -> DataFrame:
+    from fraglens.sources.tables import table_path
+    from fraglens.streaming import feed
+    t = _t(spark, base)
+    sink, ckpt = _stream_dirs(spark, "results-upsert")
+    return feed.upsert_results(spark, table_path(base, "result_feed"), t.match_results,
+                               t.blocklist, sink, ckpt)
+
+
+def stream_missing_matches(spark, base) -> DataFrame:
+    from fraglens.sources.tables import table_path
+    from fraglens.streaming import feed
+    t = _t(spark, base)
+    sink, ckpt = _stream_dirs(spark, "missing-matches")
+    return feed.missing_from_feed(spark, table_path(base, "result_feed"), t.match_maps,
+                                  t.blocklist, sink, ckpt)
+
+
+def stream_late_results(spark, base, days=7) -> DataFrame:
+    from fraglens.sources.tables import table_path
+    from fraglens.streaming import feed
+    sink, ckpt = _stream_dirs(spark, "late-results")
+    return feed.late_deliveries(spark, table_path(base, "result_feed"), days, sink, ckpt)
+
+
+def stream_team_daily_results(spark, base) -> DataFrame:
+    from fraglens.sources.tables import table_path
+    from fraglens.streaming import feed
+    sink, ckpt = _stream_dirs(spark, "team-daily")
+    return feed.team_daily_results(spark, table_path(base, "result_feed"), sink, ckpt)
+
+
+def stream_backfill_matches(spark, base) -> DataFrame:
+    from fraglens.sources.tables import table_path
+    from fraglens.streaming import feed
+    t = _t(spark, base)
+    sink, ckpt = _stream_dirs(spark, "backfill")
+    return feed.backfill_from_fetches(spark, table_path(base, "match_pages"), t.match_results,
+                                      t.match_maps, sink, ckpt)
