@@ -407,3 +407,80 @@ def stream_backfill_matches(spark, base) -> DataFrame:
     sink, ckpt = _stream_dirs(spark, "backfill")
     return feed.backfill_from_fetches(spark, table_path(base, "match_pages"), t.match_results,
                                       t.match_maps, sink, ckpt)
+
+
+# --- search ----------------------------------------------------------------------------------------
+
+def search_results(spark, base, start_date="2018-01-01", end_date="2018-12-31", match_type="Lan",
+                   team="1777", **filters) -> DataFrame:
+    from fraglens.plans import search
+    t = _t(spark, base)
+    return search.search_results(t.match_results, t.match_maps, latest_tournaments(spark, base),
+                                 start_date=start_date, end_date=end_date, match_type=match_type,
+                                 team=team, **filters).select(*RESULT_COLUMNS)
+
+
+def search_tournaments(spark, base, start_date="2017-01-01", end_date="2018-12-31",
+                       prize_min=10000, **filters) -> DataFrame:
+    from fraglens.plans import search
+    return search.search_tournaments(latest_tournaments(spark, base), _t(spark, base).match_maps,
+                                     start_date=start_date, end_date=end_date,
+                                     prize_min=prize_min, **filters)
+
+
+# --- sketches --------------------------------------------------------------------------------------
+
+def approx_distinct_players_per_event(spark, base) -> DataFrame:
+    from fraglens.operators import approx
+    return approx.approx_distinct_players_per_event(_t(spark, base).match_maps)
+
+
+def approx_rating_quantiles_by_map(spark, base) -> DataFrame:
+    from fraglens.operators import approx
+    return approx.approx_rating_quantiles_by_map(player_stats(spark, base))
+
+
+def approx_top_teams(spark, base) -> DataFrame:
+    from fraglens.operators import approx
+    return approx.approx_top_teams(_t(spark, base).match_results)
+
+
+# --- ordered team histories ---------------------------------------------------------------------------
+
+def team_win_streaks(spark, base) -> DataFrame:
+    from fraglens.operators import sequences
+    return sequences.team_win_streaks(_t(spark, base).match_maps)
+
+
+def team_recent_form(spark, base) -> DataFrame:
+    from fraglens.operators import sequences
+    return sequences.team_recent_form(_t(spark, base).match_maps)
+
+
+# --- graphs -------------------------------------------------------------------------------------------
+
+def player_team_components(spark, base) -> DataFrame:
+    from fraglens.operators import graph
+    return graph.player_team_components(_t(spark, base).match_maps)
+
+
+def team_pagerank(spark, base) -> DataFrame:
+    from fraglens.operators import graph
+    return graph.team_pagerank(_t(spark, base).match_maps)
+
+
+# --- models -------------------------------------------------------------------------------------------
+
+def map_winner_model(spark, base) -> DataFrame:
+    from fraglens.operators import models
+    return models.map_winner_model(_t(spark, base).match_maps)
+
+
+def rating_model(spark, base) -> DataFrame:
+    from fraglens.operators import models
+    return models.rating_model(_t(spark, base).match_maps)
+
+
+def player_role_clusters(spark, base) -> DataFrame:
+    from fraglens.operators import models
+    return models.player_role_clusters(_t(spark, base).match_maps)
