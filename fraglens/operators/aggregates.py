@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from fraglens.operators.reshape import unpivot_measures
 from fraglens.operators.rows import epoch_ts
+from fraglens.functions import duck
 
 DESCRIBE_COLUMNS = ["count", "mean", "std", "min", "p25", "p50", "p75", "max"]
 
@@ -88,3 +89,41 @@ def team_name_history(appearances: DataFrame) -> DataFrame:
                  F.max("timestamp").alias("l"))
             .select("id", "name", "rows", epoch_ts("f").alias("first_seen"),
                     epoch_ts("l").alias("last_seen")))
+
+
+# Reference SQL (DuckDB).
+VETO_SUMMARY_SQL = f"""
+SELECT team, map, action, count(pos) AS count, avg(pos) AS mean_pos
+FROM {duck.VETO_STEPS} WHERE team IS NOT NULL AND map IS NOT NULL AND action IS NOT NULL
+GROUP BY team, map, action"""
+
+RESULT_COUNTS_SQL = f"""
+WITH n AS (SELECT id, map, result, count(*) AS n FROM {duck.TEAM_MAP_RESULTS}
+           WHERE id IS NOT NULL AND map IS NOT NULL AND result IS NOT NULL
+           GROUP BY id, map, result)
+SELECT id, map, result, n, sum(n) OVER (PARTITION BY id, map) AS games FROM n"""
+
+WIN_RATES_SQL = f"SELECT id, map, result, n / games AS share FROM ({RESULT_COUNTS_SQL})"
+
+PLAYER_PROFILES_SQL = f"""
+WITH l AS (SELECT * FROM {duck.PLAYER_STATS}
+           WHERE tid IS NOT NULL AND map IS NOT NULL AND nick IS NOT NULL),
+     u AS (SELECT tid, map, nick, 'adr' AS measure, adr AS value FROM l
+           UNION ALL SELECT tid, map, nick, 'k', k FROM l
+           UNION ALL SELECT tid, map, nick, 'd', d FROM l
+           UNION ALL SELECT tid, map, nick, 'kast', kast FROM l
+           UNION ALL SELECT tid, map, nick, 'rating', rating FROM l)
+SELECT tid, map, nick, measure, count(value) AS count, avg(value) AS mean,
+       stddev_samp(value) AS std, min(value) AS min,
+       quantile_cont(value, 0.25) AS p25, quantile_cont(value, 0.5) AS p50,
+       quantile_cont(value, 0.75) AS p75, max(value) AS max
+FROM u GROUP BY tid, map, nick, measure"""
+
+TEAM_DIMENSION_SQL = "SELECT * FROM " + duck.TEAM_DIMENSION
+
+FIND_TEAM_SQL = f"SELECT * FROM {duck.TEAM_DIMENSION} WHERE regexp_matches(name, 'vik', 'i')"
+
+TEAM_NAME_HISTORY_SQL = f"""
+SELECT id, {duck.strip("name")} AS name, count(*) AS rows, to_timestamp(min(timestamp)) AS first_seen,
+       to_timestamp(max(timestamp)) AS last_seen
+FROM {duck.TEAM_APPEARANCES} GROUP BY 1, 2"""

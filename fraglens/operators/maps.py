@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from fraglens.functions.score import decode_line, tokens
 from fraglens.functions.text import strip
 from fraglens.operators.rows import distinct_rows, epoch_ts
+from fraglens.functions import duck
 
 
 def _count_if(cond) -> F.Column:
@@ -76,3 +77,18 @@ def map_pool_by_quarter(matches: DataFrame) -> DataFrame:
            .groupBy("quarter", "map").agg(F.count(F.lit(1)).alias("maps")))
     # The window spans the few map rows of one quarter after aggregation.
     return per.withColumn("share", F.col("maps") / F.sum("maps").over(Window.partitionBy("quarter")))
+
+
+# Reference SQL (DuckDB).
+OVERTIME_RATE_BY_MAP_SQL = f"""
+SELECT map, count(*) AS maps,
+       count(*) FILTER (WHERE len(list_filter({duck.line_tokens("t1")}, lambda x: x.k = 'ot')) > 0) AS overtime,
+       count(*) FILTER (WHERE len(list_filter({duck.line_tokens("t1")}, lambda x: x.k = 'ot')) > 0) / count(*)
+         AS share
+FROM {duck.DISTINCT_MATCHES} WHERE map <> 'all' GROUP BY map"""
+
+MAP_POOL_BY_QUARTER_SQL = f"""
+WITH q AS (SELECT CAST(date_trunc('quarter', to_timestamp(time)) AS DATE) AS quarter, map,
+                  count(*) AS maps
+           FROM {duck.DISTINCT_MATCHES} WHERE map <> 'all' GROUP BY 1, 2)
+SELECT quarter, map, maps, maps / sum(maps) OVER (PARTITION BY quarter) AS share FROM q"""

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from fraglens.functions.score import first_key
 from fraglens.operators.rows import distinct_rows
+from fraglens.functions import duck
 
 
 def player_career_stats(stats: DataFrame) -> DataFrame:
@@ -18,7 +19,7 @@ def player_career_stats(stats: DataFrame) -> DataFrame:
                 F.coalesce(F.sum("d"), F.lit(0)).cast("bigint").alias("deaths"),
                 F.avg("rating").alias("mean_rating"),
                 F.min("time").alias("first_played"), F.max("time").alias("last_played"),
-                F.max_by(F.struct("nick"), F.struct("time", "mid")).alias("last")))
+                F.max_by(F.struct("nick"), F.struct("time", "mid", "map")).alias("last")))
     return out.select("pid", "maps", "teams", "kills", "deaths",
                       F.when(F.col("deaths") != 0, F.col("kills") / F.col("deaths")).alias("kd_ratio"),
                       "mean_rating", "first_played", "last_played",
@@ -66,3 +67,17 @@ def player_pair_synergy(matches: DataFrame, min_maps: int = 10) -> DataFrame:
                  F.count(F.when(F.col("won"), F.lit(1))).alias("wins"))
             .filter(F.col("maps") >= min_maps)
             .withColumn("win_share", F.col("wins") / F.col("maps")))
+
+
+# Reference SQL (DuckDB).
+PLAYER_CAREER_STATS_SQL = f"""
+SELECT pid, count(*) AS maps, count(DISTINCT tid) AS teams, coalesce(sum(k), 0) AS kills,
+       coalesce(sum(d), 0) AS deaths,
+       CASE WHEN coalesce(sum(d), 0) <> 0 THEN coalesce(sum(k), 0) / sum(d) END AS kd_ratio,
+       avg(rating) AS mean_rating, min(time) AS first_played, max(time) AS last_played,
+       arg_max_null(nick, (time, mid, map)) AS last_nick
+FROM {duck.PLAYER_STATS} WHERE map <> 'all' GROUP BY pid"""
+
+PLAYER_NICK_HISTORY_SQL = f"""
+SELECT pid, nick, count(*) AS maps, min(time) AS first_seen, max(time) AS last_seen
+FROM {duck.PLAYER_STATS} WHERE map <> 'all' AND nick IS NOT NULL GROUP BY pid, nick"""

@@ -10,6 +10,7 @@ from fraglens.functions.text import strip, to_int
 from fraglens.operators.reshape import player_lines, type_player_lines
 from fraglens.operators.rows import distinct_rows, epoch_ts
 from fraglens.sources.tables import RESULT_COLUMNS
+from fraglens.functions import duck
 
 
 def _count_if(cond) -> F.Column:
@@ -135,3 +136,32 @@ def stats_coverage_by_month(latest: DataFrame, matches: DataFrame) -> DataFrame:
                  _count_if(F.col("with_stats")).alias("with_stats"),
                  _count_if(F.col("detailed")).alias("detailed"),
                  _count_if(F.col("with_demo")).alias("with_demo")))
+
+
+# Reference SQL (DuckDB).
+DUPLICATE_RESULTS_REPORT_SQL = f"""
+SELECT matchid, count(*) AS rows,
+       count(DISTINCT (timestamp, name1, id1, name2, id2, score, eventname, eventid, extra)) AS versions,
+       count(DISTINCT {duck.strip("score")}) AS scores, min(seq) AS first_seq, max(seq) AS last_seq
+FROM match_results GROUP BY matchid HAVING count(*) > 1"""
+
+ORPHAN_EVENT_IDS_SQL = """
+WITH r AS (SELECT eventid, count(*) AS n FROM match_results WHERE eventid IS NOT NULL GROUP BY 1),
+     m AS (SELECT eventid, count(*) AS n FROM match_maps WHERE eventid IS NOT NULL GROUP BY 1),
+     ids AS (SELECT eventid FROM r UNION SELECT eventid FROM m)
+SELECT ids.eventid, coalesce(r.n, 0) AS result_rows, coalesce(m.n, 0) AS match_rows
+FROM ids LEFT JOIN r USING (eventid) LEFT JOIN m USING (eventid)
+WHERE NOT EXISTS (SELECT 1 FROM tournaments t WHERE t.id = ids.eventid)"""
+
+STATS_COVERAGE_BY_MONTH_SQL = f"""
+WITH m AS (SELECT mid,
+                  bool_or(map = 'all' AND len(stats) > 0) AS with_stats,
+                  bool_or(map = 'all' AND len(stats) > 0 AND coalesce(advstats, false)) AS detailed,
+                  bool_or(demoid IS NOT NULL) AS with_demo
+           FROM match_maps GROUP BY mid)
+SELECT CAST(date_trunc('month', to_timestamp(r.timestamp)) AS DATE) AS month,
+       count(DISTINCT r.matchid) AS listed, count(m.mid) AS stored,
+       count(*) FILTER (WHERE m.with_stats) AS with_stats,
+       count(*) FILTER (WHERE m.detailed) AS detailed,
+       count(*) FILTER (WHERE m.with_demo) AS with_demo
+FROM {duck.LATEST_RESULTS} r LEFT JOIN m ON m.mid = r.matchid GROUP BY 1"""

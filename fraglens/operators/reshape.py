@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from fraglens.functions.score import decode_line
 from fraglens.functions.text import to_int, to_number
 from fraglens.operators.rows import distinct_rows, epoch_ts
+from fraglens.functions import duck
 
 PLAYER_STATS_COLUMNS = ["sid", "tid", "pid", "mid", "time", "map", "name", "nick", "k", "d",
                         "adr", "plus_minus", "rating", "kast"]
@@ -101,3 +102,9 @@ def unpivot_measures(stats: DataFrame, keys: list[str]) -> DataFrame:
     arr = F.array(*[F.struct(F.lit(m).alias("measure"), F.col(m).cast("double").alias("value"))
                     for m in MEASURES])
     return stats.select(*keys, F.inline(arr))
+
+
+# Reference SQL (DuckDB).
+PLAYER_STATS_SQL = "SELECT * FROM " + duck.PLAYER_STATS
+TEAM_MAP_RESULTS_SQL = "SELECT * FROM " + duck.TEAM_MAP_RESULTS
+VETO_STEPS_SQL = "SELECT * FROM " + duck.VETO_STEPS

@@ -16,6 +16,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from fraglens.functions import duck
 
 FP1, FP2 = "_fp1", "_fp2"
 
@@ -149,3 +150,26 @@ def sides(matches: DataFrame, *extra: str) -> DataFrame:
 def epoch_ts(c) -> Column:
     """Epoch seconds as a UTC timestamp."""
     return F.timestamp_seconds(F.col(c) if isinstance(c, str) else c)
+
+
+# Reference SQL (DuckDB) for the row-level queries.
+APPLY_BLOCKLIST_SQL = """
+SELECT * FROM match_results r
+WHERE NOT EXISTS (SELECT 1 FROM blocklist b WHERE b.kind = 'result' AND b.key = r.matchid)"""
+
+MATCHES_AFTER_DATE_SQL = "SELECT * FROM match_maps WHERE time > epoch(DATE '2017-01-01')"
+
+MATCHES_BY_TEAMS_SQL = "SELECT * FROM match_maps WHERE id1 = '1777' OR id2 = '1777'"
+
+EXCLUDE_ONLINE_SQL = """
+SELECT * FROM match_maps m
+WHERE NOT EXISTS (SELECT 1 FROM tournaments t WHERE t.type = 'Online' AND t.id = m.eventid)"""
+
+TEAM_PERSPECTIVE_SQL = """
+SELECT * FROM match_maps WHERE id1 = '1777'
+UNION ALL
+SELECT mid, name2, id2, name1, id1, time, eventid, map, t2, t1, demoid, mapinfo, veto, advstats,
+       sid, stats
+FROM match_maps WHERE id2 = '1777'"""
+
+TEAM_APPEARANCES_SQL = "SELECT * FROM " + duck.TEAM_APPEARANCES

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from fraglens.functions.score import first_key
 from fraglens.functions.text import to_int
 from fraglens.operators.rows import distinct_rows, epoch_ts, sides
+from fraglens.functions import duck
 
 
 def _count_if(cond) -> F.Column:
@@ -114,3 +115,37 @@ def team_roster_by_month(stats: DataFrame) -> DataFrame:
     return per.select("tid", "month", "players", "maps",
                       F.when(prev.isNotNull(), prev != F.col("players")).alias("changed"))
 
+
+# Reference SQL (DuckDB).
+HEAD_TO_HEAD_SQL = f"""
+WITH r AS (SELECT * FROM {duck.DISTINCT_MATCHES}
+           WHERE id1 IS NOT NULL AND id2 IS NOT NULL AND id1 <> id2),
+     s AS (SELECT least(id1, id2) AS team_a, greatest(id1, id2) AS team_b, map = 'all' AS series,
+                  CASE WHEN id1 < id2 THEN {duck.first_key("t1")} ELSE {duck.first_key("t2")} END = 'won' AS a_win,
+                  CASE WHEN id1 < id2 THEN {duck.first_key("t2")} ELSE {duck.first_key("t1")} END = 'won' AS b_win
+           FROM r)
+SELECT team_a, team_b, count(*) FILTER (WHERE series) AS series,
+       count(*) FILTER (WHERE series AND a_win) AS a_series_wins,
+       count(*) FILTER (WHERE series AND b_win) AS b_series_wins,
+       count(*) FILTER (WHERE NOT series) AS maps,
+       count(*) FILTER (WHERE NOT series AND a_win) AS a_map_wins,
+       count(*) FILTER (WHERE NOT series AND b_win) AS b_map_wins
+FROM s GROUP BY team_a, team_b"""
+
+TOURNAMENT_PRIZE_SUMMARY_SQL = f"""
+SELECT CAST(year(to_timestamp(timestamp)) AS INTEGER) AS year, type, count(*) AS events,
+       count(*) FILTER (WHERE prize >= 0) AS known_prize,
+       coalesce(sum(prize) FILTER (WHERE prize >= 0), 0) AS total_prize,
+       max(prize) FILTER (WHERE prize >= 0) AS max_prize
+FROM {duck.LATEST_TOURNAMENTS} GROUP BY 1, 2"""
+
+LAN_ONLINE_SPLIT_SQL = f"""
+WITH r AS (SELECT * FROM {duck.DISTINCT_MATCHES} WHERE map = 'all'),
+     s AS (SELECT eventid, id1 AS id, t1 AS line FROM r UNION ALL SELECT eventid, id2, t2 FROM r),
+     j AS (SELECT s.id, CASE WHEN t.type IS NULL THEN 'unknown' WHEN t.type = 'Online' THEN 'online'
+                             ELSE 'lan' END AS setting,
+                  {duck.first_key("s.line")} = 'won' AS won
+           FROM s LEFT JOIN {duck.LATEST_TOURNAMENTS} t ON t.id = s.eventid)
+SELECT id, setting, count(*) AS series, count(*) FILTER (WHERE won) AS wins,
+       count(*) FILTER (WHERE won) / count(*) AS win_share
+FROM j GROUP BY id, setting"""

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from fraglens.operators.rows import latest_by_key
 from fraglens.sources.tables import RESULT_COLUMNS
+from fraglens.functions import duck
 
 DEFAULT_BASE_URL = "https://www.esports-archive.invalid"
 
@@ -69,3 +70,48 @@ def results_as_of(results: DataFrame, feed: DataFrame, as_of="2019-07-05 00:00:0
     arrived = feed.filter(F.col("arrived_at") <= F.to_timestamp(F.lit(as_of)))
     candidates = results.select(*RESULT_COLUMNS).unionByName(arrived.select(*RESULT_COLUMNS))
     return latest_by_key(candidates, "matchid")
+
+
+# Reference SQL (DuckDB).
+LATEST_RESULTS_SQL = "SELECT * FROM " + duck.LATEST_RESULTS
+LATEST_TOURNAMENTS_SQL = "SELECT * FROM " + duck.LATEST_TOURNAMENTS
+
+MISSING_MATCHES_SQL = """
+SELECT matchid, count(*) AS listed FROM match_results r
+WHERE NOT EXISTS (SELECT 1 FROM match_maps m WHERE m.mid = r.matchid)
+GROUP BY matchid"""
+
+COUNT_NEW_ROWS_SQL = """
+WITH f AS (SELECT batch_id, matchid,
+                  NOT EXISTS (SELECT 1 FROM match_results r WHERE r.matchid = f.matchid) AS is_new
+           FROM result_feed f)
+SELECT batch_id, count(*) AS rows, count(*) FILTER (WHERE is_new) AS new_rows,
+       count(DISTINCT matchid) FILTER (WHERE is_new) AS new_keys
+FROM f GROUP BY batch_id"""
+
+REFRESH_WINDOW_SQL = """
+SELECT 'results' AS kind, max(timestamp) AS newest, CAST(to_timestamp(max(timestamp)) AS DATE) AS start_date,
+       DATE '2019-07-13' AS end_date FROM match_results
+UNION ALL
+SELECT 'events', max(timestamp), CAST(to_timestamp(max(timestamp)) AS DATE), DATE '2019-07-13'
+FROM tournaments"""
+
+DEMO_WORKLIST_SQL = """
+SELECT DISTINCT demoid, mid, 'https://www.esports-archive.invalid/download/demo/' || demoid AS url
+FROM match_maps WHERE map = 'all' AND demoid IS NOT NULL"""
+
+RESULTS_AS_OF_SQL = """
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY matchid ORDER BY seq DESC) AS rn FROM (
+    SELECT matchid, timestamp, name1, id1, name2, id2, score, eventname, eventid, extra, seq
+    FROM match_results
+    UNION ALL
+    SELECT matchid, timestamp, name1, id1, name2, id2, score, eventname, eventid, extra, seq
+    FROM result_feed WHERE arrived_at <= TIMESTAMPTZ '2019-07-05 00:00:00+00'))
+WHERE rn = 1"""
+
+ATTACH_TEAM_NAMES_SQL = f"""
+SELECT r.matchid, r.id1, d1.name AS team1, r.id2, d2.name AS team2
+FROM {duck.LATEST_RESULTS} r
+LEFT JOIN {duck.TEAM_DIMENSION} d1 ON d1.id = r.id1
+LEFT JOIN {duck.TEAM_DIMENSION} d2 ON d2.id = r.id2"""

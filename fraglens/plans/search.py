@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fraglens.operators.rows import midnight_epoch
+from fraglens.functions import duck
 
 
 def _date_bounds(col: str, start_date, end_date):
@@ -77,3 +78,16 @@ def search_tournaments(latest_tournaments: DataFrame, matches: DataFrame, start_
         played = matches.filter(F.exists("stats", lambda s: s["pid"] == str(player)))
         out = _semi(out, "id", played.select("eventid"))
     return out
+
+
+# Reference SQL (DuckDB) for the usual test filters.
+SEARCH_RESULTS_SQL = f"""
+SELECT * FROM match_results r
+WHERE timestamp >= epoch(DATE '2018-01-01') AND timestamp < epoch(DATE '2019-01-01')
+  AND (id1 = '1777' OR id2 = '1777')
+  AND EXISTS (SELECT 1 FROM {duck.LATEST_TOURNAMENTS} t WHERE t.id = r.eventid AND t.type <> 'Online')"""
+
+SEARCH_TOURNAMENTS_SQL = f"""
+SELECT * FROM {duck.LATEST_TOURNAMENTS}
+WHERE timestamp >= epoch(DATE '2017-01-01') AND timestamp < epoch(DATE '2019-01-01')
+  AND prize >= 0 AND prize >= 10000"""

@@ -23,6 +23,7 @@ from pyspark.sql import types as T
 from fraglens.functions.text import strip, to_int
 from fraglens.operators.rows import apply_blocklist, blocked_keys, latest_by_key
 from fraglens.sources.tables import MATCH_COLUMNS, RESULT_COLUMNS
+from fraglens.functions import duck
 
 EPOCH = "epoch"
 
@@ -181,3 +182,39 @@ def backfill_from_fetches(spark: SparkSession, pages_path: str, results: DataFra
     land(pages, sink, checkpoint, row_schema, per_batch)
     appended = landed(spark, sink).select(*MATCH_COLUMNS)
     return matches.select(*MATCH_COLUMNS).unionByName(appended)
+
+
+# Reference SQL (DuckDB) for the final state of each stream.
+STREAM_RESULTS_UPSERT_SQL = """
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY matchid ORDER BY seq DESC) AS rn FROM (
+    SELECT matchid, timestamp, name1, id1, name2, id2, score, eventname, eventid, extra, seq
+    FROM match_results
+    UNION ALL
+    SELECT matchid, timestamp, name1, id1, name2, id2, score, eventname, eventid, extra, seq
+    FROM result_feed)) x
+WHERE rn = 1 AND NOT EXISTS (SELECT 1 FROM blocklist b WHERE b.kind = 'result' AND b.key = x.matchid)"""
+
+STREAM_MISSING_MATCHES_SQL = """
+SELECT matchid, min(arrived_at) AS first_arrived, count(DISTINCT seq) AS deliveries
+FROM result_feed f
+WHERE NOT EXISTS (SELECT 1 FROM match_maps m WHERE m.mid = f.matchid)
+  AND NOT EXISTS (SELECT 1 FROM blocklist b WHERE b.kind = 'result' AND b.key = f.matchid)
+GROUP BY matchid"""
+
+STREAM_LATE_RESULTS_SQL = """
+SELECT DISTINCT ON (seq) seq, matchid, timestamp, arrived_at,
+       CAST(floor((epoch(arrived_at) - timestamp) / 86400) AS BIGINT) AS late_days
+FROM result_feed WHERE epoch(arrived_at) - timestamp > 7 * 86400"""
+
+STREAM_TEAM_DAILY_RESULTS_SQL = f"""
+WITH l AS (SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY matchid ORDER BY seq DESC) AS rn
+                                       FROM result_feed) WHERE rn = 1),
+     p AS (SELECT CAST(to_timestamp(timestamp) AS DATE) AS day, id1, id2,
+                  {duck.to_int("regexp_extract(" + duck.strip("score") + ", '^([+-]?[0-9]+) - ([+-]?[0-9]+)$', 1)")} AS a,
+                  {duck.to_int("regexp_extract(" + duck.strip("score") + ", '^([+-]?[0-9]+) - ([+-]?[0-9]+)$', 2)")} AS b
+           FROM l WHERE regexp_full_match({duck.strip("score")}, '[+-]?[0-9]+ - [+-]?[0-9]+')),
+     s AS (SELECT day, id1 AS team_id, sign(a - b) AS o FROM p UNION ALL SELECT day, id2, sign(b - a) FROM p)
+SELECT day, team_id, count(*) FILTER (WHERE o > 0) AS wins, count(*) FILTER (WHERE o < 0) AS losses,
+       count(*) FILTER (WHERE o = 0) AS draws
+FROM s GROUP BY day, team_id"""
