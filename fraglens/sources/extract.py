@@ -32,6 +32,10 @@ EVENT_BLOCK = T.StructType([
 ])
 LISTING_RAW = T.StructType([
     T.StructField("page_id", T.LongType()),
+    T.StructField("kind", T.StringType()),
+    T.StructField("crawl_id", T.LongType()),
+    T.StructField("page_offset", T.IntegerType()),
+    T.StructField("url", T.StringType()),
     T.StructField("pager", T.StringType()),
     T.StructField("results", T.ArrayType(RESULT_BLOCK)),
     T.StructField("events", T.ArrayType(EVENT_BLOCK)),
@@ -91,10 +95,13 @@ def _parse_listing_batches(batches):
     for batch in batches:
         cols = batch.to_pydict()
         rows = []
-        for page_id, kind, html in zip(cols["page_id"], cols["kind"], cols["html"]):
+        for page_id, kind, crawl_id, offset, url, html in zip(
+                cols["page_id"], cols["kind"], cols["crawl_id"], cols["page_offset"], cols["url"],
+                cols["html"]):
             doc = pages.parse(html) if html is not None else None
             rows.append({
-                "page_id": page_id,
+                "page_id": page_id, "kind": kind, "crawl_id": crawl_id, "page_offset": offset,
+                "url": url,
                 "pager": pages.pager_text(doc) if doc is not None else None,
                 "results": pages.result_blocks(doc) if doc is not None and kind == "results" else [],
                 "events": pages.event_blocks(doc) if doc is not None and kind == "events" else [],
@@ -113,20 +120,35 @@ def _parse_match_batches(batches):
         yield pa.RecordBatch.from_pylist(rows, schema=out_schema)
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over all cores when the scan yields fewer partitions than that.
+
+    Parsing is CPU-bound Python work per page; a page table stored as a few
+    large files would otherwise be parsed by a few tasks. Inputs already split
+    into enough partitions are left as they are (no shuffle).
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def listing_raw(listing_pages: DataFrame) -> DataFrame:
-    """Parse listing pages once: page metadata plus pager text and raw blocks."""
+    """Parse listing pages once: page metadata, pager text and raw blocks.
+
+    The page metadata travels through the parse with the page, so no join
+    back to the page table is needed.
+    """
     ship_package(listing_pages.sparkSession)
-    meta = listing_pages.select("page_id", "kind", "crawl_id", "page_offset", "url", "fetched_at")
-    parsed = listing_pages.select("page_id", "kind", "html").mapInArrow(
-        _parse_listing_batches, LISTING_RAW)
-    return meta.join(parsed, "page_id")
+    pages = spread(listing_pages.select("page_id", "kind", "crawl_id", "page_offset", "url", "html"))
+    return pages.mapInArrow(_parse_listing_batches, LISTING_RAW)
 
 
 def match_raw(match_pages: DataFrame) -> DataFrame:
     """Parse fetched match pages once: fetch id, match id, status and the raw page struct."""
     ship_package(match_pages.sparkSession)
-    return match_pages.select("fetch_id", "mid", "status", "html").mapInArrow(
-        _parse_match_batches, MATCH_RAW)
+    pages = spread(match_pages.select("fetch_id", "mid", "status", "html"))
+    return pages.mapInArrow(_parse_match_batches, MATCH_RAW)
 
 
 # --- listing pages --------------------------------------------------------------------------
