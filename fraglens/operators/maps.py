@@ -92,3 +92,33 @@ WITH q AS (SELECT CAST(date_trunc('quarter', to_timestamp(time)) AS DATE) AS qua
                   count(*) AS maps
            FROM {duck.DISTINCT_MATCHES} WHERE map <> 'all' GROUP BY 1, 2)
 SELECT quarter, map, maps, maps / sum(maps) OVER (PARTITION BY quarter) AS share FROM q"""
+
+MAP_SIDE_BALANCE_SQL = f"""
+WITH t AS (SELECT * FROM {duck.TEAM_MAP_RESULTS} WHERE map <> 'all'),
+     r AS (SELECT DISTINCT mid, map, t1, t2 FROM {duck.DISTINCT_MATCHES} WHERE map <> 'all'),
+     s AS (SELECT map, coalesce(sum(ct), 0) AS ct_rounds, coalesce(sum(t), 0) AS t_rounds
+           FROM t GROUP BY map)
+SELECT s.map, (SELECT count(*) FROM r WHERE r.map = s.map) AS maps, ct_rounds, t_rounds,
+       CASE WHEN ct_rounds + t_rounds <> 0 THEN ct_rounds / (ct_rounds + t_rounds) END AS ct_share
+FROM s"""
+
+MAP_PICK_BAN_RATES_SQL = f"""
+WITH v AS (SELECT veto FROM {duck.DISTINCT_MATCHES} WHERE map = 'all' AND veto IS NOT NULL),
+     l AS (SELECT {duck.strip("unnest(string_split(veto, chr(10)))")} AS line FROM v),
+     s AS (SELECT CASE WHEN regexp_full_match(line, '[0-9]+\\. (.+) (removed|picked) ([^ ]+)')
+                       THEN regexp_extract(line, '^[0-9]+\\. (.+) (removed|picked) ([^ ]+)$', 3)
+                       WHEN regexp_full_match(line, '[0-9]+\\. (.+) was left over')
+                       THEN regexp_extract(line, '^[0-9]+\\. (.+) was left over$', 1) END AS map,
+                  CASE WHEN regexp_full_match(line, '[0-9]+\\. (.+) (removed|picked) ([^ ]+)')
+                       THEN regexp_extract(line, '^[0-9]+\\. (.+) (removed|picked) ([^ ]+)$', 2)
+                       WHEN regexp_full_match(line, '[0-9]+\\. (.+) was left over') THEN 'left' END
+                    AS action
+           FROM l)
+SELECT map, (SELECT count(*) FROM v) AS vetoes,
+       count(*) FILTER (WHERE action = 'removed') AS removed,
+       count(*) FILTER (WHERE action = 'picked') AS picked,
+       count(*) FILTER (WHERE action = 'left') AS left,
+       count(*) FILTER (WHERE action = 'removed') / (SELECT count(*) FROM v) AS removed_share,
+       count(*) FILTER (WHERE action = 'picked') / (SELECT count(*) FROM v) AS picked_share,
+       count(*) FILTER (WHERE action = 'left') / (SELECT count(*) FROM v) AS left_share
+FROM s WHERE map IS NOT NULL GROUP BY map"""

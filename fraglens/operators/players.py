@@ -81,3 +81,16 @@ FROM {duck.PLAYER_STATS} WHERE map <> 'all' GROUP BY pid"""
 PLAYER_NICK_HISTORY_SQL = f"""
 SELECT pid, nick, count(*) AS maps, min(time) AS first_seen, max(time) AS last_seen
 FROM {duck.PLAYER_STATS} WHERE map <> 'all' AND nick IS NOT NULL GROUP BY pid, nick"""
+
+PLAYER_PAIR_SYNERGY_SQL = f"""
+WITH r AS (SELECT row_number() OVER () AS rid, * FROM {duck.DISTINCT_MATCHES} WHERE map <> 'all'),
+     l AS (SELECT DISTINCT rid, id1, id2, t1, t2, x.tid, x.pid
+           FROM (SELECT rid, id1, id2, t1, t2, unnest(stats) AS x FROM r)
+           WHERE x.tid IS NOT NULL AND x.pid IS NOT NULL),
+     p AS (SELECT a.rid, a.tid, a.pid AS pid_a, b.pid AS pid_b,
+                  CASE WHEN a.id1 = a.tid THEN {duck.first_key("a.t1")} = 'won'
+                       WHEN a.id2 = a.tid THEN {duck.first_key("a.t2")} = 'won' ELSE false END AS won
+           FROM l a JOIN l b ON a.rid = b.rid AND a.tid = b.tid AND a.pid < b.pid)
+SELECT tid, pid_a, pid_b, count(*) AS maps, count(*) FILTER (WHERE won) AS wins,
+       count(*) FILTER (WHERE won) / count(*) AS win_share
+FROM p GROUP BY 1, 2, 3 HAVING count(*) >= 10"""

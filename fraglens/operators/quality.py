@@ -165,3 +165,52 @@ SELECT CAST(date_trunc('month', to_timestamp(r.timestamp)) AS DATE) AS month,
        count(*) FILTER (WHERE m.detailed) AS detailed,
        count(*) FILTER (WHERE m.with_demo) AS with_demo
 FROM {duck.LATEST_RESULTS} r LEFT JOIN m ON m.mid = r.matchid GROUP BY 1"""
+
+SCORE_LINE_ANOMALIES_SQL = f"""
+WITH r AS (SELECT mid, map, t1, t2 FROM {duck.DISTINCT_MATCHES} WHERE map <> 'all'),
+     s AS (SELECT mid, map, 1 AS side, t1 AS line FROM r UNION ALL SELECT mid, map, 2, t2 FROM r),
+     k AS (SELECT *, list_transform(string_split(line, ';'), lambda x: {{
+                  'has': strpos(x, ':') > 0,
+                  'k': split_part(x, ':', 1),
+                  'v': CASE WHEN strpos(x, ':') > 0 THEN x[strpos(x, ':') + 1:] END}}) AS tok FROM s)
+SELECT mid, map, side, line,
+       CASE WHEN len(list_filter(tok, lambda x: NOT x.has OR NOT regexp_full_match(x.v, '[+-]?[0-9]+'))) > 0
+            THEN 'malformed'
+            WHEN tok[1].k NOT IN ('won', 'lost', 'tie') THEN 'bad_finish'
+            WHEN CAST(tok[1].v AS BIGINT) <> coalesce(list_sum(list_transform(tok[2:], lambda x: CAST(x.v AS BIGINT))), 0)
+            THEN 'sum_mismatch' END AS reason
+FROM k WHERE reason IS NOT NULL"""
+
+PLAYER_LINE_QUARANTINE_SQL = f"""
+WITH l AS (SELECT mid, map, x.sid, x.pid, x.players, x.kd, x.adr, x.kast, x.rating, x.plus_minus,
+                  string_split(x.players, chr(10))[2] AS nick,
+                  {duck.to_int("string_split(x.kd, '-')[1]")} AS k,
+                  {duck.to_int("string_split(x.kd, '-')[2]")} AS d,
+                  {duck.to_number("x.adr")} AS n_adr, {duck.to_number("replace(x.kast, '%', '')")} AS n_kast,
+                  {duck.to_number("x.rating")} AS n_rating, {duck.to_number("x.plus_minus")} AS n_pm
+           FROM (SELECT mid, map, unnest(stats) AS x FROM {duck.DISTINCT_MATCHES}))
+SELECT mid, map, sid, pid, 'players' AS field, players AS value FROM l WHERE nick IS NULL
+UNION ALL SELECT mid, map, sid, pid, 'kd', kd FROM l WHERE k IS NULL OR d IS NULL
+UNION ALL SELECT mid, map, sid, pid, 'adr', adr FROM l WHERE n_adr IS NULL
+UNION ALL SELECT mid, map, sid, pid, 'kast', kast FROM l WHERE n_kast IS NULL
+UNION ALL SELECT mid, map, sid, pid, 'rating', rating FROM l WHERE n_rating IS NULL
+UNION ALL SELECT mid, map, sid, pid, 'plus_minus', plus_minus FROM l WHERE n_pm IS NULL"""
+
+RESULTS_MATCHES_RECONCILIATION_SQL = f"""
+WITH j AS (SELECT r.matchid, r.id1 AS r1, r.id2 AS r2, r.timestamp, r.eventid AS re, r.score, r.extra,
+                  m.id1, m.id2, m.time, m.eventid, m.t1, m.t2
+           FROM {duck.LATEST_RESULTS} r JOIN {duck.DISTINCT_MATCHES} m ON m.mid = r.matchid AND m.map = 'all'),
+     f AS (SELECT *, list_sort(list_distinct([r1, r2])) = list_sort(list_distinct([id1, id2])) AS same_teams,
+                  r1 = id1 AND r2 = id2 AS same_order, {duck.strip("score")} AS s FROM j)
+SELECT matchid, same_teams, same_order, timestamp - time AS time_diff,
+       coalesce(re = eventid, false) AS same_event,
+       CASE WHEN {duck.strip("extra")} IN ('bo3', 'bo5')
+                 AND regexp_full_match(s, '[+-]?[0-9]+ - [+-]?[0-9]+')
+                 AND regexp_matches(t1, ':[+-]?[0-9]+$') AND regexp_matches(t2, ':[+-]?[0-9]+$')
+            THEN CASE WHEN NOT same_order AND same_teams
+                      THEN CAST(split_part(s, ' - ', 1) AS INT) = CAST(regexp_extract(t2, ':([+-]?[0-9]+)$', 1) AS INT)
+                       AND CAST(split_part(s, ' - ', 2) AS INT) = CAST(regexp_extract(t1, ':([+-]?[0-9]+)$', 1) AS INT)
+                      ELSE CAST(split_part(s, ' - ', 1) AS INT) = CAST(regexp_extract(t1, ':([+-]?[0-9]+)$', 1) AS INT)
+                       AND CAST(split_part(s, ' - ', 2) AS INT) = CAST(regexp_extract(t2, ':([+-]?[0-9]+)$', 1) AS INT)
+                 END END AS score_match
+FROM f"""

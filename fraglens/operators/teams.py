@@ -149,3 +149,35 @@ WITH r AS (SELECT * FROM {duck.DISTINCT_MATCHES} WHERE map = 'all'),
 SELECT id, setting, count(*) AS series, count(*) FILTER (WHERE won) AS wins,
        count(*) FILTER (WHERE won) / count(*) AS win_share
 FROM j GROUP BY id, setting"""
+
+EVENT_TEAM_STANDINGS_SQL = f"""
+WITH r AS (SELECT * FROM {duck.DISTINCT_MATCHES} WHERE eventid IS NOT NULL),
+     s AS (SELECT eventid, map, id1 AS id, t1 AS line, t2 AS opp FROM r
+           UNION ALL SELECT eventid, map, id2, t2, t1 FROM r),
+     d AS (SELECT eventid, id, map = 'all' AS series, {duck.first_key("line")} AS result,
+                  {duck.to_int("string_split(string_split(line, ';')[1], ':')[2]")}
+                  - {duck.to_int("string_split(string_split(opp, ';')[1], ':')[2]")} AS diff
+           FROM s)
+SELECT eventid, id, count(*) FILTER (WHERE series) AS series,
+       count(*) FILTER (WHERE series AND result = 'won') AS series_wins,
+       count(*) FILTER (WHERE NOT series AND result = 'won') AS maps_won,
+       count(*) FILTER (WHERE NOT series AND result = 'lost') AS maps_lost,
+       coalesce(sum(diff) FILTER (WHERE NOT series), 0) AS round_diff
+FROM d GROUP BY eventid, id"""
+
+TOURNAMENT_PARTICIPATION_SQL = f"""
+WITH r AS (SELECT * FROM {duck.DISTINCT_MATCHES} WHERE map = 'all' AND eventid IS NOT NULL),
+     p AS (SELECT eventid, count(*) AS series, to_timestamp(min(time)) AS first_match,
+                  to_timestamp(max(time)) AS last_match FROM r GROUP BY eventid),
+     t AS (SELECT eventid, count(DISTINCT team) AS teams_seen
+           FROM (SELECT eventid, id1 AS team FROM r UNION ALL SELECT eventid, id2 FROM r) GROUP BY eventid)
+SELECT l.id, l.name, l.teams, p.series, t.teams_seen, p.first_match, p.last_match
+FROM {duck.LATEST_TOURNAMENTS} l JOIN p ON p.eventid = l.id JOIN t ON t.eventid = l.id"""
+
+TEAM_ROSTER_BY_MONTH_SQL = f"""
+WITH m AS (SELECT tid, CAST(date_trunc('month', time) AS DATE) AS month,
+                  list_sort(list_distinct(list(pid))) AS players, count(DISTINCT (mid, map)) AS maps
+           FROM {duck.PLAYER_STATS} WHERE map <> 'all' GROUP BY 1, 2)
+SELECT tid, month, players, maps,
+       players <> lag(players) OVER (PARTITION BY tid ORDER BY month) AS changed
+FROM m"""

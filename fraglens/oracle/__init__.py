@@ -7,7 +7,7 @@ them by query name for the tests.
 
 from __future__ import annotations
 
-from fraglens.operators import aggregates, maps, players, quality, rankings, reshape, rows, teams
+from fraglens.operators import aggregates, approx, maps, players, quality, rankings, reshape, rows, teams
 from fraglens.plans import maintenance, search
 from fraglens.streaming import feed
 
@@ -55,4 +55,14 @@ ORACLE_SQL: dict[str, str] = {
     "stream_missing_matches": feed.STREAM_MISSING_MATCHES_SQL,
     "stream_late_results": feed.STREAM_LATE_RESULTS_SQL,
     "stream_team_daily_results": feed.STREAM_TEAM_DAILY_RESULTS_SQL,
+    "event_team_standings": teams.EVENT_TEAM_STANDINGS_SQL,
+    "tournament_participation": teams.TOURNAMENT_PARTICIPATION_SQL,
+    "team_roster_by_month": teams.TEAM_ROSTER_BY_MONTH_SQL,
+    "map_side_balance": maps.MAP_SIDE_BALANCE_SQL,
+    "map_pick_ban_rates": maps.MAP_PICK_BAN_RATES_SQL,
+    "score_line_anomalies": quality.SCORE_LINE_ANOMALIES_SQL,
+    "player_line_quarantine": quality.PLAYER_LINE_QUARANTINE_SQL,
+    "results_matches_reconciliation": quality.RESULTS_MATCHES_RECONCILIATION_SQL,
+    "player_pair_synergy": players.PLAYER_PAIR_SYNERGY_SQL,
+    "approx_top_teams": approx.APPROX_TOP_TEAMS_SQL,
 }
