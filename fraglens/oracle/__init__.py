@@ -8,7 +8,7 @@ them by query name for the tests.
 from __future__ import annotations
 
 from fraglens.operators import aggregates, approx, maps, players, quality, rankings, reshape, rows, teams
-from fraglens.plans import maintenance, search
+from fraglens.plans import maintenance, scouting, search
 from fraglens.streaming import feed
 
 ORACLE_SQL: dict[str, str] = {
@@ -65,4 +65,6 @@ ORACLE_SQL: dict[str, str] = {
     "results_matches_reconciliation": quality.RESULTS_MATCHES_RECONCILIATION_SQL,
     "player_pair_synergy": players.PLAYER_PAIR_SYNERGY_SQL,
     "approx_top_teams": approx.APPROX_TOP_TEAMS_SQL,
+    "scouting_report": scouting.SCOUTING_REPORT_SQL,
+    "team_map_profile": scouting.TEAM_MAP_PROFILE_SQL,
 }

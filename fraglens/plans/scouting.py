@@ -7,6 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fraglens.functions import duck
 from fraglens.operators.aggregates import describe, team_dimension
 from fraglens.operators.reshape import (decoded_sides, player_lines, type_player_lines,
                                         unpivot_measures, veto_steps_of)
@@ -75,3 +76,52 @@ def profiles_on_won_maps(matches: DataFrame, tournaments: DataFrame, results: Da
                     ["tid", "map", "map_rank", "nick", "measure"])
     return prof.select("tid", "map", F.col("map_rank").cast("int").alias("map_rank"), "nick",
                        "measure", "count", "mean", "std", "min", "p25", "p50", "p75", "max")
+
+
+# Reference SQL (DuckDB) for the default parameters.
+SCOUTING_ROWS = f"""(
+  SELECT * FROM {duck.DISTINCT_MATCHES} m
+  WHERE time > epoch(DATE '2017-01-01') AND (id1 IN ('1777') OR id2 IN ('1777'))
+    AND NOT EXISTS (SELECT 1 FROM tournaments t WHERE t.type = 'Online' AND t.id = m.eventid))"""
+
+SCOUTING_REPORT_SQL = f"""
+WITH s AS (SELECT map, id1 AS team_id, {duck.first_key("t1")} AS result FROM {SCOUTING_ROWS}
+           UNION ALL SELECT map, id2, {duck.first_key("t2")} FROM {SCOUTING_ROWS}),
+     g AS (SELECT team_id, map, count(*) AS games, count(*) FILTER (WHERE result = 'won') AS wins,
+                  count(*) FILTER (WHERE result = 'won') / count(*) AS win_rate
+           FROM s WHERE team_id IN ('1777') GROUP BY 1, 2),
+     r AS (SELECT team_id, map, row_number() OVER (PARTITION BY team_id ORDER BY win_rate DESC, map) AS rank
+           FROM g WHERE wins > 0),
+     n AS (SELECT id AS team_id, name AS team_name FROM {duck.TEAM_DIMENSION}),
+     v AS (SELECT v.mid, v.team, v.action, v.map FROM (
+             SELECT mid, unnest(string_split(veto, chr(10))) AS line FROM {SCOUTING_ROWS}
+             WHERE map = 'all' AND veto IS NOT NULL) x,
+             LATERAL (SELECT x.mid, string_split(x.line, ' ')[2] AS team, string_split(x.line, ' ')[3] AS action,
+                             string_split(x.line, ' ')[4] AS map, len(string_split(x.line, ' ')) AS n) v
+           WHERE v.n < 5),
+     c AS (SELECT n.team_id, v.map, count(*) FILTER (WHERE action = 'removed') AS removed,
+                  count(*) FILTER (WHERE action = 'picked') AS picked
+           FROM v JOIN n ON v.team = n.team_name GROUP BY 1, 2)
+SELECT g.team_id, n.team_name, g.map, g.games, g.wins, g.win_rate, r.rank,
+       coalesce(c.removed, 0) AS removed, coalesce(c.picked, 0) AS picked
+FROM g LEFT JOIN r USING (team_id, map) LEFT JOIN n USING (team_id) LEFT JOIN c USING (team_id, map)"""
+
+TEAM_MAP_PROFILE_SQL = f"""
+WITH p AS (SELECT DISTINCT * FROM (
+             SELECT * FROM match_maps WHERE id1 = '1777' AND map <> 'all'
+             UNION ALL
+             SELECT mid, name2, id2, name1, id1, time, eventid, map, t2, t1, demoid, mapinfo, veto, advstats,
+                    sid, stats
+             FROM match_maps WHERE id2 = '1777' AND map <> 'all')),
+     l AS (SELECT map, x.tid,
+                  {duck.to_int("string_split(x.kd, '-')[1]")} AS k, {duck.to_int("string_split(x.kd, '-')[2]")} AS d,
+                  {duck.to_number("x.adr")} AS adr, {duck.to_number("replace(x.kast, '%', '')")} AS kast,
+                  {duck.to_number("x.rating")} AS rating
+           FROM (SELECT map, unnest(stats) AS x FROM p) WHERE x.tid = '1777'),
+     u AS (SELECT map, 'adr' AS measure, adr AS value FROM l UNION ALL SELECT map, 'k', k FROM l
+           UNION ALL SELECT map, 'd', d FROM l UNION ALL SELECT map, 'kast', kast FROM l
+           UNION ALL SELECT map, 'rating', rating FROM l)
+SELECT map, measure, count(value) AS count, avg(value) AS mean, stddev_samp(value) AS std, min(value) AS min,
+       quantile_cont(value, 0.25) AS p25, quantile_cont(value, 0.5) AS p50, quantile_cont(value, 0.75) AS p75,
+       max(value) AS max
+FROM u GROUP BY map, measure"""
