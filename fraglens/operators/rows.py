@@ -2,8 +2,8 @@
 
 Stored match rows can be appended twice, so most analyses run over distinct
 rows. Rows hold nested player lines with a map column, which Spark cannot
-compare directly, so a row is identified by a 128-bit fingerprint of its JSON
-form. De-duplicating on the fingerprint is a hash aggregate with map-side
+compare directly, so a row is identified by a 128-bit fingerprint of all its
+values. De-duplicating on the fingerprint is a hash aggregate with map-side
 combining: copies of one row collapse inside each task before the shuffle,
 however many copies there are.
 """
@@ -16,16 +16,42 @@ from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from fraglens.functions import duck
 
 FP1, FP2 = "_fp1", "_fp2"
 
 
+def _hashable(c: Column, dtype: T.DataType) -> Column:
+    """A form of ``c`` that Spark can hash, with explicit NULL markers.
+
+    Hash functions skip NULLs and cannot take maps, so every value is paired
+    with its NULL flag and maps become their entry arrays.
+    """
+    if isinstance(dtype, T.MapType):
+        kv = F.map_entries(c)
+        inner = F.transform(kv, lambda e: F.struct(
+            _hashable(e["key"], dtype.keyType), _hashable(e["value"], dtype.valueType)))
+        return F.struct(inner.alias("v"), c.isNull().alias("n"))
+    if isinstance(dtype, T.ArrayType):
+        inner = F.transform(c, lambda e: _hashable(e, dtype.elementType))
+        return F.struct(inner.alias("v"), c.isNull().alias("n"))
+    if isinstance(dtype, T.StructType):
+        fields = [_hashable(c.getField(f.name), f.dataType).alias(f"f{i}")
+                  for i, f in enumerate(dtype.fields)]
+        return F.struct(F.struct(*fields).alias("v"), c.isNull().alias("n"))
+    return F.struct(c.alias("v"), c.isNull().alias("n"))
+
+
 def fingerprint(df: DataFrame) -> DataFrame:
-    """Add two 64-bit hashes of the whole row (its JSON text, nulls explicit)."""
-    js = F.to_json(F.struct(*[F.col(f"`{c}`") for c in df.columns]),
-                   {"ignoreNullFields": "false"})
-    return df.withColumn(FP1, F.xxhash64(js)).withColumn(FP2, F.xxhash64(F.reverse(js)))
+    """Add two 64-bit hashes of the whole row (every value with its NULL flag).
+
+    The two hashes read the columns in opposite orders, giving a 128-bit row
+    identity computed in one pass without serialising the row.
+    """
+    parts = [_hashable(F.col(f"`{f.name}`"), f.dataType) for f in df.schema.fields]
+    return (df.withColumn(FP1, F.xxhash64(*parts))
+            .withColumn(FP2, F.xxhash64(*reversed(parts))))
 
 
 def distinct_rows(df: DataFrame, keep: Iterable[str] | None = None,
