@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fraglens.functions.score import decode_line, tokens
+from fraglens.functions.score import decode_line, first_key, tokens
 from fraglens.functions.text import strip
 from fraglens.operators.rows import distinct_rows, epoch_ts
 from fraglens.functions import duck
@@ -79,6 +79,45 @@ def map_pool_by_quarter(matches: DataFrame) -> DataFrame:
     return per.withColumn("share", F.col("maps") / F.sum("maps").over(Window.partitionBy("quarter")))
 
 
+def map_pick_conversion(matches: DataFrame) -> DataFrame:
+    """Per team and map: maps it picked in the veto and how many it won, against maps
+    its opponent picked and how many it won there.
+
+    The picker of a played map is read from the series' veto text: the line
+    ``<n>. <team> picked <map>`` for that map, whose team name is matched
+    exactly against the two sides' names (names with spaces included).
+    """
+    rows = distinct_rows(matches.filter((F.col("map") != "all") & F.col("veto").isNotNull()),
+                         ["map", "veto", "name1", "name2", "id1", "id2", "t1", "t2"])
+    suffix = F.concat(F.lit(" picked "), F.col("map"))
+    picks = F.filter(F.transform(F.split("veto", "\n", -1), lambda x: strip(x)),
+                     lambda x: x.rlike(r"^[0-9]+\. ") & x.endswith(suffix))
+    line = F.get(picks, F.size(picks) - 1)
+    body = F.regexp_replace(line, r"^[0-9]+\. ", "")
+    picker = F.left(body, F.length(body) - F.length(suffix))
+    sides_ = F.array(
+        F.struct(F.col("id1").alias("id"), (first_key("t1") == "won").alias("won"),
+                 (F.col("picker") == F.col("name1")).alias("own"),
+                 (F.col("picker") == F.col("name2")).alias("opp")),
+        F.struct(F.col("id2").alias("id"), (first_key("t2") == "won").alias("won"),
+                 (F.col("picker") == F.col("name2")).alias("own"),
+                 (F.col("picker") == F.col("name1")).alias("opp")))
+    per = (rows.withColumn("picker", picker).filter(F.col("picker").isNotNull())
+           .select("map", F.inline(sides_))
+           .groupBy("id", "map")
+           .agg(_count_if(F.col("own")).alias("own_picks"),
+                _count_if(F.col("own") & F.col("won")).alias("own_pick_wins"),
+                _count_if(F.col("opp")).alias("opp_picks"),
+                _count_if(F.col("opp") & F.col("won")).alias("opp_pick_wins"))
+           .filter((F.col("own_picks") + F.col("opp_picks")) > 0))
+    return per.select("id", "map", "own_picks", "own_pick_wins",
+                      F.when(F.col("own_picks") > 0, F.col("own_pick_wins") / F.col("own_picks"))
+                      .alias("own_pick_win_rate"),
+                      "opp_picks", "opp_pick_wins",
+                      F.when(F.col("opp_picks") > 0, F.col("opp_pick_wins") / F.col("opp_picks"))
+                      .alias("opp_pick_win_rate"))
+
+
 # Reference SQL (DuckDB).
 OVERTIME_RATE_BY_MAP_SQL = f"""
 SELECT map, count(*) AS maps,
@@ -122,3 +161,22 @@ SELECT map, (SELECT count(*) FROM v) AS vetoes,
        count(*) FILTER (WHERE action = 'picked') / (SELECT count(*) FROM v) AS picked_share,
        count(*) FILTER (WHERE action = 'left') / (SELECT count(*) FROM v) AS left_share
 FROM s WHERE map IS NOT NULL GROUP BY map"""
+
+MAP_PICK_CONVERSION_SQL = f"""
+WITH r AS (SELECT * FROM {duck.DISTINCT_MATCHES} WHERE map <> 'all' AND veto IS NOT NULL),
+     p AS (SELECT *, list_filter(list_transform(string_split(veto, chr(10)), lambda x: {duck.strip("x")}),
+                                 lambda x: regexp_matches(x, '^[0-9]+\\. ') AND suffix(x, ' picked ' || map))[-1]
+                       AS line FROM r),
+     q AS (SELECT *, regexp_replace(line, '^[0-9]+\\. ', '') AS body FROM p WHERE line IS NOT NULL),
+     k AS (SELECT *, left(body, length(body) - length(' picked ' || map)) AS picker FROM q),
+     s AS (SELECT id1 AS id, map, {duck.first_key("t1")} = 'won' AS won, picker = name1 AS own,
+                  picker = name2 AS opp FROM k
+           UNION ALL SELECT id2, map, {duck.first_key("t2")} = 'won', picker = name2, picker = name1 FROM k),
+     g AS (SELECT id, map, count(*) FILTER (WHERE own) AS own_picks,
+                  count(*) FILTER (WHERE own AND won) AS own_pick_wins,
+                  count(*) FILTER (WHERE opp) AS opp_picks, count(*) FILTER (WHERE opp AND won) AS opp_pick_wins
+           FROM s GROUP BY id, map)
+SELECT id, map, own_picks, own_pick_wins,
+       CASE WHEN own_picks > 0 THEN own_pick_wins / own_picks END AS own_pick_win_rate,
+       opp_picks, opp_pick_wins, CASE WHEN opp_picks > 0 THEN opp_pick_wins / opp_picks END AS opp_pick_win_rate
+FROM g WHERE own_picks + opp_picks > 0"""

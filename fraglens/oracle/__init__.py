@@ -66,5 +66,6 @@ ORACLE_SQL: dict[str, str] = {
     "player_pair_synergy": players.PLAYER_PAIR_SYNERGY_SQL,
     "approx_top_teams": approx.APPROX_TOP_TEAMS_SQL,
     "scouting_report": scouting.SCOUTING_REPORT_SQL,
+    "map_pick_conversion": maps.MAP_PICK_CONVERSION_SQL,
     "team_map_profile": scouting.TEAM_MAP_PROFILE_SQL,
 }

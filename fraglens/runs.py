@@ -222,6 +222,10 @@ def map_pick_ban_rates(spark, base) -> DataFrame:
     return maps.map_pick_ban_rates(_t(spark, base).match_maps)
 
 
+def map_pick_conversion(spark, base) -> DataFrame:
+    return maps.map_pick_conversion(_t(spark, base).match_maps)
+
+
 def map_pool_by_quarter(spark, base) -> DataFrame:
     return maps.map_pool_by_quarter(_t(spark, base).match_maps)
 
