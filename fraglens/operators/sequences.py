@@ -59,8 +59,10 @@ def team_series(matches: DataFrame) -> DataFrame:
 
 
 def _ordered(series: DataFrame, sums: dict[str, Column]) -> DataFrame:
+    # Outcome is the last tie-break, so two stored versions of one series
+    # always number the same way, also when a task is retried.
     chunk = F.floor(F.col("time") / DAY)
-    return ordered_prefix(series, "id", chunk, ["time", "mid", "side"], sums)
+    return ordered_prefix(series, "id", chunk, ["time", "mid", "side", "outcome"], sums)
 
 
 def team_win_streaks(matches: DataFrame) -> DataFrame:

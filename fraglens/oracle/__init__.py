@@ -68,4 +68,5 @@ ORACLE_SQL: dict[str, str] = {
     "scouting_report": scouting.SCOUTING_REPORT_SQL,
     "map_pick_conversion": maps.MAP_PICK_CONVERSION_SQL,
     "team_map_profile": scouting.TEAM_MAP_PROFILE_SQL,
+    "profiles_on_won_maps": scouting.PROFILES_ON_WON_MAPS_SQL,
 }

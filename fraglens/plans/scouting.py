@@ -78,23 +78,29 @@ def profiles_on_won_maps(matches: DataFrame, tournaments: DataFrame, results: Da
                        "measure", "count", "mean", "std", "min", "p25", "p50", "p75", "max")
 
 
-# Reference SQL (DuckDB) for the default parameters.
-SCOUTING_ROWS = f"""(
+# Reference SQL (DuckDB).
+def scouting_rows_sql(ids: list[str], date: str) -> str:
+    id_list = ", ".join(f"'{i}'" for i in ids)
+    return f"""(
   SELECT * FROM {duck.DISTINCT_MATCHES} m
-  WHERE time > epoch(DATE '2017-01-01') AND (id1 IN ('1777') OR id2 IN ('1777'))
+  WHERE time > epoch(DATE '{date}') AND (id1 IN ({id_list}) OR id2 IN ({id_list}))
     AND NOT EXISTS (SELECT 1 FROM tournaments t WHERE t.type = 'Online' AND t.id = m.eventid))"""
 
-SCOUTING_REPORT_SQL = f"""
-WITH s AS (SELECT map, id1 AS team_id, {duck.first_key("t1")} AS result FROM {SCOUTING_ROWS}
-           UNION ALL SELECT map, id2, {duck.first_key("t2")} FROM {SCOUTING_ROWS}),
+
+def scouting_report_sql(ids: list[str], date: str) -> str:
+    rows = scouting_rows_sql(ids, date)
+    id_list = ", ".join(f"'{i}'" for i in ids)
+    return f"""
+WITH s AS (SELECT map, id1 AS team_id, {duck.first_key("t1")} AS result FROM {rows}
+           UNION ALL SELECT map, id2, {duck.first_key("t2")} FROM {rows}),
      g AS (SELECT team_id, map, count(*) AS games, count(*) FILTER (WHERE result = 'won') AS wins,
                   count(*) FILTER (WHERE result = 'won') / count(*) AS win_rate
-           FROM s WHERE team_id IN ('1777') GROUP BY 1, 2),
+           FROM s WHERE team_id IN ({id_list}) GROUP BY 1, 2),
      r AS (SELECT team_id, map, row_number() OVER (PARTITION BY team_id ORDER BY win_rate DESC, map) AS rank
            FROM g WHERE wins > 0),
-     n AS (SELECT id AS team_id, name AS team_name FROM {duck.TEAM_DIMENSION}),
+     n AS (SELECT id AS team_id, name AS team_name FROM {duck.TEAM_DIMENSION} WHERE id IN ({id_list})),
      v AS (SELECT v.mid, v.team, v.action, v.map FROM (
-             SELECT mid, unnest(string_split(veto, chr(10))) AS line FROM {SCOUTING_ROWS}
+             SELECT mid, unnest(string_split(veto, chr(10))) AS line FROM {rows}
              WHERE map = 'all' AND veto IS NOT NULL) x,
              LATERAL (SELECT x.mid, string_split(x.line, ' ')[2] AS team, string_split(x.line, ' ')[3] AS action,
                              string_split(x.line, ' ')[4] AS map, len(string_split(x.line, ' ')) AS n) v
@@ -106,6 +112,33 @@ SELECT g.team_id, n.team_name, g.map, g.games, g.wins, g.win_rate, r.rank,
        coalesce(c.removed, 0) AS removed, coalesce(c.picked, 0) AS picked
 FROM g LEFT JOIN r USING (team_id, map) LEFT JOIN n USING (team_id) LEFT JOIN c USING (team_id, map)"""
 
+
+def profiles_on_won_maps_sql(ids: list[str], date: str) -> str:
+    id_list = ", ".join(f"'{i}'" for i in ids)
+    return f"""
+WITH w AS (SELECT map, rank AS map_rank FROM ({scouting_report_sql(ids, date)})
+           WHERE team_id = '{ids[-1]}' AND rank IS NOT NULL),
+     l AS (SELECT map, x.tid, string_split(x.players, chr(10))[2] AS nick,
+                  {duck.to_int("string_split(x.kd, '-')[1]")} AS k, {duck.to_int("string_split(x.kd, '-')[2]")} AS d,
+                  {duck.to_number("x.adr")} AS adr, {duck.to_number("replace(x.kast, '%', '')")} AS kast,
+                  {duck.to_number("x.rating")} AS rating
+           FROM (SELECT map, unnest(stats) AS x FROM {scouting_rows_sql(ids, date)})),
+     f AS (SELECT l.*, w.map_rank FROM l JOIN w USING (map) WHERE tid IN ({id_list}) AND nick IS NOT NULL),
+     u AS (SELECT tid, map, map_rank, nick, 'adr' AS measure, adr AS value FROM f
+           UNION ALL SELECT tid, map, map_rank, nick, 'k', k FROM f
+           UNION ALL SELECT tid, map, map_rank, nick, 'd', d FROM f
+           UNION ALL SELECT tid, map, map_rank, nick, 'kast', kast FROM f
+           UNION ALL SELECT tid, map, map_rank, nick, 'rating', rating FROM f)
+SELECT tid, map, CAST(map_rank AS INTEGER) AS map_rank, nick, measure, count(value) AS count,
+       avg(value) AS mean, stddev_samp(value) AS std, min(value) AS min,
+       quantile_cont(value, 0.25) AS p25, quantile_cont(value, 0.5) AS p50,
+       quantile_cont(value, 0.75) AS p75, max(value) AS max
+FROM u GROUP BY tid, map, map_rank, nick, measure"""
+
+
+SCOUTING_REPORT_SQL = scouting_report_sql(["1777"], "2017-01-01")
+PROFILES_ON_WON_MAPS_SQL = profiles_on_won_maps_sql(["20000000", "1777"], "2017-01-01")
+
 TEAM_MAP_PROFILE_SQL = f"""
 WITH p AS (SELECT DISTINCT * FROM (
              SELECT * FROM match_maps WHERE id1 = '1777' AND map <> 'all'
