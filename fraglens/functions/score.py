@@ -25,13 +25,18 @@ def tokens(line) -> Column:
 def first_key(line) -> Column:
     """Key of the first token: the finish of that side (NULL for an empty line)."""
     c = col_of(line)
-    first_token = F.get(F.split(c, ";", -1), 0)
-    return F.when(c != "", F.get(F.split(first_token, ":", -1), 0))
+    return F.when(c != "", F.regexp_extract(c, r"^([^;:]*)", 1))
 
 
-def _last_after_first(kv: Column, key: str) -> Column:
-    hits = F.filter(kv, lambda x, i: (i > 0) & (x["k"] == key))
-    return to_int(F.get(hits, F.size(hits) - 1)["v"])
+def _last_value_after_first(rest: Column, key: str) -> Column:
+    """Integer value of the last token with exactly this key among the later tokens.
+
+    ``rest`` is the line after its first token. A token ``key`` without a value,
+    or with a value that is not an integer, gives NULL like a missing one.
+    """
+    pattern = rf"(?:^|;){key}(?::([^;:]*)[^;]*)?(?=;|$)"
+    values = F.regexp_extract_all(rest, F.lit(pattern), 1)
+    return to_int(F.get(values, F.size(values) - 1))
 
 
 def decode_line(line) -> Column:
@@ -40,19 +45,25 @@ def decode_line(line) -> Column:
     ``start`` is the key of the second token when it is ``ct`` or ``t``, else
     ``?``; ``ct``/``t``/``ot`` take the value of the last later token with
     that key (repeats overwrite, never add). With a single token those four
-    are NULL.
+    are NULL. Written with regular-expression extraction only, so the whole
+    decode stays in generated code.
     """
     c = col_of(line)
-    kv = tokens(c)
-    first = F.get(kv, 0)
-    has_second = F.size(kv) > 1
-    second_key = F.get(kv, 1)["k"]
+    has_second = F.instr(c, ";") > 0
+    first_has_value = F.regexp_extract(c, r"^([^;]*)", 1).contains(":")
+    second_key = F.regexp_extract(c, r"^[^;]*;([^;:]*)", 1)
+    rest = F.regexp_extract(c, r"(?s)^[^;]*;(.*)$", 1)
     return F.struct(
-        F.when(c != "", first["k"]).alias("result"),
-        to_int(first["v"]).alias("score"),
+        first_key(c).alias("result"),
+        to_int(F.when(first_has_value, F.regexp_extract(c, r"^[^;:]*:([^;:]*)", 1))).alias("score"),
         F.when(has_second, F.when(second_key.isin("ct", "t"), second_key).otherwise(F.lit("?")))
         .alias("start"),
-        F.when(has_second, _last_after_first(kv, "ct")).alias("ct"),
-        F.when(has_second, _last_after_first(kv, "t")).alias("t"),
-        F.when(has_second, _last_after_first(kv, "ot")).alias("ot"),
+        F.when(has_second, _last_value_after_first(rest, "ct")).alias("ct"),
+        F.when(has_second, _last_value_after_first(rest, "t")).alias("t"),
+        F.when(has_second, _last_value_after_first(rest, "ot")).alias("ot"),
     )
+
+
+def has_key(line, key: str) -> Column:
+    """Whether any token of the line has exactly this key."""
+    return col_of(line).rlike(rf"(^|;){key}(:|;|$)")

@@ -9,10 +9,13 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# White space as a Unicode-aware strip sees it: Unicode white space plus the
-# four ASCII separator controls.
-_WS = r"[\s\x1c-\x1f]"
-_STRIP = rf"(?U)\A{_WS}+|{_WS}+\z"
+# The characters a Unicode-aware strip removes: ASCII tab to carriage return,
+# the four separator controls, space, next line, no-break space, ogham space,
+# the en quad to hair space range, line and paragraph separators, narrow
+# no-break space, medium mathematical space and ideographic space.
+WHITESPACE = ("\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+              + "".join(chr(c) for c in range(0x2000, 0x200B))
+              + "\u2028\u2029\u202f\u205f\u3000")
 
 # A finite decimal number, optionally signed, with an optional exponent.
 _NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
@@ -24,8 +27,8 @@ def col_of(c) -> Column:
 
 
 def strip(c) -> Column:
-    """Remove leading and trailing white space, Unicode included."""
-    return F.regexp_replace(col_of(c), _STRIP, "")
+    """Remove leading and trailing white space, Unicode included (a character-set trim)."""
+    return F.trim(col_of(c), F.lit(WHITESPACE))
 
 
 def to_number(c) -> Column:

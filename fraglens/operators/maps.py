@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fraglens.functions.score import decode_line, first_key, tokens
+from fraglens.functions.score import decode_line, first_key, has_key
 from fraglens.functions.text import strip
 from fraglens.operators.rows import distinct_rows, epoch_ts
 from fraglens.functions import duck
@@ -33,7 +33,7 @@ def map_side_balance(matches: DataFrame) -> DataFrame:
 def overtime_rate_by_map(matches: DataFrame) -> DataFrame:
     """Per map: share of distinct played maps whose side-1 line has an ``ot`` token."""
     rows = distinct_rows(matches.filter(F.col("map") != "all"), ["map", "t1"])
-    ot = F.exists(tokens("t1"), lambda x: x["k"] == "ot")
+    ot = has_key("t1", "ot")
     return (rows.groupBy("map")
             .agg(F.count(F.lit(1)).alias("maps"), _count_if(ot).alias("overtime"))
             .withColumn("share", F.col("overtime") / F.col("maps")))
