@@ -137,6 +137,21 @@ def apply_blocklist(df: DataFrame, blocklist: DataFrame, key: str = "matchid",
     return df.join(keys, df[key] == keys["key"], "left_anti")
 
 
+def append_batch(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    """Stored rows followed by a batch, matched by column name; absent columns are NULL."""
+    return stored.unionByName(batch, allowMissingColumns=True)
+
+
+def split_by_grain(matches: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Series rows (map ``all``) and per-map rows of the stored match table."""
+    return matches.filter(F.col("map") == "all"), matches.filter(F.col("map") != "all")
+
+
+def own_team_rows(df: DataFrame, ids, column: str = "id") -> DataFrame:
+    """Rows of ``df`` whose team column is one of ``ids`` (drops opponents' rows)."""
+    return df.filter(F.col(column).isin(as_id_list(ids)))
+
+
 def team_perspective(matches: DataFrame, team="1777") -> DataFrame:
     """The team's rows with that team always as side 1.
 
