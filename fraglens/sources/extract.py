@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fraglens.functions.text import segment, strip, to_int, to_long
-from fraglens.session import ship_package
+from fraglens.session import checkpoint_dir, ship_package
 from fraglens.sources.tables import PLAYER_LINE
 
 # --- raw parse schemas ----------------------------------------------------------------
@@ -325,8 +325,41 @@ def listing_worklist(raw: DataFrame) -> DataFrame:
                     url.alias("url"), F.coalesce("fetched", F.lit(False)).alias("fetched")))
 
 
-def _passing(raw: DataFrame) -> DataFrame:
-    return listing_consistency(raw).filter("passes").select("kind", "crawl_id")
+def with_crawl_check(raw: DataFrame) -> DataFrame:
+    """Parsed pages with a ``passes`` column: the listing_consistency verdict of their crawl.
+
+    Computed with windows over the page rows of each crawl (a listing's pages,
+    not its rows), so the pages are parsed once and feed both the check and
+    the extracted rows without a self-join.
+    """
+    pager = F.split(strip("pager"), " ", -1)
+    first, last, total = (to_int(F.get(pager, i)) for i in (0, 2, 4))
+    page_total = F.when(first.isNotNull() & last.isNotNull() & total.isNotNull(), total)
+    step = _step(F.col("kind"))
+    w = Window.partitionBy("kind", "crawl_id")
+    df = raw.withColumn("_total", page_total)
+    df = df.withColumn("_crawl_total", F.min_by("_total", F.when(F.col("page_offset") == 0,
+                                                                    F.col("page_id"))).over(w))
+    df = df.withColumn("_expected", _expected(F.col("_crawl_total"), step))
+    on_grid = F.when((F.col("page_offset") >= 0) & (F.pmod(F.col("page_offset"), step) == 0)
+                     & (F.col("page_offset") < F.col("_expected") * step), F.col("page_offset"))
+    stable = (F.max(F.col("_total").isNull()).over(w) == F.lit(False)) \
+        & (F.min("_total").over(w) == F.col("_crawl_total")) \
+        & (F.max("_total").over(w) == F.col("_crawl_total"))
+    missing = F.col("_expected") - F.size(F.collect_set(on_grid).over(w))
+    df = df.withColumn("passes", F.coalesce(F.col("_crawl_total").isNotNull() & stable & (missing == 0),
+                                            F.lit(False)))
+    return df.drop("_total", "_crawl_total", "_expected")
+
+
+def checked_pages(raw: DataFrame) -> DataFrame:
+    """Parsed pages with their crawl verdict, written once to the shared checkpoint folder.
+
+    The numbering and merge steps read these pages several times; keeping the
+    parsed, much smaller form means each HTML page is parsed exactly once.
+    """
+    checkpoint_dir(raw.sparkSession)
+    return with_crawl_check(raw).checkpoint(eager=True)
 
 
 def numbered_pages(pages: DataFrame) -> DataFrame:
@@ -349,7 +382,7 @@ def numbered_pages(pages: DataFrame) -> DataFrame:
 
 def collect_listing(raw: DataFrame) -> DataFrame:
     """Result rows of every passing results crawl, numbered 1, 2 ... within the crawl."""
-    pages = result_pages(raw).join(_passing(raw), ["kind", "crawl_id"], "left_semi")
+    pages = result_pages(checked_pages(raw)).filter("passes")
     numbered = numbered_pages(pages.select("crawl_id", "page_offset", "page_id", "rows"))
     return (numbered.select("crawl_id", "page_start", F.posexplode("rows").alias("pos", "r"))
             .select("crawl_id", (F.col("page_start") + F.col("pos") + 1).cast("bigint").alias("seq"),
@@ -359,8 +392,8 @@ def collect_listing(raw: DataFrame) -> DataFrame:
 def crawl_batch(raw: DataFrame, kind: str, start_after: Column) -> DataFrame:
     """All extracted rows of passing crawls of one kind, with ``seq`` continuing after
     ``start_after`` in crawl, offset and position order."""
-    pages = (result_pages(raw) if kind == "results" else event_pages(raw))
-    pages = pages.join(_passing(raw), ["kind", "crawl_id"], "left_semi")
+    checked = checked_pages(raw)
+    pages = (result_pages(checked) if kind == "results" else event_pages(checked)).filter("passes")
     numbered = numbered_pages(pages.select("crawl_id", "page_offset", "page_id", "rows"))
     cols = RESULT_ROW_COLUMNS if kind == "results" else TOURNAMENT_ROW_COLUMNS
     seq = start_after + F.col("crawl_start") + F.col("page_start") + F.col("pos") + 1

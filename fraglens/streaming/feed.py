@@ -22,6 +22,7 @@ from pyspark.sql import types as T
 
 from fraglens.functions.text import strip, to_int
 from fraglens.operators.rows import apply_blocklist, blocked_keys, latest_by_key
+from fraglens.session import checkpoint_dir
 from fraglens.sources.tables import MATCH_COLUMNS, RESULT_COLUMNS
 from fraglens.functions import duck
 
@@ -166,7 +167,10 @@ def backfill_from_fetches(spark: SparkSession, pages_path: str, results: DataFra
 
     def per_batch(batch: DataFrame, batch_id: int) -> DataFrame:
         wanted = batch.join(missing, batch["mid"] == missing["matchid"], "left_semi")
+        # Parsed once per micro-batch; the rows and the validity check both read it.
         parsed = X.match_pages_parsed(wanted.select("fetch_id", "mid", "status", "html"))
+        checkpoint_dir(spark)
+        parsed = parsed.checkpoint(eager=True)
         rows = X.assemble_matches(parsed)
         valid = (parsed.filter(F.col("reason").isNull()).select("fetch_id")
                  .join(wanted.select("fetch_id", "mid", "fetched_at"), "fetch_id"))
