@@ -14,14 +14,6 @@ from pyspark.sql import functions as F
 from fraglens.functions.text import col_of, to_int
 
 
-def tokens(line) -> Column:
-    """array<struct<k, v>>: each token split at ':' (v NULL without one)."""
-    parts = F.split(col_of(line), ";", -1)
-    return F.transform(parts, lambda t: F.struct(
-        F.get(F.split(t, ":", -1), 0).alias("k"),
-        F.get(F.split(t, ":", -1), 1).alias("v")))
-
-
 def first_key(line) -> Column:
     """Key of the first token: the finish of that side (NULL for an empty line)."""
     c = col_of(line)

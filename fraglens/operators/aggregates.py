@@ -14,9 +14,6 @@ from fraglens.operators.reshape import unpivot_measures
 from fraglens.operators.rows import epoch_ts
 from fraglens.functions import duck
 
-DESCRIBE_COLUMNS = ["count", "mean", "std", "min", "p25", "p50", "p75", "max"]
-
-
 def veto_summary(steps: DataFrame) -> DataFrame:
     """Per (team, map, action): steps with a position and their mean position."""
     return (steps.dropna(subset=["team", "map", "action"])

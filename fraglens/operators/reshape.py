@@ -10,10 +10,6 @@ from fraglens.functions.text import to_int, to_number
 from fraglens.operators.rows import distinct_rows, epoch_ts
 from fraglens.functions import duck
 
-PLAYER_STATS_COLUMNS = ["sid", "tid", "pid", "mid", "time", "map", "name", "nick", "k", "d",
-                        "adr", "plus_minus", "rating", "kast"]
-
-
 def player_lines(matches: DataFrame, *extra: str) -> DataFrame:
     """One row per nested player line (raw text fields) with mid, time, map."""
     return (matches.select("mid", "time", "map", *extra, F.explode("stats").alias("line"))

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fraglens.functions.text import segment, strip, to_int, to_long
+from fraglens.functions.text import drop_suffix, segment, strip, to_int, to_long
 from fraglens.session import checkpoint_dir, ship_package
 from fraglens.sources.tables import PLAYER_LINE
 
@@ -169,8 +169,7 @@ def pagination(raw: DataFrame) -> DataFrame:
 
 def _result_row(b) -> Column:
     unix = to_long(b["unix"])
-    event_id = F.left(segment(b["event_src"], -1),
-                      F.greatest(F.length(segment(b["event_src"], -1)) - 4, F.lit(0)))
+    event_id = drop_suffix(segment(b["event_src"], -1), 4)
     return F.struct(
         segment(b["href"], 2).alias("matchid"),
         _floor_div_1000(unix).alias("timestamp"),
@@ -229,7 +228,7 @@ def _event_row(b) -> Column:
         _prize(F.get(b["cells"], 2)).alias("prize"),
         strip(F.get(b["cells"], 3)).alias("type"),
         b["flag"].alias("flag"),
-        F.left(loc, F.greatest(F.length(loc) - 2, F.lit(0))).alias("loc"),
+        drop_suffix(loc, 2).alias("loc"),
         _floor_div_1000(to_long(b["unix"])).alias("timestamp"))
 
 
