@@ -72,45 +72,41 @@ def map_result_edges(matches: DataFrame) -> DataFrame:
     return e.groupBy("src", "dst").agg(F.count(F.lit(1)).cast("double").alias("w"))
 
 
-def team_pagerank(matches: DataFrame, tol: float = 1e-9, check_every: int = 1) -> DataFrame:
+def team_pagerank(matches: DataFrame, tol: float = 1e-9) -> DataFrame:
     """PageRank of teams over map results (credit flows from loser to winner).
 
     Nodes without out-edges spread their rank evenly over all nodes; ranks
-    sum to 1. Each iteration's ranks are persisted (its two consumers share
-    one computation); every ``check_every`` iterations the ranks are
-    checkpointed and the largest relative change is compared with ``tol``.
+    sum to 1. Each iteration is one checkpointed job for the new ranks and
+    one small aggregate that yields both the largest relative change and the
+    rank mass of nodes without out-edges for the next step; iteration stops
+    once that change is below ``tol``.
     """
     spark: SparkSession = matches.sparkSession
     edges = map_result_edges(matches)
     out_w = edges.groupBy("src").agg(F.sum("w").alias("wout"))
     edges = _cut(edges.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("wout")).alias("p")))
+    sources = edges.select(F.col("src").alias("id")).distinct().withColumn("has_out", F.lit(True))
     nodes = _cut(edges.select(F.col("src").alias("id")).union(edges.select(F.col("dst").alias("id")))
-                 .distinct())
+                 .distinct().join(sources, "id", "left")
+                 .select("id", F.coalesce("has_out", F.lit(False)).alias("has_out")))
     n = nodes.count()
     if n == 0:
         return spark.createDataFrame([], "id string, rank double")
-    sinks = _cut(nodes.join(edges.select(F.col("src").alias("id")).distinct(), "id", "left_anti"))
     ranks = _cut(nodes.withColumn("rank", F.lit(1.0 / n)))
-    held = []
-    for i in range(MAX_ITERATIONS):
-        dangling = ranks.join(sinks, "id", "left_semi").agg(F.sum("rank")).scalar()
-        contrib = (edges.join(ranks.withColumnRenamed("id", "src"), "src")
+    dangling = nodes.filter(~F.col("has_out")).count() / n
+    for _ in range(MAX_ITERATIONS):
+        contrib = (edges.join(ranks.select(F.col("id").alias("src"), "rank"), "src")
                    .groupBy("dst").agg(F.sum(F.col("rank") * F.col("p")).alias("c")))
-        new = (nodes.join(contrib.withColumnRenamed("dst", "id"), "id", "left")
-               .select("id", (F.lit((1 - DAMPING) / n)
-                              + DAMPING * (F.coalesce("c", F.lit(0.0))
-                                           + F.coalesce(dangling, F.lit(0.0)) / n)).alias("rank")))
-        if (i + 1) % check_every:
-            ranks = new.persist()
-            held.append(ranks)
-            continue
-        new = _cut(new)
-        delta = (new.join(ranks.withColumnRenamed("rank", "old"), "id")
-                 .agg(F.max(F.abs(F.col("rank") - F.col("old")) / F.col("rank"))).first()[0])
-        for df in held:
-            df.unpersist()
-        held = []
+        new = _cut(nodes.join(contrib.withColumnRenamed("dst", "id"), "id", "left")
+                   .select("id", "has_out",
+                           (F.lit((1 - DAMPING) / n)
+                            + DAMPING * (F.coalesce("c", F.lit(0.0)) + F.lit(dangling / n))).alias("rank")))
+        stats = (new.join(ranks.select("id", F.col("rank").alias("old")), "id")
+                 .agg(F.max(F.abs(F.col("rank") - F.col("old")) / F.col("rank")).alias("delta"),
+                      F.sum(F.when(~F.col("has_out"), F.col("rank"))).alias("dangling"))
+                 .first())
         ranks = new
-        if delta is not None and delta < tol:
+        dangling = stats["dangling"] or 0.0
+        if stats["delta"] is not None and stats["delta"] < tol:
             break
-    return ranks
+    return ranks.select("id", "rank")
