@@ -13,10 +13,13 @@ from pyspark.sql import functions as F
 
 from fraglens.operators import aggregates, maps, players, quality, rankings, reshape, rows, teams
 from fraglens.plans import maintenance, scouting
+from fraglens.session import prepare
 from fraglens.sources.tables import MATCH_COLUMNS, RESULT_COLUMNS, Tables
 
 
 def _t(spark: SparkSession, base: str) -> Tables:
+    # Day, month and quarter boundaries are UTC whatever session is passed in.
+    prepare(spark)
     return Tables(spark, base)
 
 
@@ -368,6 +371,7 @@ def match_fetch_worklist(spark, base, url_base=maintenance.DEFAULT_BASE_URL) ->
 
 def _stream_dirs(spark, name):
     from fraglens.session import work_dir
+    prepare(spark)
     root = work_dir(spark, name)
     return f"{root}/sink", f"{root}/checkpoint"
 
