@@ -88,11 +88,22 @@ def _arrow_schema(schema: T.StructType):
     return to_arrow_schema(schema)
 
 
+# Pages converted to Python per step: bounds worker memory whatever the Arrow
+# batch size, since one page and its parse tree can be large.
+PAGES_PER_SLICE = 256
+
+
+def _slices(batches):
+    for batch in batches:
+        for start in range(0, batch.num_rows, PAGES_PER_SLICE):
+            yield batch.slice(start, PAGES_PER_SLICE)
+
+
 def _parse_listing_batches(batches):
     import pyarrow as pa
     from fraglens.sources import pages
     out_schema = _arrow_schema(LISTING_RAW)
-    for batch in batches:
+    for batch in _slices(batches):
         cols = batch.to_pydict()
         rows = []
         for page_id, kind, crawl_id, offset, url, html in zip(
@@ -113,7 +124,7 @@ def _parse_match_batches(batches):
     import pyarrow as pa
     from fraglens.sources import pages
     out_schema = _arrow_schema(MATCH_RAW)
-    for batch in batches:
+    for batch in _slices(batches):
         cols = batch.to_pydict()
         rows = [{"fetch_id": f, "mid": m, "status": s, "page": pages.match_page(h)}
                 for f, m, s, h in zip(cols["fetch_id"], cols["mid"], cols["status"], cols["html"])]
