@@ -119,3 +119,36 @@ def test_assembly_and_quarantine(spark, folder):
     for row in want_rows:
         want[tuple(norm(x) for x in row[:-1]) + (tuple(tuple(norm(x) for x in ln) for ln in row[-1]),)] += 1
     assert got == want
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_map_scores_and_player_lines(spark, folder):
+    base = data_dir(folder)
+    fetches = duckdb.connect().execute(
+        f"SELECT fetch_id, mid, html FROM '{base}/match_pages.parquet'").fetchall()
+    want_scores, want_lines = Counter(), Counter()
+    for fetch_id, mid, html in fetches:
+        if assemble(fetch_id, mid, html)[0] is not None:
+            continue
+        p = P.match_page(html)
+        for pos, h in enumerate(p["holders"]):
+            items = [f"{s['cls'] or 'ot'}:{s['text']}" for s in h["spans"]
+                     if s["text"] != "" and not any(c in s["text"] for c in "():;")]
+            want_scores[(fetch_id, pos, h["map"].strip() if h["map"] is not None else None,
+                         h["results"].strip() if h["results"] is not None else "",
+                         ";".join(items[0::2]), ";".join(items[1::2]))] += 1
+        for b in p["blocks"]:
+            if not b["in_stats"]:
+                continue
+            for t in b["tables"]:
+                if not t["header"]:
+                    continue
+                for i, r in enumerate(t["rows"]):
+                    cells = dict(r["cells"])
+                    want_lines[(fetch_id, b["id"], seg(t["team_href"], -2), i, seg(r["pid_href"], -2),
+                                *[cells[k].strip() if cells.get(k) is not None else None for k in FIELDS],
+                                tuple(sorted((k, v.strip()) for k, v in cells.items() if k not in FIELDS)))] += 1
+    got_scores = Counter(tuple(norm(x) for x in r) for r in runs.extract_map_scores(spark, base).collect())
+    assert got_scores == Counter({tuple(norm(x) for x in k): v for k, v in want_scores.items()})
+    got_lines = Counter(tuple(norm(x) for x in r) for r in runs.extract_player_lines(spark, base).collect())
+    assert got_lines == Counter({tuple(norm(x) for x in k): v for k, v in want_lines.items()})
