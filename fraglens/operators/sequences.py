@@ -26,12 +26,13 @@ DAY = 86400
 
 
 def ordered_prefix(df: DataFrame, key: str, chunk: Column, order: list[str],
-                   sums: dict[str, Column]) -> DataFrame:
+                   sums: dict[str, Column], sum_type: str = "bigint") -> DataFrame:
     """Add ``rn`` (position per ``key`` in ``chunk``-then-``order`` order) and inclusive
-    running sums named by ``sums``. ``chunk`` must not decrease along ``order``."""
+    running sums named by ``sums`` (as ``sum_type``). ``chunk`` must not decrease along
+    ``order``."""
     df = df.withColumn("_chunk", chunk)
     for name, c in sums.items():
-        df = df.withColumn("_v_" + name, c.cast("bigint"))
+        df = df.withColumn("_v_" + name, F.coalesce(c.cast(sum_type), F.lit(0).cast(sum_type)))
     local = Window.partitionBy(key, "_chunk").orderBy(*order)
     running = local.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     rows = df.withColumn("_lrn", F.row_number().over(local))
@@ -104,3 +105,19 @@ def team_recent_form(matches: DataFrame, window: int = 10) -> DataFrame:
     wins = (F.col("cw") - F.col("won") - F.coalesce("cw_back", F.lit(0))).cast("int")
     return j.select("mid", "id", "time", prior.alias("prior"), wins.alias("prior_wins"),
                     F.when(prior > 0, wins / prior).alias("prior_win_share"))
+
+
+def player_recent_rating(stats: DataFrame, window: int = 10) -> DataFrame:
+    """Each rated line on an individual map against the player's mean rating over
+    their previous ``window`` rated maps (ordered by time, match, map)."""
+    lines = (stats.filter((F.col("map") != "all") & F.col("rating").isNotNull() & F.col("pid").isNotNull())
+             .select("pid", "mid", "map", F.unix_seconds("time").alias("t"), "rating"))
+    seq = ordered_prefix(lines, "pid", F.floor(F.col("t") / DAY), ["t", "mid", "map", "rating"],
+                         {"cr": F.col("rating")}, sum_type="double")
+    back = seq.select("pid", (F.col("rn") + window + 1).alias("rn"), F.col("cr").alias("cr_back"))
+    j = seq.join(back, ["pid", "rn"], "left")
+    prior = F.least(F.col("rn") - 1, F.lit(window)).cast("int")
+    mean = (F.col("cr") - F.col("rating") - F.coalesce("cr_back", F.lit(0.0))) / prior
+    return j.select("pid", "mid", "map", F.col("t").alias("time"), "rating", prior.alias("prior_maps"),
+                    F.when(prior > 0, mean).alias("prior_mean_rating"),
+                    F.when(prior > 0, F.col("rating") - mean).alias("rating_vs_form"))

@@ -453,13 +453,18 @@ def approx_top_teams(spark, base) -> DataFrame:
     return approx.approx_top_teams(_t(spark, base).match_results)
 
 
-# --- ordered team histories ---------------------------------------------------------------------------
+# --- ordered histories ---------------------------------------------------------------------------------
 
 def team_win_streaks(spark, base) -> DataFrame:
     from fraglens.operators import sequences
     return sequences.team_win_streaks(_t(spark, base).match_maps)
 
 
+def player_recent_rating(spark, base) -> DataFrame:
+    from fraglens.operators import sequences
+    return sequences.player_recent_rating(player_stats(spark, base))
+
+
 def team_recent_form(spark, base) -> DataFrame:
     from fraglens.operators import sequences
     return sequences.team_recent_form(_t(spark, base).match_maps)

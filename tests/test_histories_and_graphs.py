@@ -152,3 +152,29 @@ def test_models_meet_quality_bars(spark):
     loss = -np.mean(y * np.log(p) + (1 - y) * np.log(1 - p))
     base_loss = -np.mean(y * np.log(train_share) + (1 - y) * np.log(1 - train_share))
     assert auc >= 0.60 and loss < base_loss
+
+
+@pytest.mark.parametrize("folder", BASES)
+def test_player_recent_rating(spark, folder):
+    base = data_dir(folder)
+    from fraglens.functions import duck
+    rows = duck_for(base).execute(f"""
+        SELECT pid, mid, map, epoch(time)::BIGINT, rating FROM {duck.PLAYER_STATS}
+        WHERE map <> 'all' AND rating IS NOT NULL AND pid IS NOT NULL""").fetchall()
+    per = defaultdict(list)
+    for pid, mid, mp, t, rating in rows:
+        per[pid].append((t, mid, mp, rating))
+    want = {}
+    for pid, lines in per.items():
+        lines.sort()
+        for i, (t, mid, mp, rating) in enumerate(lines):
+            prior = [x[3] for x in lines[max(0, i - 10):i]]
+            key = (pid, mid, mp, t, rating)
+            want.setdefault(key, []).append((len(prior), sum(prior) / len(prior) if prior else None))
+    got = {}
+    for r in runs.player_recent_rating(spark, base).collect():
+        got.setdefault((r.pid, r.mid, r.map, r.time, r.rating), []).append((r.prior_maps, r.prior_mean_rating))
+    assert set(got) == set(want)
+    for k in want:
+        for (n1, m1), (n2, m2) in zip(sorted(got[k], key=repr), sorted(want[k], key=repr)):
+            assert n1 == n2 and (m1 == m2 or abs(m1 - m2) < 1e-9)
