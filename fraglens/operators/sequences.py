@@ -1,6 +1,6 @@
-"""Per-team ordered analyses: win and loss streaks, and recent form.
+"""Ordered analyses: team win and loss streaks, team recent form, player rating form.
 
-Both need each team's series in time order. A ranking window partitioned by
+Each needs a team's series (or a player's maps) in time order. A ranking window partitioned by
 team alone would put a team's whole history in one task, so positions and
 running counts are built in two levels instead:
 
