@@ -75,3 +75,23 @@ def test_stream_backfill_restart(spark):
     second = bag(feed.backfill_from_fetches(*args))
     assert first == second
     assert sum(first.values()) > t.match_maps.count()
+
+
+def test_stream_resumes_when_more_deliveries_land(spark):
+    base = data_dir("sf0.01")
+    t = Tables(spark, base)
+    root = work_dir(spark, "resume")
+    feed_dir = f"{root}/feed"
+    full = t.result_feed.orderBy("seq")
+    # The feed arrives as two deliveries of files: first the early batches, then the rest.
+    cut = full.selectExpr("percentile_disc(0.5) WITHIN GROUP (ORDER BY batch_id)").first()[0]
+    full.filter(f"batch_id <= {cut}").repartition(3).write.parquet(f"{feed_dir}/part=1")
+    sink, ckpt = f"{root}/sink", f"{root}/ckpt"
+    first = bag(feed.upsert_results(spark, feed_dir, t.match_results, t.blocklist, sink, ckpt))
+    full.filter(f"batch_id > {cut}").repartition(3).write.parquet(f"{feed_dir}/part=2")
+    resumed = bag(feed.upsert_results(spark, feed_dir, t.match_results, t.blocklist, sink, ckpt))
+    assert first != resumed
+    assert resumed == bag(runs.stream_results_upsert(spark, base))
+    daily_root = work_dir(spark, "resume-daily")
+    daily = bag(feed.team_daily_results(spark, feed_dir, f"{daily_root}/sink", f"{daily_root}/ckpt"))
+    assert daily == bag(runs.stream_team_daily_results(spark, base))
