@@ -17,6 +17,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+
 from fraglens.functions import duck
 
 FP1, FP2 = "_fp1", "_fp2"
