@@ -380,9 +380,11 @@ def stream_results_upsert(spark, base) -> DataFrame:
     from fraglens.sources.tables import table_path
     from fraglens.streaming import feed
     t = _t(spark, base)
+    from fraglens.plans import refresh
     sink, ckpt = _stream_dirs(spark, "results-upsert")
-    return feed.upsert_results(spark, table_path(base, "result_feed"), t.match_results,
-                               t.blocklist, sink, ckpt)
+    merged = feed.upsert_results(spark, table_path(base, "result_feed"), t.match_results,
+                                 t.blocklist, sink, ckpt)
+    return refresh.write_version(spark, merged, _versions_root(spark, "results"), "match_results")
 
 
 def stream_missing_matches(spark, base) -> DataFrame:
@@ -412,9 +414,11 @@ def stream_backfill_matches(spark, base) -> DataFrame:
     from fraglens.sources.tables import table_path
     from fraglens.streaming import feed
     t = _t(spark, base)
+    from fraglens.plans import refresh
     sink, ckpt = _stream_dirs(spark, "backfill")
-    return feed.backfill_from_fetches(spark, table_path(base, "match_pages"), t.match_results,
-                                      t.match_maps, sink, ckpt)
+    matches = feed.backfill_from_fetches(spark, table_path(base, "match_pages"), t.match_results,
+                                         t.match_maps, sink, ckpt)
+    return refresh.write_version(spark, matches, _versions_root(spark, "matches"), "match_maps")
 
 
 # --- search ----------------------------------------------------------------------------------------

@@ -9,7 +9,8 @@ rewrites the same folder, so no delivery is lost or applied twice.
 Merged views (last arrival per match, per-day tallies) are computed from the
 landed deliveries when read ("merge on read"); late deliveries are therefore
 never dropped, and a later delivery of a match replaces an earlier one
-wherever it lands.
+wherever it lands. The merged results and backfilled matches are then written
+as new table versions by their jobs (``fraglens.runs``).
 """
 
 from __future__ import annotations
