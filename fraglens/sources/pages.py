@@ -78,15 +78,8 @@ class Node:
     def find(self, tag: str | None = None, cls: str | None = None, id_: str | None = None):
         return next(self.find_all(tag, cls, id_), None)
 
-    def next_element(self) -> Node | None:
-        """The element right after this one among its parent's children."""
-        if self.parent is None:
-            return None
-        sibs = [c for c in self.parent.children if not isinstance(c, str)]
-        i = next(k for k, c in enumerate(sibs) if c is self)
-        return sibs[i + 1] if i + 1 < len(sibs) else None
-
     def prev_element(self) -> Node | None:
+        """The element right before this one among its parent's children."""
         if self.parent is None:
             return None
         sibs = [c for c in self.parent.children if not isinstance(c, str)]
