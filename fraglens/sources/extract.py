@@ -265,16 +265,6 @@ def _step(kind: Column) -> Column:
     return F.when(kind == "results", F.lit(RESULT_STEP)).when(kind == "events", F.lit(EVENT_STEP))
 
 
-def crawl_totals(pager: DataFrame) -> DataFrame:
-    """Per crawl: the total of its first-fetched page at offset 0 and the page count."""
-    first = F.min_by(F.struct("total"), F.when(F.col("page_offset") == 0, F.col("page_id")))
-    return (pager.groupBy("kind", "crawl_id")
-            .agg(first["total"].alias("total"), F.count(F.lit(1)).alias("pages"),
-                 F.min(F.coalesce("total", F.lit(-1))).alias("_min_total"),
-                 F.max(F.coalesce("total", F.lit(-1))).alias("_max_total"),
-                 F.max(F.col("total").isNull()).alias("_any_null")))
-
-
 def _expected(total: Column, step: Column) -> Column:
     return F.when(total.isNull() | (total <= 0), F.lit(1)).otherwise(
         F.ceil(total / step).cast("bigint"))
@@ -287,79 +277,69 @@ def listing_consistency(raw: DataFrame) -> DataFrame:
     0, step, 2*step ... below the total, so the present ones are the distinct
     fetched offsets on that grid and in range.
     """
-    pager = pagination(raw)
-    totals = crawl_totals(pager)
-    step = _step(F.col("kind"))
-    per = totals.withColumn("expected", _expected(F.col("total"), step))
-    grid = (pager.join(per.select("kind", "crawl_id", "expected"), ["kind", "crawl_id"])
-            .filter((F.col("page_offset") >= 0)
-                    & (F.pmod(F.col("page_offset"), _step(F.col("kind"))) == 0)
-                    & (F.col("page_offset") < F.col("expected") * _step(F.col("kind"))))
+    return (with_crawl_check(raw)
             .groupBy("kind", "crawl_id")
-            .agg(F.countDistinct("page_offset").alias("present")))
-    out = per.join(grid, ["kind", "crawl_id"], "left")
-    missing = F.col("expected") - F.coalesce("present", F.lit(0))
-    stable = ~F.col("_any_null") & (F.col("_min_total") == F.col("_max_total")) \
-        & (F.col("_min_total") == F.col("total"))
-    return out.select("kind", "crawl_id", F.col("total").cast("int").alias("total"), "pages",
-                      F.col("expected").cast("bigint").alias("expected"),
-                      missing.cast("bigint").alias("missing"),
-                      (F.col("total").isNotNull() & stable & (missing == 0)).alias("passes"))
+            .agg(F.first("crawl_total").cast("int").alias("total"),
+                 F.first("crawl_pages").alias("pages"),
+                 F.first("expected").cast("bigint").alias("expected"),
+                 F.first("missing").cast("bigint").alias("missing"),
+                 F.first("passes").alias("passes")))
 
 
 def listing_worklist(raw: DataFrame) -> DataFrame:
     """Every offset a crawl's pager total calls for, whether it was fetched, and its address."""
-    pager = pagination(raw)
-    first = (pager.filter(F.col("page_offset") == 0)
-             .join(raw.select("page_id", "url"), "page_id")
-             .groupBy("kind", "crawl_id")
-             .agg(F.min_by(F.struct("total", "url"), F.col("page_id")).alias("f"))
-             .select("kind", "crawl_id", F.col("f.total").alias("total"), F.col("f.url").alias("url"))
-             .filter(F.col("total").isNotNull()))
+    crawls = (with_crawl_check(raw).filter(F.col("crawl_total").isNotNull())
+              .groupBy("kind", "crawl_id")
+              .agg(F.first("crawl_total").alias("total"), F.first("first_url").alias("url"),
+                   F.first("fetched_offsets").alias("fetched_offsets")))
     step = _step(F.col("kind"))
-    offsets = first.select(
-        "kind", "crawl_id", "url",
+    offsets = crawls.select(
+        "kind", "crawl_id", "url", "fetched_offsets",
         F.explode(F.sequence(F.lit(0).cast("bigint"),
                              ((_expected(F.col("total"), step) - 1) * step).cast("bigint"),
                              step.cast("bigint"))).alias("page_offset"))
-    fetched = raw.select("kind", "crawl_id", F.col("page_offset").cast("bigint").alias("page_offset"),
-                         F.lit(True).alias("fetched")).distinct()
     q = F.instr("url", "?")
     with_offset = F.when(q > 0, F.concat(F.left("url", q), F.lit("offset="),
                                          F.col("page_offset").cast("string"),
                                          F.expr("substr(url, instr(url, '?') + 1)")))
     url = F.when(F.col("page_offset") == 0, F.col("url")).otherwise(
         F.coalesce(with_offset, F.concat("url", F.lit("?offset="), F.col("page_offset").cast("string"))))
-    return (offsets.join(fetched, ["kind", "crawl_id", "page_offset"], "left")
-            .select("kind", "crawl_id", F.col("page_offset").cast("int").alias("page_offset"),
-                    url.alias("url"), F.coalesce("fetched", F.lit(False)).alias("fetched")))
+    return offsets.select("kind", "crawl_id", F.col("page_offset").cast("int").alias("page_offset"),
+                          url.alias("url"),
+                          F.array_contains("fetched_offsets", F.col("page_offset").cast("int"))
+                          .alias("fetched"))
 
 
 def with_crawl_check(raw: DataFrame) -> DataFrame:
-    """Parsed pages with a ``passes`` column: the listing_consistency verdict of their crawl.
+    """Parsed pages with their crawl's verdict and facts, from one pass over the pages.
 
-    Computed with windows over the page rows of each crawl (a listing's pages,
-    not its rows), so the pages are parsed once and feed both the check and
-    the extracted rows without a self-join.
+    Adds ``crawl_total`` (pager total of the crawl's first-fetched page at
+    offset 0), ``crawl_pages``, ``expected``, ``missing``, ``first_url`` (that
+    page's address), ``fetched_offsets`` and ``passes``. All are windows over
+    the page rows of each crawl (a listing's pages, not its rows), so the
+    pages are parsed once and need no self-join.
     """
     pager = F.split(strip("pager"), " ", -1)
     first, last, total = (to_int(F.get(pager, i)) for i in (0, 2, 4))
     page_total = F.when(first.isNotNull() & last.isNotNull() & total.isNotNull(), total)
     step = _step(F.col("kind"))
     w = Window.partitionBy("kind", "crawl_id")
+    first_fetch = F.when(F.col("page_offset") == 0, F.col("page_id"))
     df = raw.withColumn("_total", page_total)
-    df = df.withColumn("_crawl_total", F.min_by("_total", F.when(F.col("page_offset") == 0,
-                                                                    F.col("page_id"))).over(w))
-    df = df.withColumn("_expected", _expected(F.col("_crawl_total"), step))
-    on_grid = F.when((F.col("page_offset") >= 0) & (F.pmod(F.col("page_offset"), step) == 0)
-                     & (F.col("page_offset") < F.col("_expected") * step), F.col("page_offset"))
+    df = (df.withColumn("crawl_total", F.min_by("_total", first_fetch).over(w))
+          .withColumn("first_url", F.min_by("url", first_fetch).over(w))
+          .withColumn("crawl_pages", F.count(F.lit(1)).over(w))
+          .withColumn("fetched_offsets", F.collect_set("page_offset").over(w)))
+    df = df.withColumn("expected", _expected(F.col("crawl_total"), step))
+    on_grid = F.filter("fetched_offsets", lambda o: (o >= 0) & (F.pmod(o, step) == 0)
+                       & (o < F.col("expected") * step))
     stable = (F.max(F.col("_total").isNull()).over(w) == F.lit(False)) \
-        & (F.min("_total").over(w) == F.col("_crawl_total")) \
-        & (F.max("_total").over(w) == F.col("_crawl_total"))
-    missing = F.col("_expected") - F.size(F.collect_set(on_grid).over(w))
-    df = df.withColumn("passes", F.coalesce(F.col("_crawl_total").isNotNull() & stable & (missing == 0),
-                                            F.lit(False)))
-    return df.drop("_total", "_crawl_total", "_expected")
+        & (F.min("_total").over(w) == F.col("crawl_total")) \
+        & (F.max("_total").over(w) == F.col("crawl_total"))
+    df = df.withColumn("missing", F.col("expected") - F.size(on_grid))
+    df = df.withColumn("passes", F.coalesce(F.col("crawl_total").isNotNull() & stable
+                                            & (F.col("missing") == 0), F.lit(False)))
+    return df.drop("_total")
 
 
 def checked_pages(raw: DataFrame) -> DataFrame:
