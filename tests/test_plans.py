@@ -27,7 +27,7 @@ def test_plan_shape(spark, name):
     plan = plan_of(getattr(runs, name)(spark, data_dir("sf0.01")))
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
-    assert ("MapInArrow" in plan) == (name in PARSING)
+    assert plan.count("MapInArrow") == (1 if name in PARSING else 0)
 
 
 def test_filters_reach_the_scan(spark):
