@@ -42,6 +42,7 @@ def team_appearances(spark, base) -> DataFrame:
 
 
 def team_perspective(spark, base, team="1777") -> DataFrame:
+    """One team's match rows with that team always as side 1."""
     return rows.team_perspective(_t(spark, base).match_maps, team).select(*MATCH_COLUMNS)
 
 
@@ -64,6 +65,7 @@ def player_profiles(spark, base) -> DataFrame:
 
 
 def team_map_profile(spark, base, team="1777") -> DataFrame:
+    """Measure distributions of one team's players on each individual map."""
     m = _t(spark, base).match_maps
     persp = rows.team_perspective(m.filter(F.col("map") != "all"), team)
     stats = reshape.player_stats(persp).filter(F.col("tid") == str(team))
@@ -83,6 +85,7 @@ def team_dimension(spark, base) -> DataFrame:
 
 
 def find_team(spark, base, pattern="vik") -> DataFrame:
+    """Teams whose first-listed name matches a Java regex anywhere, ignoring case."""
     return aggregates.find_team(team_dimension(spark, base), pattern)
 
 
@@ -91,16 +94,19 @@ def team_name_history(spark, base) -> DataFrame:
 
 
 def top_players_by_map(spark, base, k=10, min_maps=5) -> DataFrame:
+    """Per map, the k best mean ratings among players with at least min_maps maps."""
     return rankings.top_players_by_map(player_stats(spark, base), k, min_maps)
 
 
 # --- filters -------------------------------------------------------------------
 
 def matches_after_date(spark, base, date="2017-01-01") -> DataFrame:
+    """Match rows played strictly after midnight UTC of date (YYYY-MM-DD)."""
     return rows.matches_after_date(_t(spark, base).match_maps, date)
 
 
 def matches_by_teams(spark, base, ids=("1777",)) -> DataFrame:
+    """Match rows in which any of the given team ids played."""
     return rows.matches_by_teams(_t(spark, base).match_maps, ids)
 
 
@@ -135,15 +141,18 @@ def count_new_rows(spark, base) -> DataFrame:
 
 
 def refresh_window(spark, base, run_date="2019-07-12") -> DataFrame:
+    """Date window the next listing crawls must cover, for a run on run_date."""
     t = _t(spark, base)
     return maintenance.refresh_window(t.match_results, t.tournaments, run_date)
 
 
 def demo_worklist(spark, base, url_base=maintenance.DEFAULT_BASE_URL) -> DataFrame:
+    """Replay download addresses (under url_base) for stored matches with a demo."""
     return maintenance.demo_worklist(_t(spark, base).match_maps, url_base)
 
 
 def results_as_of(spark, base, as_of="2019-07-05 00:00:00") -> DataFrame:
+    """Merged results as they stood at the UTC time as_of."""
     t = _t(spark, base)
     return maintenance.results_as_of(t.match_results, t.result_feed, as_of)
 
@@ -242,17 +251,20 @@ def player_nick_history(spark, base) -> DataFrame:
 
 
 def player_pair_synergy(spark, base, min_maps=10) -> DataFrame:
+    """Teammate pairs with at least min_maps maps together, and their win share."""
     return players.player_pair_synergy(_t(spark, base).match_maps, min_maps)
 
 
 # --- scouting ------------------------------------------------------------------------------
 
 def scouting_report(spark, base, teams_=("1777",), date="2017-01-01") -> DataFrame:
+    """Per chosen team and map, offline matches after date: games, wins, rank, vetoes."""
     t = _t(spark, base)
     return scouting.scouting_report(t.match_maps, t.tournaments, t.match_results, teams_, date)
 
 
 def profiles_on_won_maps(spark, base, teams_=("20000000", "1777"), date="2017-01-01") -> DataFrame:
+    """Chosen teams' player profiles on the maps the last team has won."""
     t = _t(spark, base)
     return scouting.profiles_on_won_maps(t.match_maps, t.tournaments, t.match_results, teams_, date)
 
@@ -362,6 +374,7 @@ def crawl_diff(spark, base) -> DataFrame:
 
 
 def match_fetch_worklist(spark, base, url_base=maintenance.DEFAULT_BASE_URL) -> DataFrame:
+    """Page addresses (under url_base) and fetch state for every missing match."""
     from fraglens.plans import refresh
     t = _t(spark, base)
     return refresh.match_fetch_worklist(t.match_results, t.match_maps, t.match_pages, url_base)
@@ -397,6 +410,7 @@ def stream_missing_matches(spark, base) -> DataFrame:
 
 
 def stream_late_results(spark, base, days=7) -> DataFrame:
+    """Feed deliveries arriving more than days after the match they report."""
     from fraglens.sources.tables import table_path
     from fraglens.streaming import feed
     sink, ckpt = _stream_dirs(spark, "late-results")
@@ -425,6 +439,7 @@ def stream_backfill_matches(spark, base) -> DataFrame:
 
 def search_results(spark, base, start_date="2018-01-01", end_date="2018-12-31", match_type="Lan",
                    team="1777", **filters) -> DataFrame:
+    """Stored results meeting every given filter (dates inclusive, UTC)."""
     from fraglens.plans import search
     t = _t(spark, base)
     return search.search_results(t.match_results, t.match_maps, latest_tournaments(spark, base),
@@ -434,6 +449,7 @@ def search_results(spark, base, start_date="2018-01-01", end_date="2018-12-31",
 
 def search_tournaments(spark, base, start_date="2017-01-01", end_date="2018-12-31",
                        prize_min=10000, **filters) -> DataFrame:
+    """Latest tournaments meeting every given filter (unknown prizes fail prize bounds)."""
     from fraglens.plans import search
     return search.search_tournaments(latest_tournaments(spark, base), _t(spark, base).match_maps,
                                      start_date=start_date, end_date=end_date,
