@@ -121,3 +121,20 @@ def player_recent_rating(stats: DataFrame, window: int = 10) -> DataFrame:
     return j.select("pid", "mid", "map", F.col("t").alias("time"), "rating", prior.alias("prior_maps"),
                     F.when(prior > 0, mean).alias("prior_mean_rating"),
                     F.when(prior > 0, F.col("rating") - mean).alias("rating_vs_form"))
+
+
+def player_transfers(stats: DataFrame) -> DataFrame:
+    """Each change of a player's team between consecutive individual maps.
+
+    A player's map lines are ordered by time, match, map and team id; a row is
+    reported wherever the team differs from that of the previous line, with
+    the first match and time played for the new team.
+    """
+    lines = (stats.filter((F.col("map") != "all") & F.col("pid").isNotNull() & F.col("tid").isNotNull())
+             .select("pid", "tid", "mid", "map", F.unix_seconds("time").alias("t")))
+    seq = ordered_prefix(lines, "pid", F.floor(F.col("t") / DAY), ["t", "mid", "map", "tid"], {})
+    prev = seq.select("pid", (F.col("rn") + 1).alias("rn"), F.col("tid").alias("from_tid"))
+    return (seq.join(prev, ["pid", "rn"])
+            .filter(F.col("from_tid") != F.col("tid"))
+            .select("pid", "from_tid", F.col("tid").alias("to_tid"), "mid", "map",
+                    F.col("t").alias("time")))

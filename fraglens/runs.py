@@ -485,6 +485,11 @@ def player_recent_rating(spark, base) -> DataFrame:
     return sequences.player_recent_rating(player_stats(spark, base))
 
 
+def player_transfers(spark, base) -> DataFrame:
+    from fraglens.operators import sequences
+    return sequences.player_transfers(player_stats(spark, base))
+
+
 def team_recent_form(spark, base) -> DataFrame:
     from fraglens.operators import sequences
     return sequences.team_recent_form(_t(spark, base).match_maps)

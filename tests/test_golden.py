@@ -123,3 +123,20 @@ def test_win_rates_example(spark):
                                 "mid string, side int, id string, map string, result string")
     got = {r.result: r.share for r in aggregates.win_rates(aggregates.result_counts(tmr)).collect()}
     assert got == pytest.approx({"won": 2 / 3, "lost": 1 / 3})
+
+
+def test_player_transfers_on_built_rows(spark):
+    from fraglens.operators.sequences import player_transfers
+
+    def line(pid, tid):
+        return ("s", tid, pid, "Name\nnick", "1-1", "0", "80", "70%", "1.0", {})
+
+    rows = [_match("m1", "Nuke", time=100, stats=[line("p1", "A"), line("p2", "A")]),
+            _match("m2", "Nuke", time=200, stats=[line("p1", "B"), line("p2", "A")]),
+            _match("m2", "all", time=200, stats=[line("p1", "C")]),
+            _match("m3", "Inferno", time=300, stats=[line("p1", "B"), line("p2", None)]),
+            _match("m4", "Train", time=400, stats=[line("p1", "A"), line("p2", "B")])]
+    df = spark.createDataFrame(rows, MATCH_SCHEMA)
+    got = sorted(tuple(r) for r in player_transfers(reshape.player_stats(df)).collect())
+    assert got == [("p1", "A", "B", "m2", "Nuke", 200), ("p1", "B", "A", "m4", "Train", 400),
+                   ("p2", "A", "B", "m4", "Train", 400)]

@@ -178,3 +178,23 @@ def test_player_recent_rating(spark, folder):
     for k in want:
         for (n1, m1), (n2, m2) in zip(sorted(got[k], key=repr), sorted(want[k], key=repr)):
             assert n1 == n2 and (m1 == m2 or abs(m1 - m2) < 1e-9)
+
+
+@pytest.mark.parametrize("folder", BASES)
+def test_player_transfers(spark, folder):
+    base = data_dir(folder)
+    from fraglens.functions import duck
+    rows = duck_for(base).execute(f"""
+        SELECT pid, tid, mid, map, epoch(time)::BIGINT FROM {duck.PLAYER_STATS}
+        WHERE map <> 'all' AND pid IS NOT NULL AND tid IS NOT NULL""").fetchall()
+    per = defaultdict(list)
+    for pid, tid, mid, mp, t in rows:
+        per[pid].append((t, mid, mp, tid))
+    want = []
+    for pid, lines in per.items():
+        lines.sort()
+        for before, after in zip(lines, lines[1:]):
+            if before[3] != after[3]:
+                want.append((pid, before[3], after[3], after[1], after[2], after[0]))
+    got = [tuple(r) for r in runs.player_transfers(spark, base).collect()]
+    assert sorted(got) == sorted(want)
