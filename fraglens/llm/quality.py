@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fraglens.llm.rows import SPACE, map_rows, start, text_bytes, whole
+from fraglens.session import stored
 from fraglens.sources.tables import Tables
 
 #: Characters that mark leftover markup and separators.
@@ -176,7 +177,7 @@ def fit_cutoffs(labelled: DataFrame, max_false_rejection: float = MAX_FALSE_REJE
 
 def judge(measured: DataFrame, cutoffs: DataFrame) -> DataFrame:
     """Add ``failed_rules``, the rules whose cutoff a row exceeds, to measured rows with a ``stratum``."""
-    cutoffs = cutoffs.withColumnRenamed("stratum", "of").checkpoint()
+    cutoffs = stored(cutoffs.withColumnRenamed("stratum", "of"))
     if cutoffs.count() <= BROADCAST_ROWS:
         cutoffs = F.broadcast(cutoffs)
     joined = measured.join(cutoffs, F.col("stratum").eqNullSafe(F.col("of")), "left")
@@ -194,8 +195,8 @@ def quality_report(spark: SparkSession, base: str) -> DataFrame:
     """Every document's counts, whether the base rules reject it, and whether it is kept."""
     start(spark)
     tables = Tables(spark, base)
-    measured = measures(tables.documents, F.col("doc_id"), F.col("lang")).select(
-        "kept.doc_id", F.col("kept.lang").alias("stratum"), "*").drop("kept").checkpoint()
+    measured = stored(measures(tables.documents, F.col("doc_id"), F.col("lang")).select(
+        "kept.doc_id", F.col("kept.lang").alias("stratum"), "*").drop("kept"))
     judged = judge(measured, _cutoffs(measured, tables.labels))
     return judged.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",

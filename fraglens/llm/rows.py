@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from fraglens.session import checkpoint_dir, ship_package
+from fraglens.session import prepare, ship_package
 
 #: Rows turned into Python objects at a time; bounds a worker's memory.
 SLICE = 256
@@ -33,8 +33,8 @@ WORDS = bytes(b + 32 if 65 <= b <= 90 else
 
 
 def start(spark: SparkSession) -> None:
-    """Make this package importable in Python workers and the checkpoint folder known."""
-    checkpoint_dir(spark)
+    """Apply the session settings and make this package importable in Python workers."""
+    prepare(spark)
     ship_package(spark)
 
 

@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fraglens.llm.rows import start
+from fraglens.session import stored
 from fraglens.sources.tables import Tables
 
 
@@ -130,7 +131,7 @@ def secret_report(spark: SparkSession, base: str) -> DataFrame:
     """Per document: how many secrets of each base kind it holds, and where all of them stand."""
     start(spark)
     docs = Tables(spark, base).documents
-    addressed = address(docs).checkpoint()
+    addressed = stored(address(docs))
     found = findings(addressed, new_entries(docs, addressed))
     base_spans = F.filter("spans", lambda s: s["rank"] < len(BASE_RULES))
     return found.select(

@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fraglens.llm.rows import WORDS, map_rows, start, text_bytes
+from fraglens.session import stored
 from fraglens.sources.tables import Tables
 
 #: The index holds at most this many examples of each class, chosen by the hash of their id.
@@ -167,9 +168,9 @@ def fit_model(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPL
     picked = docs.sparkSession.createDataFrame([(r.doc_id, r.toxic) for r in chosen], "picked long, toxic int")
     texts = docs.select("doc_id", text_bytes().alias("text")).join(
         F.broadcast(picked), F.col("doc_id") == F.col("picked"))
-    counted = map_rows(
+    counted = stored(map_rows(
         texts.select("doc_id", "toxic", "text"), "doc_id long, toxic int, term binary, n int",
-        lambda: lambda doc_id, toxic, text: [(doc_id, toxic, *t) for t in terms(text).items()]).checkpoint()
+        lambda: lambda doc_id, toxic, text: [(doc_id, toxic, *t) for t in terms(text).items()]))
     sizes = [sum(r.toxic == toxic for r in chosen) for toxic in (0, 1)]
     a, b = F.col("in_toxic"), F.col("in_clean")
     all_, rest_a, rest_b = float(sum(sizes)), sizes[1] - a, sizes[0] - b
