@@ -10,9 +10,10 @@ from __future__ import annotations
 
 import os
 import tempfile
+import uuid
 import zipfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
@@ -37,40 +38,44 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
 
 
 def prepare(spark: SparkSession) -> SparkSession:
-    """Apply the settings the jobs depend on to an existing session."""
+    """Apply the settings the jobs depend on to an existing session.
+
+    Parquet's vectored reads can wait forever on a local file system once a
+    task was cancelled, which Spark does whenever a query needs only a few
+    rows, so they are switched off.
+    """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    spark.conf.set("parquet.hadoop.vectored.io.enabled", "false")
     return spark
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder named by ``spark.checkpoint.dir``.
+    """The shared checkpoint folder named by ``spark.checkpoint.dir``, used as given.
 
-    On a cluster this setting names shared storage and is used as given. Only
-    when it is unset (local runs, tests) is a fresh local folder taken.
+    A session on one machine may leave it unset and gets a fresh temporary
+    folder. On a cluster no such folder is seen by all executors, so there a
+    missing setting is an error.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
-    if configured:
-        spark.sparkContext.setCheckpointDir(configured)
-        return configured
-    current = spark.sparkContext.getCheckpointDir()
-    if current:
-        return current
-    local = tempfile.mkdtemp(prefix="fraglens-ckpt-")
-    spark.conf.set("spark.checkpoint.dir", local)
-    spark.sparkContext.setCheckpointDir(local)
-    return local
+    if not configured:
+        master = spark.sparkContext.master
+        if master != "local" and not master.startswith("local["):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+        configured = tempfile.mkdtemp(prefix="fraglens-ckpt-")
+        spark.conf.set("spark.checkpoint.dir", configured)
+    return configured
 
 
 def work_dir(spark: SparkSession, name: str) -> str:
-    """A fresh folder under the checkpoint root for a job's own output."""
-    root = checkpoint_dir(spark)
-    if root.startswith("file:"):
-        root = root[len("file:"):]
-    if "://" in root:
-        import uuid
-        return f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex}"
-    os.makedirs(root, exist_ok=True)
-    return tempfile.mkdtemp(prefix=f"{name}-", dir=root)
+    """The path of a new folder under the checkpoint folder for a job's own output; Spark creates it."""
+    return f"{checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
+
+
+def stored(df: DataFrame, name: str = "step") -> DataFrame:
+    """The same rows without their lineage, written once to the shared checkpoint folder and read back."""
+    path = f"{work_dir(df.sparkSession, name)}/rows"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 _SHIPPED: set[str] = set()
