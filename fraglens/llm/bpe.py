@@ -28,7 +28,9 @@ from fraglens.sources.tables import Tables
 
 VOCABULARY_FILE = "word_bpe_49k.json"
 #: Bytes of text in a group of documents; its distinct words fit a worker's memory.
-GROUP_BYTES = 16_000_000
+GROUP_BYTES = 32_000_000
+#: Words that wait in a task before they are packed and sent on.
+PACKED_WORDS = 500_000
 
 
 def load(vocabulary: str) -> Tokenizer:
@@ -40,17 +42,49 @@ def load(vocabulary: str) -> Tokenizer:
 
 
 def _word_encoder(vocabulary: str) -> Callable:
+    """Encodes each word once and hands it to its groups, many words packed in one row."""
     def begin():
         tokenizer = load(vocabulary)
-
-        def encode(word: bytes, groups: list[int]) -> Iterator[tuple]:
+        packer = zstandard.ZstdCompressor(level=1)
+        waiting: dict[int, tuple[list[bytes], list[list[int]]]] = {}
+        count = 0
+
+        def rest() -> list[tuple]:
+            rows = [(group, packer.compress(b" ".join(words)),
+                     packer.compress(np.array([len(i) for i in ids], np.int32).tobytes()),
+                     packer.compress(np.array([i for part in ids for i in part], np.int32).tobytes()))
+                    for group, (words, ids) in waiting.items()]
+            waiting.clear()
+            return rows
+
+        def encode(word: bytes, groups: list[int]) -> list[tuple]:
+            nonlocal count
             ids = tokenizer.encode(word.decode("utf-8", "replace"), add_special_tokens=False).ids
-            packed = np.array(ids, np.int32).tobytes()
-            return ((group, word, packed) for group in groups)
+            for group in groups:
+                words, found = waiting.setdefault(group, ([], []))
+                words.append(word)
+                found.append(ids)
+            count += len(groups)
+            if count < PACKED_WORDS:
+                return []
+            count = 0
+            return rest()
+        encode.rest = rest
         return encode
     return begin
 
 
+def _unpack(table: pa.Table) -> dict[bytes, bytes]:
+    """Each word of a group with its ids as packed integers."""
+    found: dict[bytes, bytes] = {}
+    for words, lengths, ids in zip(*(table[c].to_pylist() for c in ("words", "lengths", "ids"))):
+        ends = (4 * np.cumsum(np.frombuffer(zstandard.decompress(lengths), np.int32))).tolist()
+        packed = zstandard.decompress(ids)
+        found.update(zip(zstandard.decompress(words).split(b" "),
+                         (packed[a:b] for a, b in zip([0, *ends], ends))))
+    return found
+
+
 def _words(packed: bytes | None) -> list[bytes]:
     return zstandard.decompress(packed).split() if packed else []
 
@@ -74,7 +108,7 @@ def _pack():
 
 def _put_back(docs: pa.Table, words: pa.Table, schema: pa.Schema) -> pa.Table:
     """One group's rows with the ids of each text, looked up word by word."""
-    ids = dict(zip(words["word"].to_pylist(), words["ids"].to_pylist()))
+    ids = _unpack(words)
     packed = docs["text"].to_pylist()
     found = [np.frombuffer(b"".join(map(ids.__getitem__, _words(text))), np.int32) for text in packed]
     lengths = np.cumsum([0, *map(len, found)])
@@ -105,7 +139,7 @@ def encode(docs: DataFrame, vocabulary: str, keep: list[str] | None = None, key:
     grouped = map_rows(rows, schema, _pack).repartition("group")
     words = (map_rows(grouped, "group long, word binary", _distinct_words)
              .groupBy("word").agg(F.collect_list("group").alias("groups")))
-    table = map_rows(words, "group long, word binary, ids binary", _word_encoder(vocabulary))
+    table = map_rows(words, "group long, words binary, lengths binary, ids binary", _word_encoder(vocabulary))
     schema = T.StructType([T.StructField("row", kept.schema),
                            T.StructField("ids", T.ArrayType(T.IntegerType()))])
     arrow = to_arrow_schema(schema)

@@ -2,9 +2,10 @@
 
 Equal sets are joined first, so only one document per distinct set goes on.
 All shingles get one fixed order, rare before common. Two similar sets must
-then share a shingle near their beginnings (prefix filter), so documents are
-gathered into families that share such shingles, and only members of a family
-are compared.
+then share shingles near their beginnings, and the longer the prefixes looked
+at, the more of them. Documents whose prefix holds too few shingles that any
+other prefix holds have no partner. The rest are gathered into families that
+share such shingles, and only members of a family are compared.
 
 Within a family, a longer prefix gives a stricter test: prefixes longer by
 l - 1 shingles must share at least l. Each document takes the prefix length
@@ -40,7 +41,9 @@ MAX_COMMON = 1_000_000
 #: Shingles and documents in one block of a family.
 BLOCK_SHINGLES = 1_000_000
 BLOCK_DOCUMENTS = 2_000
-#: Longest extension of a prefix, and the cost of verifying a pair in looked-up postings.
+#: A prefix is made longer by one shingle for so many in the set, before families are formed.
+EXTRA_SHARE = 8
+#: Longest extension of a prefix within a family, and the cost of verifying a pair in looked-up postings.
 MAX_EXTRA = 8
 VERIFY_COST = 50
 
@@ -67,6 +70,11 @@ def required(sizes: np.ndarray, similarity: int) -> np.ndarray:
     return -(-similarity * sizes // 100)
 
 
+def extra(size: int) -> int:
+    """Shingles that two prefixes must share, and by which each is longer, for a set of this size."""
+    return 1 + size // EXTRA_SHARE
+
+
 def _signed(values: np.ndarray) -> np.ndarray:
     return values.view(np.int64)
 
@@ -101,7 +109,10 @@ def _full(waiting: list[np.ndarray]) -> bool:
 
 
 def _prefixes(width: int, similarity: int, common: tuple[np.ndarray, np.ndarray]):
-    """Per distinct set of a task, the shingles of its shortest prefix in the order rare to common."""
+    """Per distinct set of a task, its prefix in the order rare to common, and how much of it must be shared.
+
+    A similar set may be smaller and so have a shorter prefix; the number is for the smallest possible.
+    """
     tokens, ranks = common
 
     def begin():
@@ -118,8 +129,9 @@ def _prefixes(width: int, similarity: int, common: tuple[np.ndarray, np.ndarray]
                 at = np.minimum(np.searchsorted(tokens, found), len(tokens) - 1)
                 rank = np.where(tokens[at] == found, ranks[at], 0).astype(np.uint64)
             order = np.lexsort((found, rank))
-            length = len(found) - int(required(np.int64(len(found)), similarity)) + 1
-            yield doc_id, _signed(found[order[:length]])
+            least = int(required(np.int64(len(found)), similarity))
+            length = len(found) - least + extra(len(found))
+            yield doc_id, extra(least), _signed(found[order[:length]])
         return one
     return begin
 
@@ -211,10 +223,15 @@ def group_documents(docs: DataFrame, width: int = SHINGLE, similarity: int = SIM
         "doc_id", "size", F.coalesce(F.when(F.col("size") > 0, F.col("first")), "doc_id").alias("first")))
 
     common = docs.sparkSession.sparkContext.broadcast(_common(survey))
-    prefixes = map_rows(texts, "doc_id long, tokens array<long>",
+    prefixes = map_rows(texts, "doc_id long, need int, tokens array<long>",
                         lambda: _prefixes(width, similarity, common.value)())
-    together = F.expr("min(doc_id) OVER (PARTITION BY token)")
-    met = (prefixes.select("doc_id", F.explode("tokens").alias("token")).select("doc_id", together.alias("met"))
+    shared = stored(prefixes.select("doc_id", "need", F.explode("tokens").alias("token"))
+                    .withColumn("holders", F.expr("count(*) OVER (PARTITION BY token)"))
+                    .filter("holders > 1").drop("holders"))
+    enough = (shared.groupBy(F.col("doc_id").alias("id")).agg(F.count("*").alias("n"), F.min("need").alias("least"))
+              .filter("n >= least").select("id"))
+    met = (shared.join(enough, F.col("doc_id") == F.col("id")).select("doc_id", "token")
+           .select("doc_id", F.expr("min(doc_id) OVER (PARTITION BY token)").alias("met"))
            .filter("doc_id <> met").distinct())
     to_first = named.select(F.col("doc_id").alias("id"), "first")
     met = (met.join(to_first, F.col("doc_id") == F.col("id")).select(F.col("first").alias("a"), "met")
