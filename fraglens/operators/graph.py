@@ -12,16 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fraglens.functions.score import first_key
+from fraglens.operators.components import components
 from fraglens.operators.rows import distinct_rows
-from fraglens.session import checkpoint_dir
-
-MAX_ITERATIONS = 200
-
-
-def _cut(df: DataFrame) -> DataFrame:
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
-
+from fraglens.session import stored
 
 def team_player_edges(matches: DataFrame) -> DataFrame:
     """Distinct (team, player) pairs of every player line with both ends known."""
@@ -30,32 +23,11 @@ def team_player_edges(matches: DataFrame) -> DataFrame:
 
 
 def player_team_components(matches: DataFrame) -> DataFrame:
-    """Connected components of the team-player graph, each named by its smallest team id.
-
-    Min-label propagation alternating between the two sides: a player takes
-    the smallest label of its teams, a team the smallest label of its
-    players, until no team label changes.
-    """
-    edges = _cut(team_player_edges(matches))
-    labels = _cut(edges.select("tid").distinct().withColumn("label", F.col("tid")))
-    player_labels = None
-    for _ in range(MAX_ITERATIONS):
-        player_labels = (edges.join(labels, "tid").groupBy("pid")
-                         .agg(F.min("label").alias("label")))
-        new = (edges.join(player_labels, "pid").groupBy("tid")
-               .agg(F.min("label").alias("label")))
-        new = _cut(new)
-        changed = (new.join(labels.withColumnRenamed("label", "old"), "tid")
-                   .filter(F.col("label") < F.col("old")).limit(1).count())
-        labels = new
-        if changed == 0:
-            break
-    player_labels = (edges.join(labels, "tid").groupBy("pid").agg(F.min("label").alias("label")))
-    teams = labels.select(F.lit("team").alias("kind"), F.col("tid").alias("node"),
-                          F.col("label").alias("component"))
-    players = player_labels.select(F.lit("player").alias("kind"), F.col("pid").alias("node"),
-                                   F.col("label").alias("component"))
-    return teams.unionByName(players)
+    """Connected components of the team-player graph, each named by its smallest team id."""
+    team, player = F.concat(F.lit("0"), "tid"), F.concat(F.lit("1"), "pid")
+    found = components(team_player_edges(matches).select(team.alias("a"), player.alias("b")))
+    return found.select(F.when(F.left("node", F.lit(1)) == "0", "team").otherwise("player").alias("kind"),
+                        F.expr("substr(node, 2)").alias("node"), F.expr("substr(component, 2)").alias("component"))
 
 
 DAMPING = 0.85
@@ -72,11 +44,11 @@ def map_result_edges(matches: DataFrame) -> DataFrame:
     return e.groupBy("src", "dst").agg(F.count(F.lit(1)).cast("double").alias("w"))
 
 
-def team_pagerank(matches: DataFrame, tol: float = 1e-9) -> DataFrame:
+def team_pagerank(matches: DataFrame, tol: float = 1e-7) -> DataFrame:
     """PageRank of teams over map results (credit flows from loser to winner).
 
     Nodes without out-edges spread their rank evenly over all nodes; ranks
-    sum to 1. Each iteration is one checkpointed job for the new ranks and
+    sum to 1. Each iteration is one stored job for the new ranks and
     one small aggregate that yields both the largest relative change and the
     rank mass of nodes without out-edges for the next step; iteration stops
     once that change is below ``tol``.
@@ -84,20 +56,20 @@ def team_pagerank(matches: DataFrame, tol: float = 1e-9) -> DataFrame:
     spark: SparkSession = matches.sparkSession
     edges = map_result_edges(matches)
     out_w = edges.groupBy("src").agg(F.sum("w").alias("wout"))
-    edges = _cut(edges.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("wout")).alias("p")))
+    edges = stored(edges.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("wout")).alias("p")))
     sources = edges.select(F.col("src").alias("id")).distinct().withColumn("has_out", F.lit(True))
-    nodes = _cut(edges.select(F.col("src").alias("id")).union(edges.select(F.col("dst").alias("id")))
+    nodes = stored(edges.select(F.col("src").alias("id")).union(edges.select(F.col("dst").alias("id")))
                  .distinct().join(sources, "id", "left")
                  .select("id", F.coalesce("has_out", F.lit(False)).alias("has_out")))
     n = nodes.count()
     if n == 0:
         return spark.createDataFrame([], "id string, rank double")
-    ranks = _cut(nodes.withColumn("rank", F.lit(1.0 / n)))
+    ranks = stored(nodes.withColumn("rank", F.lit(1.0 / n)))
     dangling = nodes.filter(~F.col("has_out")).count() / n
-    for _ in range(MAX_ITERATIONS):
+    while True:
         contrib = (edges.join(ranks.select(F.col("id").alias("src"), "rank"), "src")
                    .groupBy("dst").agg(F.sum(F.col("rank") * F.col("p")).alias("c")))
-        new = _cut(nodes.join(contrib.withColumnRenamed("dst", "id"), "id", "left")
+        new = stored(nodes.join(contrib.withColumnRenamed("dst", "id"), "id", "left")
                    .select("id", "has_out",
                            (F.lit((1 - DAMPING) / n)
                             + DAMPING * (F.coalesce("c", F.lit(0.0)) + F.lit(dangling / n))).alias("rank")))

@@ -47,9 +47,11 @@ def score_line_anomalies(matches: DataFrame) -> DataFrame:
     s = s.withColumn("tok", toks)
     malformed = F.exists("tok", lambda x: ~x["has"] | ~x["v"].rlike(_INT))
     bad_finish = ~F.coalesce(F.get("tok", 0)["k"].isin("won", "lost", "tie"), F.lit(False))
-    later = F.aggregate(F.slice("tok", 2, 1 << 20), F.lit(0).cast("bigint"),
-                        lambda acc, x: acc + x["v"].try_cast("bigint"))
-    mismatch = F.get("tok", 0)["v"].try_cast("bigint") != later
+    whole = "decimal(38,0)"
+    later = F.aggregate(F.slice("tok", F.lit(2), F.greatest(F.size("tok") - 1, F.lit(0))), F.lit(0).cast(whole),
+                        lambda acc, x: F.try_add(acc, x["v"].try_cast(whole)).cast(whole))
+    # Numbers too large to compare do not count as equal.
+    mismatch = ~F.coalesce(F.get("tok", 0)["v"].try_cast(whole) == later, F.lit(False))
     reason = (F.when(malformed, "malformed").when(bad_finish, "bad_finish")
               .when(mismatch, "sum_mismatch"))
     return (s.select("mid", "map", "side", "line", reason.alias("reason"))

@@ -30,16 +30,15 @@ def best_maps(rates: DataFrame) -> DataFrame:
 def top_players_by_map(stats: DataFrame, k: int = 10, min_maps: int = 5) -> DataFrame:
     """Per map, the ``k`` players with the highest mean rating over ``min_maps`` maps or more.
 
-    Ratings are averaged as decimals so that equal means tie exactly and the
-    player id decides, whatever the order of summation.
+    Means are compared to nine decimals, so that equal ones tie whatever the
+    order of summation, and the player id decides.
     """
     per = (stats.filter((F.col("map") != "all") & F.col("rating").isNotNull())
            .groupBy("map", "pid")
            .agg(F.count(F.lit(1)).alias("maps"),
-                F.avg(F.col("rating").cast("decimal(20,6)")).alias("exact_mean"))
-           .filter(F.col("maps") >= min_maps)
-           .withColumn("mean_rating", F.col("exact_mean").cast("double")))
-    w = Window.partitionBy("map").orderBy(F.col("exact_mean").desc(), F.col("pid").asc())
+                F.avg("rating").alias("mean_rating"))
+           .filter(F.col("maps") >= min_maps))
+    w = Window.partitionBy("map").orderBy(F.round("mean_rating", 9).desc(), F.col("pid").asc())
     return (per.withColumn("rank", F.row_number().over(w))
             .filter(F.col("rank") <= k)
             .select("map", "rank", "pid", "maps", "mean_rating"))

@@ -64,7 +64,10 @@ def distinct_rows(df: DataFrame, keep: Iterable[str] | None = None,
     row identity for later grouping.
     """
     cols = list(keep) if keep is not None else df.columns
-    out = fingerprint(df).select(*cols, FP1, FP2).dropDuplicates([FP1, FP2])
+    out = fingerprint(df).select(*cols, FP1, FP2)
+    flat = not any(isinstance(f.dataType, (T.ArrayType, T.MapType, T.StructType)) for f in out.schema)
+    # Equal fingerprints mean equal rows; grouping by all columns, where Spark can, avoids sorting.
+    out = out.distinct() if flat else out.dropDuplicates([FP1, FP2])
     return out if with_fingerprint else out.drop(FP1, FP2)
 
 
@@ -130,11 +133,8 @@ def blocked_keys(blocklist: DataFrame, kind: str) -> DataFrame:
 
 def apply_blocklist(df: DataFrame, blocklist: DataFrame, key: str = "matchid",
                     kind: str = "result") -> DataFrame:
-    """Rows whose ``key`` is not a blocklisted key of ``kind``.
-
-    The blocklist is a fixed, hand-kept list of a few ids, so it is broadcast.
-    """
-    keys = F.broadcast(blocked_keys(blocklist, kind))
+    """Rows whose ``key`` is not a blocklisted key of ``kind``."""
+    keys = blocked_keys(blocklist, kind)
     return df.join(keys, df[key] == keys["key"], "left_anti")
 
 

@@ -112,15 +112,10 @@ def player_recent_rating(stats: DataFrame, window: int = 10) -> DataFrame:
     their previous ``window`` rated maps (ordered by time, match, map)."""
     lines = (stats.filter((F.col("map") != "all") & F.col("rating").isNotNull() & F.col("pid").isNotNull())
              .select("pid", "mid", "map", F.unix_seconds("time").alias("t"), "rating"))
-    seq = ordered_prefix(lines, "pid", F.floor(F.col("t") / DAY), ["t", "mid", "map", "rating"],
-                         {"cr": F.col("rating")}, sum_type="double")
-    back = seq.select("pid", (F.col("rn") + window + 1).alias("rn"), F.col("cr").alias("cr_back"))
-    j = seq.join(back, ["pid", "rn"], "left")
-    prior = F.least(F.col("rn") - 1, F.lit(window)).cast("int")
-    mean = (F.col("cr") - F.col("rating") - F.coalesce("cr_back", F.lit(0.0))) / prior
-    return j.select("pid", "mid", "map", F.col("t").alias("time"), "rating", prior.alias("prior_maps"),
-                    F.when(prior > 0, mean).alias("prior_mean_rating"),
-                    F.when(prior > 0, F.col("rating") - mean).alias("rating_vs_form"))
+    before = Window.partitionBy("pid").orderBy("t", "mid", "map", "rating").rowsBetween(-window, -1)
+    prior, mean = F.count("rating").over(before).cast("int"), F.avg("rating").over(before)
+    return lines.select("pid", "mid", "map", F.col("t").alias("time"), "rating", prior.alias("prior_maps"),
+                        mean.alias("prior_mean_rating"), (F.col("rating") - mean).alias("rating_vs_form"))
 
 
 def player_transfers(stats: DataFrame) -> DataFrame:

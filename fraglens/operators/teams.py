@@ -50,7 +50,7 @@ def event_team_standings(matches: DataFrame) -> DataFrame:
     opp_score = to_int(F.get(F.split(F.get(F.split("opp_line", ";", -1), 0), ":", -1), 1))
     series = F.col("map") == "all"
     return (s.select("eventid", "id", series.alias("series"), own.alias("result"),
-                     (own_score - opp_score).alias("diff"))
+                     (own_score.cast("bigint") - opp_score).alias("diff"))
             .groupBy("eventid", "id")
             .agg(_count_if(F.col("series")).alias("series"),
                  _count_if(F.col("series") & (F.col("result") == "won")).alias("series_wins"),

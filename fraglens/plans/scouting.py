@@ -70,8 +70,7 @@ def profiles_on_won_maps(matches: DataFrame, tournaments: DataFrame, results: Da
     rows = scouting_rows(matches, tournaments, ids, date).select("mid", "time", "map", "stats")
     lines = (type_player_lines(player_lines(rows))
              .filter(F.col("tid").isin(ids) & F.col("nick").isNotNull()))
-    # won_maps has at most one row per map name of one team.
-    lines = lines.join(F.broadcast(won_maps), "map")
+    lines = lines.join(won_maps, "map")
     prof = describe(unpivot_measures(lines, ["tid", "map", "map_rank", "nick"]),
                     ["tid", "map", "map_rank", "nick", "measure"])
     return prof.select("tid", "map", F.col("map_rank").cast("int").alias("map_rank"), "nick",
@@ -140,12 +139,13 @@ SCOUTING_REPORT_SQL = scouting_report_sql(["1777"], "2017-01-01")
 PROFILES_ON_WON_MAPS_SQL = profiles_on_won_maps_sql(["20000000", "1777"], "2017-01-01")
 
 TEAM_MAP_PROFILE_SQL = f"""
-WITH p AS (SELECT DISTINCT * FROM (
-             SELECT * FROM match_maps WHERE id1 = '1777' AND map <> 'all'
+WITH d AS (SELECT DISTINCT * FROM match_maps WHERE map <> 'all'),
+     p AS (SELECT * FROM (
+             SELECT * FROM d WHERE id1 = '1777'
              UNION ALL
              SELECT mid, name2, id2, name1, id1, time, eventid, map, t2, t1, demoid, mapinfo, veto, advstats,
                     sid, stats
-             FROM match_maps WHERE id2 = '1777' AND map <> 'all')),
+             FROM d WHERE id2 = '1777')),
      l AS (SELECT map, x.tid,
                   {duck.to_int("string_split(x.kd, '-')[1]")} AS k, {duck.to_int("string_split(x.kd, '-')[2]")} AS d,
                   {duck.to_number("x.adr")} AS adr, {duck.to_number("replace(x.kast, '%', '')")} AS kast,

@@ -66,9 +66,9 @@ def player_profiles(spark, base) -> DataFrame:
 
 def team_map_profile(spark, base, team="1777") -> DataFrame:
     """Measure distributions of one team's players on each individual map."""
-    m = _t(spark, base).match_maps
-    persp = rows.team_perspective(m.filter(F.col("map") != "all"), team)
-    stats = reshape.player_stats(persp).filter(F.col("tid") == str(team))
+    m = rows.distinct_rows(_t(spark, base).match_maps.filter(F.col("map") != "all"))
+    persp = rows.team_perspective(m, team)
+    stats = reshape.player_stats(persp, distinct=False).filter(F.col("tid") == str(team))
     return aggregates.describe(reshape.unpivot_measures(stats, ["map"]), ["map", "measure"])
 
 

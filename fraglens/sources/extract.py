@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fraglens.functions.text import drop_suffix, segment, strip, to_int, to_long
-from fraglens.session import checkpoint_dir, ship_package
+from fraglens.session import ship_package, stored
 from fraglens.sources.tables import PLAYER_LINE
 
 # --- raw parse schemas ----------------------------------------------------------------
@@ -270,109 +270,97 @@ def _expected(total: Column, step: Column) -> Column:
         F.ceil(total / step).cast("bigint"))
 
 
-def listing_consistency(raw: DataFrame) -> DataFrame:
-    """Per crawl: whether its pages form one complete listing with one stable total.
+def crawl_facts(pages: DataFrame) -> DataFrame:
+    """One row per crawl: its verdict and what it rests on, from narrow page rows.
 
-    Missing offsets are counted, not enumerated: the expected offsets are
-    0, step, 2*step ... below the total, so the present ones are the distinct
-    fetched offsets on that grid and in range.
+    ``total`` is the pager total of the crawl's first-fetched page at offset 0
+    and ``url`` that page's address. Missing offsets are counted, not
+    enumerated: the expected ones are 0, step, 2*step ... below the total, so
+    the present ones are the distinct fetched offsets on that grid.
     """
-    return (with_crawl_check(raw)
-            .groupBy("kind", "crawl_id")
-            .agg(F.first("crawl_total").cast("int").alias("total"),
-                 F.first("crawl_pages").alias("pages"),
-                 F.first("expected").cast("bigint").alias("expected"),
-                 F.first("missing").cast("bigint").alias("missing"),
-                 F.first("passes").alias("passes")))
+    pager = F.split(strip("pager"), " ", -1)
+    first, last, total = (to_int(F.get(pager, i)) for i in (0, 2, 4))
+    page_total = F.when(first.isNotNull() & last.isNotNull() & total.isNotNull(), total)
+    first_fetch = F.when(F.col("page_offset") == 0, F.col("page_id"))
+    step = _step(F.col("kind"))
+    narrow = pages.select("kind", "crawl_id", "page_offset", "page_id", "url", page_total.alias("page_total"))
+    crawls = (narrow.groupBy("kind", "crawl_id")
+              .agg(F.min_by("page_total", first_fetch).alias("total"), F.min_by("url", first_fetch).alias("url"),
+                   F.count(F.lit(1)).alias("pages"), F.count("page_total").alias("with_total"),
+                   F.min("page_total").alias("low"), F.max("page_total").alias("high"))
+              .withColumn("expected", _expected(F.col("total"), step)))
+    present = (narrow.select("kind", "crawl_id", "page_offset").distinct()
+               .join(crawls.select("kind", "crawl_id", "expected"), ["kind", "crawl_id"])
+               .filter((F.col("page_offset") >= 0) & (F.pmod("page_offset", step) == 0)
+                       & (F.col("page_offset") < F.col("expected") * step))
+               .groupBy("kind", "crawl_id").agg(F.count(F.lit(1)).alias("present")))
+    missing = F.col("expected") - F.coalesce("present", F.lit(0))
+    stable = (F.col("with_total") == F.col("pages")) & (F.col("low") == F.col("total")) & (F.col("high") == F.col("total"))
+    return crawls.join(present, ["kind", "crawl_id"], "left").select(
+        "kind", "crawl_id", "total", "url", "pages", "expected", missing.alias("missing"),
+        F.coalesce(F.col("total").isNotNull() & stable & (missing == 0), F.lit(False)).alias("passes"))
+
+
+def _page_facts(raw: DataFrame) -> DataFrame:
+    """What the crawl check reads of each page, stored so that pages are parsed once."""
+    return stored(raw.select("kind", "crawl_id", "page_offset", "page_id", "url", "pager"), "page-facts")
+
+
+def listing_consistency(raw: DataFrame) -> DataFrame:
+    """Per crawl: whether its pages form one complete listing with one stable total."""
+    return crawl_facts(_page_facts(raw)).select(
+        "kind", "crawl_id", F.col("total").cast("int").alias("total"), "pages",
+        F.col("expected").cast("bigint").alias("expected"), F.col("missing").cast("bigint").alias("missing"), "passes")
 
 
 def listing_worklist(raw: DataFrame) -> DataFrame:
     """Every offset a crawl's pager total calls for, whether it was fetched, and its address."""
-    crawls = (with_crawl_check(raw).filter(F.col("crawl_total").isNotNull())
-              .groupBy("kind", "crawl_id")
-              .agg(F.first("crawl_total").alias("total"), F.first("first_url").alias("url"),
-                   F.first("fetched_offsets").alias("fetched_offsets")))
+    pages = _page_facts(raw)
     step = _step(F.col("kind"))
-    offsets = crawls.select(
-        "kind", "crawl_id", "url", "fetched_offsets",
-        F.explode(F.sequence(F.lit(0).cast("bigint"),
-                             ((_expected(F.col("total"), step) - 1) * step).cast("bigint"),
-                             step.cast("bigint"))).alias("page_offset"))
+    offsets = crawl_facts(pages).filter(F.col("total").isNotNull()).select(
+        "kind", "crawl_id", "url",
+        F.explode(F.sequence(F.lit(0).cast("bigint"), ((F.col("expected") - 1) * step).cast("bigint"),
+                             step.cast("bigint")).cast("array<int>")).alias("page_offset"))
+    fetched = pages.select("kind", "crawl_id", "page_offset").distinct().withColumn("fetched", F.lit(True))
     q = F.instr("url", "?")
     with_offset = F.when(q > 0, F.concat(F.left("url", q), F.lit("offset="),
                                          F.col("page_offset").cast("string"),
                                          F.expr("substr(url, instr(url, '?') + 1)")))
     url = F.when(F.col("page_offset") == 0, F.col("url")).otherwise(
         F.coalesce(with_offset, F.concat("url", F.lit("?offset="), F.col("page_offset").cast("string"))))
-    return offsets.select("kind", "crawl_id", F.col("page_offset").cast("int").alias("page_offset"),
-                          url.alias("url"),
-                          F.array_contains("fetched_offsets", F.col("page_offset").cast("int"))
-                          .alias("fetched"))
-
-
-def with_crawl_check(raw: DataFrame) -> DataFrame:
-    """Parsed pages with their crawl's verdict and facts, from one pass over the pages.
-
-    Adds ``crawl_total`` (pager total of the crawl's first-fetched page at
-    offset 0), ``crawl_pages``, ``expected``, ``missing``, ``first_url`` (that
-    page's address), ``fetched_offsets`` and ``passes``. All are windows over
-    the page rows of each crawl (a listing's pages, not its rows), so the
-    pages are parsed once and need no self-join.
-    """
-    pager = F.split(strip("pager"), " ", -1)
-    first, last, total = (to_int(F.get(pager, i)) for i in (0, 2, 4))
-    page_total = F.when(first.isNotNull() & last.isNotNull() & total.isNotNull(), total)
-    step = _step(F.col("kind"))
-    w = Window.partitionBy("kind", "crawl_id")
-    first_fetch = F.when(F.col("page_offset") == 0, F.col("page_id"))
-    df = raw.withColumn("_total", page_total)
-    df = (df.withColumn("crawl_total", F.min_by("_total", first_fetch).over(w))
-          .withColumn("first_url", F.min_by("url", first_fetch).over(w))
-          .withColumn("crawl_pages", F.count(F.lit(1)).over(w))
-          .withColumn("fetched_offsets", F.collect_set("page_offset").over(w)))
-    df = df.withColumn("expected", _expected(F.col("crawl_total"), step))
-    on_grid = F.filter("fetched_offsets", lambda o: (o >= 0) & (F.pmod(o, step) == 0)
-                       & (o < F.col("expected") * step))
-    stable = (F.max(F.col("_total").isNull()).over(w) == F.lit(False)) \
-        & (F.min("_total").over(w) == F.col("crawl_total")) \
-        & (F.max("_total").over(w) == F.col("crawl_total"))
-    df = df.withColumn("missing", F.col("expected") - F.size(on_grid))
-    df = df.withColumn("passes", F.coalesce(F.col("crawl_total").isNotNull() & stable
-                                            & (F.col("missing") == 0), F.lit(False)))
-    return df.drop("_total")
+    return (offsets.join(fetched, ["kind", "crawl_id", "page_offset"], "left")
+            .select("kind", "crawl_id", "page_offset", url.alias("url"),
+                    F.coalesce("fetched", F.lit(False)).alias("fetched")))
 
 
 def checked_pages(raw: DataFrame) -> DataFrame:
-    """Parsed pages with their crawl verdict, written once to the shared checkpoint folder.
-
-    The numbering and merge steps read these pages several times; keeping the
-    parsed, much smaller form means each HTML page is parsed exactly once.
-    """
-    checkpoint_dir(raw.sparkSession)
-    return with_crawl_check(raw).checkpoint(eager=True)
+    """Parsed pages of passing crawls. The parsed form is stored, so each HTML page is parsed once."""
+    pages = stored(raw, "parsed-pages")
+    passing = crawl_facts(pages).filter("passes").select("kind", "crawl_id")
+    return pages.join(passing, ["kind", "crawl_id"], "left_semi")
 
 
 def numbered_pages(pages: DataFrame) -> DataFrame:
     """Page-level running row counts: ``crawl_start`` (rows of earlier crawls) and
     ``page_start`` (rows of earlier pages of the same crawl), in crawl, offset, page order.
 
-    Numbering runs over one row per page (and one per crawl), never over the
-    extracted rows themselves, so no task holds a whole crawl's rows.
+    Numbering runs over page ids and row counts alone; the result joins them
+    back, so no task holds a whole crawl's rows.
     """
-    n = F.size("rows")
+    counts = pages.select("crawl_id", "page_offset", "page_id", F.size("rows").alias("n"))
     in_crawl = (Window.partitionBy("crawl_id").orderBy("page_offset", "page_id")
                 .rowsBetween(Window.unboundedPreceding, -1))
-    per_page = pages.withColumn("page_start", F.coalesce(F.sum(n).over(in_crawl), F.lit(0)))
-    crawls = pages.groupBy("crawl_id").agg(F.sum(n).alias("crawl_rows"))
+    starts = counts.select("page_id", F.coalesce(F.sum("n").over(in_crawl), F.lit(0)).alias("page_start"))
+    crawls = counts.groupBy("crawl_id").agg(F.sum("n").alias("crawl_rows"))
     # One row per crawl: the running total spans crawls, not rows.
     across = Window.orderBy("crawl_id").rowsBetween(Window.unboundedPreceding, -1)
-    crawls = crawls.withColumn("crawl_start", F.coalesce(F.sum("crawl_rows").over(across), F.lit(0)))
-    return per_page.join(crawls.select("crawl_id", "crawl_start"), "crawl_id")
+    crawls = crawls.select("crawl_id", F.coalesce(F.sum("crawl_rows").over(across), F.lit(0)).alias("crawl_start"))
+    return pages.join(starts, "page_id").join(crawls, "crawl_id")
 
 
 def collect_listing(raw: DataFrame) -> DataFrame:
     """Result rows of every passing results crawl, numbered 1, 2 ... within the crawl."""
-    pages = result_pages(checked_pages(raw)).filter("passes")
+    pages = result_pages(checked_pages(raw))
     numbered = numbered_pages(pages.select("crawl_id", "page_offset", "page_id", "rows"))
     return (numbered.select("crawl_id", "page_start", F.posexplode("rows").alias("pos", "r"))
             .select("crawl_id", (F.col("page_start") + F.col("pos") + 1).cast("bigint").alias("seq"),
@@ -383,7 +371,7 @@ def crawl_batch(raw: DataFrame, kind: str, start_after: Column) -> DataFrame:
     """All extracted rows of passing crawls of one kind, with ``seq`` continuing after
     ``start_after`` in crawl, offset and position order."""
     checked = checked_pages(raw)
-    pages = (result_pages(checked) if kind == "results" else event_pages(checked)).filter("passes")
+    pages = (result_pages(checked) if kind == "results" else event_pages(checked))
     numbered = numbered_pages(pages.select("crawl_id", "page_offset", "page_id", "rows"))
     cols = RESULT_ROW_COLUMNS if kind == "results" else TOURNAMENT_ROW_COLUMNS
     seq = start_after + F.col("crawl_start") + F.col("page_start") + F.col("pos") + 1
@@ -474,8 +462,8 @@ def _page_columns(df: DataFrame) -> DataFrame:
                     & h["block"].isNotNull())
     all_block = _block(p, F.lit("all"))
     used_tables = F.concat(
-        F.slice(F.coalesce(all_block["tables"], F.array()), 1, 2),
-        F.flatten(F.transform(kept, lambda h: F.slice(h["block"]["tables"], 1, 2))))
+        F.coalesce(all_block["tables"], F.array()),
+        F.flatten(F.transform(kept, lambda h: h["block"]["tables"])))
     stats_ok = (all_block.isNotNull() & (F.size(all_block["tables"]) >= 2)
                 & F.forall(used_tables, _table_ok))
     reason = (F.when(p.isNull(), "download_failed")

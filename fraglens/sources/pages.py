@@ -225,10 +225,9 @@ def _table(table: Node) -> dict:
     team = header.find("a", "team")
     names = [td.first_class() for td in header.find_all("td")]
     rows = []
-    for tr in table.find_all("tr"):
-        prev = tr.prev_element()
-        if prev is None or prev.tag != "tr":
-            continue
+    lines = list(table.find_all("tr"))
+    at = next(i for i, tr in enumerate(lines) if tr is header)
+    for tr in lines[at + 1:]:
         player = tr.find("td", "players")
         link = player.find("a") if player is not None else None
         cells = []

@@ -102,7 +102,7 @@ def missing_from_feed(spark: SparkSession, feed_path: str, matches: DataFrame,
     land(feed.select("matchid", "seq", "arrived_at"), sink, checkpoint, schema, reduce)
     d = landed(spark, sink)
     stored = matches.select(F.col("mid")).distinct()
-    keys = F.broadcast(blocked_keys(blocklist, "result"))
+    keys = blocked_keys(blocklist, "result")
     return (d.join(stored, d["matchid"] == stored["mid"], "left_anti")
             .join(keys, d["matchid"] == keys["key"], "left_anti")
             .groupBy("matchid")

@@ -118,8 +118,9 @@ def test_match_fetch_worklist(spark, folder):
     assert got == want
 
 
-def test_role_clusters_cover_regular_players(spark):
+def test_role_clusters_cover_every_player_with_a_complete_line(spark):
     base = data_dir("sf0.01")
     rows = runs.player_role_clusters(spark, base).collect()
-    assert rows and all(0 <= r.cluster < 4 and r.maps >= 5 for r in rows)
+    assert rows and all(0 <= r.cluster < 4 and r.maps >= 1 for r in rows)
+    assert any(r.maps < 5 for r in rows)
     assert len({r.pid for r in rows}) == len(rows)

@@ -10,9 +10,9 @@ from .conftest import data_dir
 EAGER = {"refresh_results", "refresh_tournaments", "backfill_matches", "team_pagerank",
          "player_team_components", "map_winner_model", "rating_model", "player_role_clusters",
          "stream_results_upsert", "stream_missing_matches", "stream_late_results",
-         "stream_team_daily_results", "stream_backfill_matches", "collect_listing", "crawl_diff"}
-PARSING = {"extract_pagination", "extract_results", "extract_tournaments", "listing_consistency",
-           "listing_worklist", "quarantine_match_pages", "extract_series", "extract_map_scores",
+         "stream_team_daily_results", "stream_backfill_matches", "collect_listing", "crawl_diff",
+         "listing_consistency", "listing_worklist"}
+PARSING = {"extract_pagination", "extract_results", "extract_tournaments", "quarantine_match_pages", "extract_series", "extract_map_scores",
            "extract_player_lines", "assemble_matches", "match_fetch_worklist"}
 JOBS = sorted(n for n in dir(runs) if not n.startswith("_") and callable(getattr(runs, n))
               and getattr(getattr(runs, n), "__module__", "") == "fraglens.runs" and n not in EAGER)
