@@ -26,7 +26,7 @@ from fraglens.session import stored
 from fraglens.sources.tables import Tables
 
 #: The index holds at most this many examples of each class, chosen by the hash of their id.
-MAX_EXAMPLES = 4_000
+MAX_EXAMPLES = 1_000
 #: Terms kept at most, those that tell the classes apart best first.
 MAX_TERMS = 4_000
 #: Least chi-squared value of a kept term (one in a million by chance).
