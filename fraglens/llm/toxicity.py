@@ -26,9 +26,9 @@ from fraglens.session import stored
 from fraglens.sources.tables import Tables
 
 #: The index holds at most this many examples of each class, chosen by the hash of their id.
-MAX_EXAMPLES = 1_000
+MAX_EXAMPLES = 4_000
 #: Terms kept at most, those that tell the classes apart best first.
-MAX_TERMS = 4_000
+MAX_TERMS = 1_000
 #: Least chi-squared value of a kept term (one in a million by chance).
 MIN_CHI2 = 24.0
 #: Bytes of a word that count as its beginning.
@@ -50,35 +50,30 @@ class Neighbours:
 
     def __init__(self, vectors: list[dict[int, float]], labels: list[int], n_terms: int):
         self.labels = np.array(labels, np.int64)
-        self.n_blocks = -(-len(vectors) // BLOCK)
-        entries = sorted((term, number, weight) for number, vector in enumerate(vectors)
-                         for term, weight in vector.items())
-        term, self.example, self.weight = (np.array(x, kind) for x, kind in zip(
-            zip(*entries) if entries else ((), (), ()), (np.int64, np.int64, np.float64)))
-        block = self.example // BLOCK
-        edges = np.arange(n_terms * self.n_blocks + 1)
-        self.starts = np.searchsorted(term * self.n_blocks + block, edges)
-        self.highest = np.zeros((n_terms, self.n_blocks))
-        np.maximum.at(self.highest, (term, block), self.weight)
+        #: For each term, its weight in every example, block by block.
+        self.weight = np.zeros((n_terms, -(-len(vectors) // BLOCK), BLOCK))
+        for number, vector in enumerate(vectors):
+            for term, weight in vector.items():
+                self.weight[term, number // BLOCK, number % BLOCK] = weight
+        self.highest = self.weight.max(axis=2)
 
     def nearest(self, vector: dict[int, float], without: int = -1) -> tuple[np.ndarray, np.ndarray]:
         """The most similar examples and their cosines, best first, ties by position in the index."""
-        bounds = sum(weight * self.highest[term] for term, weight in vector.items())
-        best, cosines = np.empty(0, np.int64), np.empty(0)
-        for block in np.argsort(-bounds, kind="stable").tolist():
-            if bounds[block] <= 0 or len(best) == NEIGHBOURS and bounds[block] < cosines[-1] - 1e-12:
-                break
-            reached = np.zeros(BLOCK)
-            for term, weight in vector.items():
-                at = term * self.n_blocks + block
-                part = slice(self.starts[at], self.starts[at + 1])
-                reached[self.example[part] - block * BLOCK] += weight * self.weight[part]
-            inside = np.flatnonzero(reached > 0)
-            found, values = inside + block * BLOCK, reached[inside]
-            found, values = found[found != without], values[found != without]
-            best, cosines = np.concatenate([best, found]), np.concatenate([cosines, values])
+        terms, weights = np.array(list(vector), np.int64), np.array(list(vector.values()))
+        bounds = weights @ self.highest[terms]
+        waiting = np.argsort(-bounds, kind="stable")
+        waiting = waiting[bounds[waiting] > 0]
+        best, cosines, step = np.empty(0, np.int64), np.empty(0), 1
+        while len(waiting):
+            blocks, waiting, step = waiting[:step], waiting[step:], 2 * step
+            reached = np.tensordot(weights, self.weight[np.ix_(terms, blocks)], 1).ravel()
+            numbers = (blocks[:, None] * BLOCK + np.arange(BLOCK)).ravel()
+            fits = (reached > 0) & (numbers != without)
+            best, cosines = np.concatenate([best, numbers[fits]]), np.concatenate([cosines, reached[fits]])
             order = np.lexsort((best, -np.round(cosines, 12)))[:NEIGHBOURS]
             best, cosines = best[order], cosines[order]
+            if len(best) == NEIGHBOURS:
+                waiting = waiting[bounds[waiting] >= cosines[-1] - 1e-12]
         return best, cosines
 
 
