@@ -3,16 +3,20 @@
 A word here is a run of characters without ASCII white space. The tokenizer
 drops white space and never joins text across it, so a text's ids are its
 words' ids one after the other, and each distinct word needs encoding only
-once. Documents are dealt into groups of bounded size; each group asks the
-word table for its own distinct words and puts their ids back by position.
-Frequent words therefore cost one row per group, not one per occurrence.
+once. Documents are dealt into groups of bounded size. Each group deals its
+distinct words into buckets by their hash, so that all groups' copies of a
+word meet in one bucket, where it is encoded; the group then puts the ids back
+by position. Words travel packed, many in a row.
 """
 
 from __future__ import annotations
 
 import hashlib
 import os
+from collections import defaultdict
 from collections.abc import Callable, Iterator
+from functools import lru_cache
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -28,11 +32,10 @@ from fraglens.sources.tables import Tables
 
 VOCABULARY_FILE = "word_bpe_49k.json"
 #: Bytes of text in a group of documents; its distinct words fit a worker's memory.
-GROUP_BYTES = 32_000_000
-#: Words that wait in a task before they are packed and sent on.
-PACKED_WORDS = 500_000
+GROUP_BYTES = 16_000_000
 
 
+@lru_cache(maxsize=1)
 def load(vocabulary: str) -> Tokenizer:
     """The tokenizer whose JSON text is ``vocabulary``, without truncation and padding."""
     tokenizer = Tokenizer.from_str(vocabulary)
@@ -41,37 +44,22 @@ def load(vocabulary: str) -> Tokenizer:
     return tokenizer
 
 
-def _word_encoder(vocabulary: str) -> Callable:
-    """Encodes each word once and hands it to its groups, many words packed in one row."""
-    def begin():
-        tokenizer = load(vocabulary)
-        packer = zstandard.ZstdCompressor(level=1)
-        waiting: dict[int, tuple[list[bytes], list[list[int]]]] = {}
-        count = 0
-
-        def rest() -> list[tuple]:
-            rows = [(group, packer.compress(b" ".join(words)),
-                     packer.compress(np.array([len(i) for i in ids], np.int32).tobytes()),
-                     packer.compress(np.array([i for part in ids for i in part], np.int32).tobytes()))
-                    for group, (words, ids) in waiting.items()]
-            waiting.clear()
-            return rows
-
-        def encode(word: bytes, groups: list[int]) -> list[tuple]:
-            nonlocal count
-            ids = tokenizer.encode(word.decode("utf-8", "replace"), add_special_tokens=False).ids
-            for group in groups:
-                words, found = waiting.setdefault(group, ([], []))
-                words.append(word)
-                found.append(ids)
-            count += len(groups)
-            if count < PACKED_WORDS:
-                return []
-            count = 0
-            return rest()
-        encode.rest = rest
-        return encode
-    return begin
+def _encode_words(table: pa.Table, vocabulary: str) -> pa.Table:
+    """Encodes each word of a bucket once and answers every group that holds it."""
+    tokenizer, packer = load(vocabulary), zstandard.ZstdCompressor(level=3)
+    known: dict[bytes, bytes] = {}
+    lengths, ids = [], []
+    for packed in table["words"]:
+        words = zstandard.decompress(packed.as_py()).split(b" ")
+        for word in words:
+            if word not in known:
+                found = tokenizer.encode(word.decode("utf-8", "replace"), add_special_tokens=False).ids
+                known[word] = np.array(found, np.int32).tobytes()
+        found = [known[word] for word in words]
+        lengths.append(packer.compress(np.array([len(i) // 4 for i in found], np.int32).tobytes()))
+        ids.append(packer.compress(b"".join(found)))
+    return pa.table({"group": table["group"], "words": table["words"],
+                     "lengths": pa.array(lengths, pa.binary()), "ids": pa.array(ids, pa.binary())})
 
 
 def _unpack(table: pa.Table) -> dict[bytes, bytes]:
@@ -89,15 +77,27 @@ def _words(packed: bytes | None) -> list[bytes]:
     return zstandard.decompress(packed).split() if packed else []
 
 
-def _distinct_words():
-    """Collects a task's distinct words by group; a group's documents lie in one task."""
-    words: dict[int, set[bytes]] = {}
-
-    def one(group: int, _row: dict, packed: bytes | None):
-        words.setdefault(group, set()).update(_words(packed))
-        return ()
-    one.rest = lambda: ((group, word) for group, found in words.items() for word in found)
-    return one
+def _distinct_words(buckets: int) -> Callable:
+    """Collects a task's distinct words by group and bucket; a group's documents lie in one task."""
+    def begin():
+        words: dict[int, set[bytes]] = {}
+
+        def rest() -> Iterator[tuple]:
+            packer = zstandard.ZstdCompressor(level=3)
+            while words:
+                group, found = words.popitem()
+                dealt = defaultdict(list)
+                for word in sorted(found):
+                    dealt[crc32(word) % buckets].append(word)
+                for bucket, part in dealt.items():
+                    yield bucket, group, packer.compress(b" ".join(part))
+
+        def one(group: int, _row: dict, packed: bytes | None):
+            words.setdefault(group, set()).update(_words(packed))
+            return ()
+        one.rest = rest
+        return one
+    return begin
 
 
 def _pack():
@@ -133,13 +133,14 @@ def encode(docs: DataFrame, vocabulary: str, keep: list[str] | None = None, key:
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     kept = docs.select(*[F.col(f"`{name}`") for name in keep or docs.columns])
     others = F.struct(F.lit(0).alias("-"), *[F.col(f"`{name}`") for name in kept.columns if name != "text"])
-    rows = docs.select(F.pmod(F.xxhash64(key), F.lit(1 + size // group_bytes)).alias("group"),
+    groups = 1 + size // group_bytes
+    rows = docs.select(F.pmod(F.xxhash64(key), F.lit(groups)).alias("group"),
                        others.alias("row"), F.col("text").cast("binary").alias("text"))
     schema = T.StructType([T.StructField("group", T.LongType()), *rows.schema.fields[1:]])
     grouped = map_rows(rows, schema, _pack).repartition("group")
-    words = (map_rows(grouped, "group long, word binary", _distinct_words)
-             .groupBy("word").agg(F.collect_list("group").alias("groups")))
-    table = map_rows(words, "group long, words binary, lengths binary, ids binary", _word_encoder(vocabulary))
+    words = map_rows(grouped, "bucket long, group long, words binary", _distinct_words(groups))
+    table = words.groupBy("bucket").applyInArrow(
+        lambda bucket: _encode_words(bucket, vocabulary), "group long, words binary, lengths binary, ids binary")
     schema = T.StructType([T.StructField("row", kept.schema),
                            T.StructField("ids", T.ArrayType(T.IntegerType()))])
     arrow = to_arrow_schema(schema)
