@@ -58,6 +58,16 @@ def refresh_window(results: DataFrame, tournaments: DataFrame,
     return one(results, "results").unionByName(one(tournaments, "events"))
 
 
+def new_crawl_addresses(results: DataFrame, tournaments: DataFrame, run_date="2019-07-12",
+                        base: str = DEFAULT_BASE_URL) -> DataFrame:
+    """First page address of the next results and event crawls, over their refresh windows."""
+    path = F.when(F.col("kind") == "results", "/results").otherwise("/events/archive")
+    return refresh_window(results, tournaments, run_date).select(
+        "kind", "start_date", "end_date",
+        F.concat(F.lit(base), path, F.lit("?&startDate="), F.date_format("start_date", "yyyy-MM-dd"),
+                 F.lit("&endDate="), F.date_format("end_date", "yyyy-MM-dd")).alias("url"))
+
+
 def demo_worklist(matches: DataFrame, base: str = DEFAULT_BASE_URL) -> DataFrame:
     """Replay download address for every distinct (demo, match) of stored series rows."""
     return (matches.filter((F.col("map") == "all") & F.col("demoid").isNotNull())

@@ -17,10 +17,10 @@ from fraglens.session import prepare
 from fraglens.sources.tables import MATCH_COLUMNS, RESULT_COLUMNS, Tables
 
 
-def _t(spark: SparkSession, base: str) -> Tables:
+def _t(spark: SparkSession, base: str, store: str | None = None) -> Tables:
     # Day, month and quarter boundaries are UTC whatever session is passed in.
     prepare(spark)
-    return Tables(spark, base)
+    return Tables(spark, base, store)
 
 
 # --- reshaping -------------------------------------------------------------
@@ -146,6 +146,13 @@ def refresh_window(spark, base, run_date="2019-07-12") -> DataFrame:
     return maintenance.refresh_window(t.match_results, t.tournaments, run_date)
 
 
+def new_crawl_addresses(spark, base, run_date="2019-07-12", url_base=maintenance.DEFAULT_BASE_URL,
+                        store=None) -> DataFrame:
+    """First page address (under url_base) of the next results and event crawls."""
+    t = _t(spark, base, store)
+    return maintenance.new_crawl_addresses(t.match_results, t.tournaments, run_date, url_base)
+
+
 def demo_worklist(spark, base, url_base=maintenance.DEFAULT_BASE_URL) -> DataFrame:
     """Replay download addresses (under url_base) for stored matches with a demo."""
     return maintenance.demo_worklist(_t(spark, base).match_maps, url_base)
@@ -340,31 +347,45 @@ def assemble_matches(spark, base) -> DataFrame:
 
 
 # --- refresh and backfill (write a new table version) -------------------------------------------
+#
+# ``store`` names the folder of table versions: a job reads the latest version of each table there
+# and adds its own. Without it, a job reads the base tables and writes to a new folder.
 
-def _versions_root(spark, name):
+def _versions_root(spark, name, store=None):
     from fraglens.session import work_dir
-    return work_dir(spark, name)
+    return store or work_dir(spark, name)
 
 
-def refresh_results(spark, base) -> DataFrame:
+def refresh_results(spark, base, store=None) -> DataFrame:
     from fraglens.plans import refresh
-    t = _t(spark, base)
+    t = _t(spark, base, store)
     plan = refresh.refresh_results_plan(t.match_results, t.listing_pages, t.blocklist)
-    return refresh.write_version(spark, plan, _versions_root(spark, "results"), "match_results")
+    return refresh.write_version(spark, plan, _versions_root(spark, "results", store), "match_results")
 
 
-def refresh_tournaments(spark, base) -> DataFrame:
+def refresh_tournaments(spark, base, store=None) -> DataFrame:
     from fraglens.plans import refresh
-    t = _t(spark, base)
+    t = _t(spark, base, store)
     plan = refresh.refresh_tournaments_plan(t.tournaments, t.listing_pages, t.blocklist)
-    return refresh.write_version(spark, plan, _versions_root(spark, "tournaments"), "tournaments")
+    return refresh.write_version(spark, plan, _versions_root(spark, "tournaments", store), "tournaments")
+
 
+def backfill_matches(spark, base, store=None) -> DataFrame:
+    """Stored matches with the missing ones that have a usable page.
 
-def backfill_matches(spark, base) -> DataFrame:
+    Pages that yield no rows are written beside the new version, as the table
+    ``rejected_match_pages`` with the reason for each.
+    """
     from fraglens.plans import refresh
-    t = _t(spark, base)
-    plan = refresh.backfill_matches_plan(t.match_results, t.match_maps, t.match_pages)
-    return refresh.write_version(spark, plan, _versions_root(spark, "matches"), "match_maps")
+    from fraglens.session import stored
+    from fraglens.sources import extract as X
+    t = _t(spark, base, store)
+    root = _versions_root(spark, "matches", store)
+    matches = t.match_maps.select(*MATCH_COLUMNS)
+    parsed = stored(refresh.backfill_pages(t.match_results, matches, t.match_pages))
+    refresh.write_version(spark, X.quarantine_match_pages(parsed), root, "rejected_match_pages")
+    added = X.assemble_matches(parsed).select(*MATCH_COLUMNS)
+    return refresh.write_version(spark, matches.unionByName(added), root, "match_maps")
 
 
 def crawl_diff(spark, base) -> DataFrame:
@@ -382,57 +403,61 @@ def match_fetch_worklist(spark, base, url_base=maintenance.DEFAULT_BASE_URL) ->
 
 # --- streaming ------------------------------------------------------------------------------------
 
-def _stream_dirs(spark, name):
+#
+# ``state`` names the folder that keeps a stream's deliveries and progress: a later call with the
+# same folder goes on where the last one stopped. Without it, a call reads its source from the start.
+
+def _stream_dirs(spark, name, state=None):
     from fraglens.session import work_dir
     prepare(spark)
-    root = work_dir(spark, name)
+    root = f"{state.rstrip('/')}/{name}" if state else work_dir(spark, name)
     return f"{root}/sink", f"{root}/checkpoint"
 
 
-def stream_results_upsert(spark, base) -> DataFrame:
+def stream_results_upsert(spark, base, store=None, state=None) -> DataFrame:
     from fraglens.sources.tables import table_path
     from fraglens.streaming import feed
-    t = _t(spark, base)
+    t = _t(spark, base, store)
     from fraglens.plans import refresh
-    sink, ckpt = _stream_dirs(spark, "results-upsert")
+    sink, ckpt = _stream_dirs(spark, "results-upsert", state)
     merged = feed.upsert_results(spark, table_path(base, "result_feed"), t.match_results,
                                  t.blocklist, sink, ckpt)
-    return refresh.write_version(spark, merged, _versions_root(spark, "results"), "match_results")
+    return refresh.write_version(spark, merged, _versions_root(spark, "results", store), "match_results")
 
 
-def stream_missing_matches(spark, base) -> DataFrame:
+def stream_missing_matches(spark, base, state=None) -> DataFrame:
     from fraglens.sources.tables import table_path
     from fraglens.streaming import feed
     t = _t(spark, base)
-    sink, ckpt = _stream_dirs(spark, "missing-matches")
+    sink, ckpt = _stream_dirs(spark, "missing-matches", state)
     return feed.missing_from_feed(spark, table_path(base, "result_feed"), t.match_maps,
                                   t.blocklist, sink, ckpt)
 
 
-def stream_late_results(spark, base, days=7) -> DataFrame:
+def stream_late_results(spark, base, days=7, state=None) -> DataFrame:
     """Feed deliveries arriving more than days after the match they report."""
     from fraglens.sources.tables import table_path
     from fraglens.streaming import feed
-    sink, ckpt = _stream_dirs(spark, "late-results")
+    sink, ckpt = _stream_dirs(spark, "late-results", state)
     return feed.late_deliveries(spark, table_path(base, "result_feed"), days, sink, ckpt)
 
 
-def stream_team_daily_results(spark, base) -> DataFrame:
+def stream_team_daily_results(spark, base, state=None) -> DataFrame:
     from fraglens.sources.tables import table_path
     from fraglens.streaming import feed
-    sink, ckpt = _stream_dirs(spark, "team-daily")
+    sink, ckpt = _stream_dirs(spark, "team-daily", state)
     return feed.team_daily_results(spark, table_path(base, "result_feed"), sink, ckpt)
 
 
-def stream_backfill_matches(spark, base) -> DataFrame:
+def stream_backfill_matches(spark, base, store=None, state=None) -> DataFrame:
     from fraglens.sources.tables import table_path
     from fraglens.streaming import feed
-    t = _t(spark, base)
+    t = _t(spark, base, store)
     from fraglens.plans import refresh
-    sink, ckpt = _stream_dirs(spark, "backfill")
+    sink, ckpt = _stream_dirs(spark, "backfill", state)
     matches = feed.backfill_from_fetches(spark, table_path(base, "match_pages"), t.match_results,
                                          t.match_maps, sink, ckpt)
-    return refresh.write_version(spark, matches, _versions_root(spark, "matches"), "match_maps")
+    return refresh.write_version(spark, matches, _versions_root(spark, "matches", store), "match_maps")
 
 
 # --- search ----------------------------------------------------------------------------------------
@@ -514,6 +539,12 @@ def map_winner_model(spark, base) -> DataFrame:
     return models.map_winner_model(_t(spark, base).match_maps)
 
 
+def team_rating_ladder(spark, base) -> DataFrame:
+    """Each team's strength per season, fitted to all of the season's decided series at once."""
+    from fraglens.operators import ladder
+    return ladder.team_rating_ladder(_t(spark, base).match_maps)
+
+
 def rating_model(spark, base) -> DataFrame:
     from fraglens.operators import models
     return models.rating_model(_t(spark, base).match_maps)

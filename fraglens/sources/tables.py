@@ -8,6 +8,7 @@ version folder and returns its path.
 
 from __future__ import annotations
 
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -88,24 +89,37 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
 
 
 class Tables:
-    """Lazy accessors for the tables under one base path."""
+    """Lazy accessors for the tables under one base path.
 
-    def __init__(self, spark: SparkSession, base: str):
+    With ``store``, the folder that maintenance jobs write new versions to, a
+    table that has a complete version there is read from its latest one.
+    """
+
+    def __init__(self, spark: SparkSession, base: str, store: str | None = None):
         self.spark = spark
         self.base = base
+        self.store = store
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_"):
             raise AttributeError(name)
-        return read_table(self.spark, self.base, name)
+        version = self.store and latest_version(self.spark, self.store, name)
+        return self.spark.read.parquet(version) if version else read_table(self.spark, self.base, name)
+
+
+def latest_version(spark: SparkSession, store: str, name: str) -> str | None:
+    """The newest completely written version of a table under ``store``, if there is one."""
+    pattern = spark._jvm.org.apache.hadoop.fs.Path(f"{store.rstrip('/')}/{name}/v-*/_SUCCESS")
+    found = pattern.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(pattern)
+    return max((f.getPath().getParent().toString() for f in found or []), default=None)
 
 
 def save_version(df: DataFrame, root: str, name: str) -> str:
     """Write ``df`` as a new version folder of table ``name`` under ``root``.
 
-    The folder name is unique per call, so the version being read is never
-    overwritten; callers switch readers to the returned path.
+    The folder name is unique per call and sorts by time, so the version being
+    read is never overwritten and ``latest_version`` finds the new one.
     """
-    path = f"{root.rstrip('/')}/{name}/v-{uuid.uuid4().hex}"
+    path = f"{root.rstrip('/')}/{name}/v-{time.time_ns():020d}-{uuid.uuid4().hex}"
     df.write.mode("errorifexists").parquet(path)
     return path

@@ -185,7 +185,10 @@ def backfill_from_fetches(spark: SparkSession, pages_path: str, results: DataFra
                 .select("fetched_at", "fetch_id", *MATCH_COLUMNS))
 
     land(pages, sink, checkpoint, row_schema, per_batch)
-    appended = landed(spark, sink).select(*MATCH_COLUMNS)
+    # A resumed stream may meet a stored version that holds earlier appended matches already.
+    known = matches.select(F.col("mid").alias("_known")).distinct()
+    appended = (landed(spark, sink).select(*MATCH_COLUMNS)
+                .join(known, F.col("mid") == F.col("_known"), "left_anti"))
     return matches.select(*MATCH_COLUMNS).unionByName(appended)
 
 
