@@ -13,7 +13,7 @@ from __future__ import annotations
 import math
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import StringIndexer
+from pyspark.ml.feature import OneHotEncoder, StringIndexer
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import Vectors, VectorUDT
 from pyspark.sql import DataFrame
@@ -58,7 +58,6 @@ def team_rating_ladder(matches: DataFrame) -> DataFrame:
     teams = stored(index.transform(teams).select("season", "id", "series", "wins", F.col("number").cast("int")))
 
     versus = F.udf(lambda a, b: Vectors.sparse(size, {a: 1.0, b: -1.0}), VectorUDT())
-    alone = F.udf(lambda a: Vectors.sparse(size, {a: 1.0}), VectorUDT())
     a = teams.select("season", F.col("id").alias("winner"), F.col("number").alias("a"))
     b = teams.select("season", F.col("id").alias("loser"), F.col("number").alias("b"))
     # The side with the smaller number comes first, so that both outcomes occur as labels.
@@ -70,5 +69,6 @@ def team_rating_ladder(matches: DataFrame) -> DataFrame:
                              family="binomial", tol=1e-15, maxIter=10_000)
     model = fit.fit(rows)
     strength = vector_to_array("rawPrediction")[1]
-    return (model.transform(teams.withColumn("features", alone("number")))
+    alone = OneHotEncoder(inputCol="number", outputCol="features", dropLast=False).fit(teams)
+    return (model.transform(alone.transform(teams))
             .select("season", "id", "series", "wins", (MEAN + POINTS * strength).alias("rating")))
