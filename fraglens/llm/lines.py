@@ -23,7 +23,7 @@ from fraglens.llm.rows import map_rows, start, text_bytes, whole
 from fraglens.session import stored
 from fraglens.sources.tables import Tables
 
-#: Shorter lines are left alone: with one word changed, they need not be copies.
+#: Shorter lines go only as exact repeats: with one word changed, they need not be copies.
 MIN_WORDS = 5
 #: Odd multiplier of the rolling hash, and its inverse modulo 2**64.
 BASE = 0x9E3779B97F4A7C15
@@ -35,13 +35,15 @@ def _hash(words: list[bytes]) -> int:
 
 
 def _digest_lines(doc_id: int, text: bytes):
-    """Per line: its number, a hash of its words, and hashes of its halves."""
+    """Per line with a word: its number, a hash of its words, and hashes of its halves if it is long enough."""
     for number, line in enumerate(text.split(b"\n")):
         words = line.split()
         n = len(words)
+        halves = set()
         if n >= MIN_WORDS:
             halves = {_hash([b"<", *words[:q]]) for q in {n // 2, (n - 1) // 2}}
             halves |= {_hash([b">", *words[n - q:]]) for q in {n // 2, (n - 1) // 2}}
+        if words:
             yield doc_id, number, _hash(words), sorted(halves)
 
 
@@ -108,9 +110,10 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     """(doc_id, number) of every line that repeats an earlier one; lines count from 0.
 
     Earlier means a smaller doc_id, or the same document and a smaller number.
-    Words are compared as they are, white space between them is ignored. Null
-    and empty texts have no lines to repeat. Rows with the same doc_id and text
-    count once; documents without an id neither lose lines nor take others'.
+    Words are compared as they are, white space between them is ignored. Lines
+    without a word, and null and empty texts, repeat nothing. Rows with the same
+    doc_id and text count once; documents without an id neither lose lines nor
+    take others'.
     """
     docs = docs.filter("doc_id IS NOT NULL")
     lines = stored(map_rows(docs.select("doc_id", text_bytes().alias("text")),

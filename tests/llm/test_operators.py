@@ -138,10 +138,16 @@ def test_lines_one_word_apart_are_dropped(docs):
     texts = ODD + [(10, f"{line}\nshort line\n{other}"), (11, f"short line\n{changed(line, 3)}"),
                    (12, " ".join(words[:4] + words[5:]) + f"\n{changed(changed(other, 2), 5)}"), (13, f"{other} more\n\n{prose(9, 3)}")]
     got = {r.doc_id: r.text for r in lines.drop_repeated_lines(docs(texts)).collect()}
-    assert got == dict(ODD) | {10: texts[-4][1], 11: "short line", 12: changed(changed(other, 2), 5),
+    assert got == dict(ODD) | {6: "", 10: texts[-4][1], 11: "", 12: changed(changed(other, 2), 5),
                                13: f"\n{prose(9, 3)}"}
 
 
+def test_short_lines_go_only_as_exact_repeats(docs):
+    texts = [(1, "Home | About\n無空白的一行文字\n\nred green blue"), (2, "無空白的一行文字\nHome  |  About\n\nred green grey\nHome")]
+    got = {r.doc_id: r.text for r in lines.drop_repeated_lines(docs(texts)).collect()}
+    assert got == {1: texts[0][1], 2: "\nred green grey\nHome"}
+
+
 def test_groups_equal_brute_force(docs):
     texts = ODD + [(8, "ONE")]
     for i in range(40):
