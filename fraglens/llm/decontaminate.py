@@ -3,11 +3,11 @@
 A seed is a short stretch of words of which a fixed mask looks at some
 positions and ignores the rest, so a changed word at an ignored position does
 not hide the match. Seeds of the documents meet equal seeds of the benchmark;
-around each meeting the two texts are compared word by word, and the stretch
-counts as an overlap if it is long enough and enough of its words agree.
+where they do, the two texts are compared word by word, and the longest
+stretch in which enough words agree counts as an overlap if it is long enough.
 
-The masks together have a seed in every stretch of 13 words with up to two
-changed words. Words are compared in lower case without punctuation.
+The masks together have a seed in every stretch of 13 or more words of which at
+most a fifth were changed. Words are compared in lower case without punctuation.
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ from fraglens.llm.rows import WORDS, map_rows, start, text_bytes
 from fraglens.sources.tables import Tables
 
 #: Positions that each mask looks at, from 0.
-MASKS = ((0, 1, 3, 6, 7), (0, 1, 4, 6, 7))
+MASKS = ((0, 1, 3, 6, 7), (0, 1, 4, 6, 7), (1, 3, 4, 5))
 SPAN = 8
 #: Words an overlap needs; a benchmark text with fewer must be found whole.
 MIN_WORDS = 13
@@ -34,11 +34,18 @@ MIN_AGREE = 0.8
 PASS_WORDS = 2_000_000
 
 
+def split_words(text: bytes) -> list[bytes]:
+    """The words of a UTF-8 text in lower case, without ASCII punctuation."""
+    if not text.isascii():
+        text = text.decode("utf-8", "surrogateescape").lower().encode("utf-8", "surrogateescape")
+    return text.translate(WORDS).split()
+
+
 class SeedIndex:
     """The seeds of a bounded set of benchmark texts, sorted for lookup."""
 
     def __init__(self, items: list[tuple[int, bytes]]):
-        texts = [(item, text.translate(WORDS).split()) for item, text in items]
+        texts = [(item, split_words(text)) for item, text in items]
         texts = [(item, words) for item, words in texts if len(words) >= SPAN]
         self.vocabulary = {w: i for i, w in enumerate(sorted({w for _, t in texts for w in t}), 1)}
         self.items = [item for item, _ in texts]
@@ -73,7 +80,7 @@ class SeedIndex:
         """(item, first word, word after the last, agreeing words) of every overlap with the text."""
         if not len(self.seeds):
             return
-        words = text.translate(WORDS).split()
+        words = split_words(text)
         get = self.vocabulary.get
         ids = np.fromiter((get(w, 0) for w in words), np.int64, len(words))
         lines = set()
@@ -92,12 +99,15 @@ class SeedIndex:
 
     @staticmethod
     def _compare(ids: np.ndarray, item: np.ndarray, shift: int) -> tuple[int, int, int] | None:
-        """The best stretch when the item's first word lies at word ``shift`` of the text."""
+        """The longest stretch with MIN_AGREE of its words equal, the item's first word lying at word ``shift``."""
         begin, end = max(0, shift), min(len(ids), shift + len(item))
         same = ids[begin:end] == item[begin - shift:end - shift]
         gain = np.concatenate([[0.0], np.cumsum(np.where(same, 1 - MIN_AGREE, -MIN_AGREE))])
-        stop = int(np.argmax(gain - np.minimum.accumulate(gain)))
-        first = int(np.argmin(gain[:stop + 1]))
+        # From each word on, the last place where the gain is not below the one at that word.
+        later = np.maximum.accumulate(gain[::-1])[::-1]
+        last = np.searchsorted(-later, 1e-9 - gain, "right") - 1
+        first = int(np.argmax(last - np.arange(len(last))))
+        stop = int(last[first])
         agree = int(same[first:stop].sum())
         if stop - first < min(MIN_WORDS, len(item)):
             return None

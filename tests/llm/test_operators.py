@@ -6,6 +6,7 @@ All texts, URLs, credentials and labels are made up for these tests.
 import os
 import random
 import re
+from itertools import combinations
 
 import pytest
 from tokenizers import Tokenizer
@@ -109,6 +110,24 @@ def test_overlaps_tolerate_changed_words(docs, spark):
     assert {r.doc_id for r in left.collect()} == {i for i, _ in texts} - {10}
 
 
+def test_overlaps_are_found_wherever_words_changed():
+    for n in range(13, 21):
+        item = prose(n, n)
+        index = decontaminate.SeedIndex([(1, item.encode())])
+        for places in (c for k in range(n // 5 + 1) for c in combinations(range(n), k)):
+            text = item
+            for at in places:
+                text = changed(text, at)
+            found = list(index.overlaps(f"{prose(9, 4)} {text} {prose(9, 5)}".encode()))
+            assert found == [(1, 9, 9 + n, n - len(places))], (n, places)
+
+
+def test_overlaps_ignore_the_case_of_accented_letters():
+    item = " ".join(f"é{w}ü" for w in prose(14, 3).split())
+    found = decontaminate.SeedIndex([(1, item.encode())]).overlaps(item.upper().encode())
+    assert list(found) == [(1, 0, 14, 14)]
+
+
 def test_nearest_examples_are_exact():
     r = random.Random(1)
     vectors = []
