@@ -9,7 +9,8 @@ mostly share one, so there is about one anchor per hundred bytes.
 Only windows whose anchor occurs elsewhere can be repeated. Where the whole
 stretch of windows around an anchor is repeated, its hash tells. The other
 stretches are brought together by anchor, one of each content, and their
-windows are compared one by one.
+windows are compared one by one. An anchor with too many bytes for one task has
+the hashes of its windows counted instead, which spreads them over all tasks.
 """
 
 from __future__ import annotations
@@ -29,6 +30,8 @@ LENGTH = 200
 PIECE = 16
 #: Bytes of text compared in one task.
 CELL_BYTES = 8_000_000
+#: Anchors whose stretches have more bytes than this are not compared in one task.
+CROWD_BYTES = 1_000_000
 
 MIX = np.uint64(0x9E3779B97F4A7C15)
 BASE = 0xD6E8FEB86659FD93
@@ -67,18 +70,22 @@ def stretches(text: bytes, length: int = LENGTH) -> tuple[np.ndarray, np.ndarray
     return hashed[picked[first].astype(np.int64)].view(np.int64), first, last
 
 
-def repeated_windows(texts: list[bytes], length: int = LENGTH) -> list[list[tuple[int, int]]]:
-    """Per text, the runs (first start, last start) of windows that occur more than once in all texts."""
-    data = np.frombuffer(b"".join(texts), np.uint8)
+def window_hashes(data: np.ndarray, starts: np.ndarray, length: int = LENGTH) -> np.ndarray:
+    """A hash of the ``length`` bytes from each start on, the same wherever they stand."""
     n = len(data)
     powers = np.cumprod(np.concatenate([np.ones(1, np.uint64), np.full(n, BASE, np.uint64)]), dtype=np.uint64)
     back = np.cumprod(np.concatenate([np.ones(1, np.uint64), np.full(n, INVERSE, np.uint64)]), dtype=np.uint64)
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(VALUES[data] * powers[:n], dtype=np.uint64)])
+    return (sums[starts + length] - sums[starts]) * back[starts]
+
+
+def repeated_windows(texts: list[bytes], length: int = LENGTH) -> list[list[tuple[int, int]]]:
+    """Per text, the runs (first start, last start) of windows that occur more than once in all texts."""
+    data = np.frombuffer(b"".join(texts), np.uint8)
     ends = np.cumsum([len(t) for t in texts])
     starts = np.concatenate([np.arange(e - len(t), e - length + 1) for t, e in zip(texts, ends.tolist())])
-    hashed = (sums[starts + length] - sums[starts]) * back[starts]
-    _, number, times = np.unique(hashed, return_inverse=True, return_counts=True)
-    twice = np.zeros(n + 1, bool)
+    _, number, times = np.unique(window_hashes(data, starts, length), return_inverse=True, return_counts=True)
+    twice = np.zeros(len(data) + 1, bool)
     twice[starts[times[number] > 1]] = True
     found = []
     for text, end in zip(texts, ends.tolist()):
@@ -95,7 +102,27 @@ def _compare(table: pa.Table, length: int) -> pa.Table:
     return pa.table({name: pa.array([r[i] for r in rows], pa.int64()) for i, name in enumerate(("doc_id", "begin", "end"))})
 
 
-def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
+def _crowded_spans(texts: DataFrame, crowded: DataFrame, length: int) -> DataFrame:
+    """(doc_id, begin, end) of the repeated windows among the stretches (doc_id, anchor, first, last)."""
+    wanted = crowded.groupBy(F.col("doc_id").alias("id")).agg(
+        F.collect_list(F.struct("anchor", "first", "last")).alias("wanted"))
+
+    def hashes(doc_id, text, wanted):
+        for w in wanted:
+            data = np.frombuffer(text[w["first"]:w["last"] + length], np.uint8)
+            found = window_hashes(data, np.arange(len(data) - length + 1), length)
+            yield doc_id, w["anchor"], w["first"], found.view(np.int64)
+    windows = stored(map_rows(
+        texts.join(wanted, F.col("doc_id") == F.col("id")).select("doc_id", "text", "wanted"),
+        "doc_id long, anchor long, first long, hashes array<long>", lambda: hashes)).select(
+        "doc_id", "anchor", "first", F.posexplode("hashes").alias("at", "hash"))
+    # Stored, so that the join can split a window that very many documents share.
+    twice = stored(windows.groupBy("anchor", "hash").count().filter("count > 1").select("anchor", "hash"))
+    begin = F.col("first") + F.col("at")
+    return windows.join(twice, ["anchor", "hash"]).select("doc_id", begin.alias("begin"), (begin + length).alias("end"))
+
+
+def repeated_spans(docs: DataFrame, length: int = LENGTH, crowd_bytes: int = CROWD_BYTES) -> DataFrame:
     """(doc_id, begin, end): stretches of bytes covered by repeated strings; they may overlap."""
     texts = docs.filter("doc_id IS NOT NULL").select("doc_id", text_bytes().alias("text"))
 
@@ -107,11 +134,15 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
         found.select("*", F.expr("count(*) OVER (PARTITION BY anchor, mark)").alias("copies"),
                      F.expr("min(mark) OVER (PARTITION BY anchor)").alias("low"),
                      F.expr("max(mark) OVER (PARTITION BY anchor)").alias("high"),
+                     F.expr(f"sum(last - first + {length}) OVER (PARTITION BY anchor) > {crowd_bytes}").alias("crowded"),
                      F.expr("row_number() OVER (PARTITION BY anchor, mark ORDER BY doc_id, first)").alias("copy"))
         .filter("copies > 1 OR low <> high"))
     whole = shared.filter("copies > 1").select("doc_id", F.col("first").alias("begin"), (F.col("last") + length).alias("end"))
 
-    open_ = shared.filter("low <> high AND copy = 1")
+    differing = shared.filter("low <> high AND copy = 1")
+    crowded, open_ = differing.filter("crowded"), differing.filter("NOT crowded")
+    if not crowded.isEmpty():
+        whole = whole.unionByName(_crowded_spans(texts, crowded, length))
     cells = 1 + (open_.agg(F.sum(F.col("last") - F.col("first") + length)).first()[0] or 0) // CELL_BYTES
     wanted = open_.groupBy(F.col("doc_id").alias("id")).agg(F.collect_list(F.struct(
         F.pmod("anchor", F.lit(cells)).alias("cell"), "first", "last")).alias("wanted"))
@@ -136,14 +167,14 @@ def remove_spans(text: bytes, spans: list) -> tuple[bytes, int]:
     return np.frombuffer(text, np.uint8)[~gone].tobytes(), runs
 
 
-def drop_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
+def drop_repeats(docs: DataFrame, length: int = LENGTH, crowd_bytes: int = CROWD_BYTES) -> DataFrame:
     """(doc_id, n_bytes, n_removed, n_spans, kept) per document; ``kept`` are its remaining UTF-8 bytes.
 
     Every repeated string goes, the first occurrence too. Null and empty texts
     and texts shorter than ``length`` bytes lose nothing. Documents without an
     id are neither compared nor changed.
     """
-    spans = repeated_spans(docs, length).groupBy(F.col("doc_id").alias("id")).agg(
+    spans = repeated_spans(docs, length, crowd_bytes).groupBy(F.col("doc_id").alias("id")).agg(
         F.collect_list(F.struct("begin", "end")).alias("spans"))
 
     def remove(doc_id, text, spans):

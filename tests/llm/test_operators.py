@@ -190,9 +190,11 @@ def test_groups_equal_brute_force(docs):
     assert {i: r.n_shingles for i, r in found.items()} == {i: len(s) for i, s in sets.items()}
 
 
-def test_repeated_strings_equal_brute_force(docs):
+@pytest.mark.parametrize("crowd_bytes", [repeats.CROWD_BYTES, 1000, 0])
+def test_repeated_strings_equal_brute_force(docs, crowd_bytes):
     a, b = prose(120, 1), prose(120, 2)
     texts = ODD + [(10, a), (11, "é" + a[100:420] + b), (12, b[50:260] + a[300:480]), (13, "ab" * 150)]
+    texts += [(20 + i, f"{prose(60, 20 + i)} {a[:120 + 20 * i]} {prose(60, 40 + i)}") for i in range(8)]
     data = {i: (t or "").encode() for i, t in texts}
     places = {}
     for i, t in data.items():
@@ -200,7 +202,7 @@ def test_repeated_strings_equal_brute_force(docs):
             places.setdefault(t[k:k + 200], []).append((i, k))
     gone = {(i, p) for found in places.values() if len(found) > 1 for i, k in found for p in range(k, k + 200)}
     want = {i: bytes(c for p, c in enumerate(t) if (i, p) not in gone) for i, t in data.items()}
-    assert {r.doc_id: bytes(r.kept) for r in repeats.drop_repeats(docs(texts)).collect()} == want
+    assert {r.doc_id: bytes(r.kept) for r in repeats.drop_repeats(docs(texts), crowd_bytes=crowd_bytes).collect()} == want
 
 
 def test_empty_tables(docs, spark):
