@@ -2,13 +2,15 @@
 
 Each stage takes (spark, docs, base), where ``base`` is the folder of the
 stored tables, and returns the documents it keeps with the columns they came
-with; the last one adds the token ids. Between stages the documents are
-written as Parquet, so a stage that fails can be repeated alone.
+with; the last one adds the token ids and the text they decode to. Between
+stages the documents are written as Parquet, so a stage that fails can be
+repeated alone.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fraglens.llm import bpe, decontaminate, jaccard, lines, quality
 from fraglens.llm.rows import start
@@ -41,9 +43,11 @@ def decontamination(spark: SparkSession, docs: DataFrame, base: str) -> DataFram
 
 
 def tokens(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """The remaining documents with the token ids of their texts."""
+    """The remaining documents with the token ids of their texts and the text these decode to."""
     start(spark)
-    return bpe.encode(docs, bpe.read_vocabulary()).select("row.*", "ids")
+    vocabulary = bpe.read_vocabulary()
+    encoded = bpe.encode(docs, vocabulary).select(F.struct("row", "ids").alias("row"), "ids")
+    return bpe.decode(encoded, vocabulary).select("row.row.*", "row.ids", "decoded")
 
 
 STAGES = [
@@ -51,7 +55,7 @@ STAGES = [
     ("line dedup", line_dedup),
     ("n-gram Jaccard join", near_duplicates),
     ("benchmark decontamination", decontamination),
-    ("BPE encoding", tokens),
+    ("BPE encoding and decoding", tokens),
 ]
 
 

@@ -11,6 +11,7 @@ from itertools import combinations
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from fraglens.llm import (bpe, decontaminate, jaccard, licences, lines, quality, repeats, secrets, toxicity, urls)
 
 ODD = [(1, None), (2, ""), (3, "  \n\t "), (4, "one"), (5, "é ü\u00a0ß\n\n"), (6, "one"), (7, "x" * 5000)]
@@ -41,6 +42,16 @@ def test_tokens_equal_the_library(docs):
     assert decoded == {i: tokenizer.decode(ids, skip_special_tokens=False) for i, ids in want.items()}
 
 
+def test_last_stage_returns_ids_and_decoded_text(docs, spark):
+    tokenizer = Tokenizer.from_str(bpe.read_vocabulary())
+    rows = docs(ODD + [(10, prose(40, 1))])
+    found = corpus_pipeline.tokens(spark, rows, "")
+    assert found.columns == [*rows.columns, "ids", "decoded"]
+    for r in found.collect():
+        assert r.ids == tokenizer.encode(r.text or "").ids
+        assert r.decoded == tokenizer.decode(r.ids, skip_special_tokens=False)
+
+
 def test_repeated_words_counts_every_covered_word():
     text = prose(30, 1).split()
     assert quality.repeated_words([w.encode() for w in text]) == 0
