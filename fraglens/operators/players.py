@@ -19,7 +19,7 @@ def player_career_stats(stats: DataFrame) -> DataFrame:
                 F.coalesce(F.sum("d"), F.lit(0)).cast("bigint").alias("deaths"),
                 F.avg("rating").alias("mean_rating"),
                 F.min("time").alias("first_played"), F.max("time").alias("last_played"),
-                F.max_by(F.struct("nick"), F.struct("time", "mid", "map")).alias("last")))
+                F.max_by(F.struct("nick"), F.struct("time", "mid", "map", "nick")).alias("last")))
     return out.select("pid", "maps", "teams", "kills", "deaths",
                       F.when(F.col("deaths") != 0, F.col("kills") / F.col("deaths")).alias("kd_ratio"),
                       "mean_rating", "first_played", "last_played",
@@ -75,7 +75,7 @@ SELECT pid, count(*) AS maps, count(DISTINCT tid) AS teams, coalesce(sum(k), 0)
        coalesce(sum(d), 0) AS deaths,
        CASE WHEN coalesce(sum(d), 0) <> 0 THEN coalesce(sum(k), 0) / sum(d) END AS kd_ratio,
        avg(rating) AS mean_rating, min(time) AS first_played, max(time) AS last_played,
-       arg_max_null(nick, (time, mid, map)) AS last_nick
+       arg_max_null(nick, (time, mid, map, coalesce('x' || nick, ''))) AS last_nick
 FROM {duck.PLAYER_STATS} WHERE map <> 'all' GROUP BY pid"""
 
 PLAYER_NICK_HISTORY_SQL = f"""

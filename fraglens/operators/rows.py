@@ -21,22 +21,25 @@ from pyspark.sql import types as T
 from fraglens.functions import duck
 
 FP1, FP2 = "_fp1", "_fp2"
+#: Column of the flat match tables that identifies a row; they hold each distinct row once.
+ROW_ID = "row_id"
 
 
 def _hashable(c: Column, dtype: T.DataType) -> Column:
     """A form of ``c`` that Spark can hash, with explicit NULL markers.
 
     Hash functions skip NULLs and cannot take maps, so every value is paired
-    with its NULL flag and maps become their entry arrays.
+    with its NULL flag and maps become their entries in key order. Arrays carry
+    their size, so that no value can pass for one of the next element.
     """
     if isinstance(dtype, T.MapType):
-        kv = F.map_entries(c)
+        kv = F.array_sort(F.map_entries(c))
         inner = F.transform(kv, lambda e: F.struct(
             _hashable(e["key"], dtype.keyType), _hashable(e["value"], dtype.valueType)))
-        return F.struct(inner.alias("v"), c.isNull().alias("n"))
+        return F.struct(inner.alias("v"), F.size(c).alias("s"), c.isNull().alias("n"))
     if isinstance(dtype, T.ArrayType):
         inner = F.transform(c, lambda e: _hashable(e, dtype.elementType))
-        return F.struct(inner.alias("v"), c.isNull().alias("n"))
+        return F.struct(inner.alias("v"), F.size(c).alias("s"), c.isNull().alias("n"))
     if isinstance(dtype, T.StructType):
         fields = [_hashable(c.getField(f.name), f.dataType).alias(f"f{i}")
                   for i, f in enumerate(dtype.fields)]
@@ -61,9 +64,12 @@ def distinct_rows(df: DataFrame, keep: Iterable[str] | None = None,
 
     Only the kept columns and the fingerprint are shuffled, never the rest
     of the row. ``with_fingerprint`` keeps the two hash columns as a stable
-    row identity for later grouping.
+    row identity for later grouping. Rows of a flat match table are distinct
+    already, so there only the kept columns are read.
     """
     cols = list(keep) if keep is not None else df.columns
+    if ROW_ID in df.columns and not with_fingerprint:
+        return df.select(*cols)
     out = fingerprint(df).select(*cols, FP1, FP2)
     flat = not any(isinstance(f.dataType, (T.ArrayType, T.MapType, T.StructType)) for f in out.schema)
     # Equal fingerprints mean equal rows; grouping by all columns, where Spark can, avoids sorting.

@@ -23,18 +23,43 @@ def _t(spark: SparkSession, base: str, store: str | None = None) -> Tables:
     return Tables(spark, base, store)
 
 
+# --- flat match tables ---------------------------------------------------------
+#
+# Jobs that take ``store`` read matches from the flat tables there, once they are published, as
+# long as no newer matches are stored.
+
+def flat_match_tables(spark, base, store=None) -> DataFrame:
+    """Publish the distinct match rows and their player lines as two flat tables; returns the first."""
+    from fraglens.operators import flat
+    t = _t(spark, base, store)
+    return _publish(t, "flat", based_on=["match_maps"], match_rows=flat.match_rows(t.match_maps),
+                    match_player_lines=flat.match_player_lines(t.match_maps))["match_rows"]
+
+
+def _has_flat(t: Tables) -> bool:
+    return t.is_newer("match_rows", "match_maps")
+
+
+def _match_rows(spark, base, store=None) -> DataFrame:
+    """Matches for jobs that need no player lines."""
+    t = _t(spark, base, store)
+    return t.match_rows if _has_flat(t) else t.match_maps
+
+
 # --- reshaping -------------------------------------------------------------
 
-def player_stats(spark, base) -> DataFrame:
-    return reshape.player_stats(_t(spark, base).match_maps)
+def player_stats(spark, base, store=None) -> DataFrame:
+    from fraglens.operators.flat import PLAYER_COLUMNS
+    t = _t(spark, base, store)
+    return t.match_player_lines.select(*PLAYER_COLUMNS) if _has_flat(t) else reshape.player_stats(t.match_maps)
 
 
-def team_map_results(spark, base) -> DataFrame:
-    return reshape.team_map_results(_t(spark, base).match_maps)
+def team_map_results(spark, base, store=None) -> DataFrame:
+    return reshape.team_map_results(_match_rows(spark, base, store))
 
 
-def veto_steps(spark, base) -> DataFrame:
-    return reshape.veto_steps(_t(spark, base).match_maps)
+def veto_steps(spark, base, store=None) -> DataFrame:
+    return reshape.veto_steps(_match_rows(spark, base, store))
 
 
 def team_appearances(spark, base) -> DataFrame:
@@ -48,20 +73,20 @@ def team_perspective(spark, base, team="1777") -> DataFrame:
 
 # --- aggregates and rankings -------------------------------------------------
 
-def veto_summary(spark, base) -> DataFrame:
-    return aggregates.veto_summary(veto_steps(spark, base))
+def veto_summary(spark, base, store=None) -> DataFrame:
+    return aggregates.veto_summary(veto_steps(spark, base, store))
 
 
-def result_counts(spark, base) -> DataFrame:
-    return aggregates.result_counts(team_map_results(spark, base))
+def result_counts(spark, base, store=None) -> DataFrame:
+    return aggregates.result_counts(team_map_results(spark, base, store))
 
 
-def win_rates(spark, base) -> DataFrame:
-    return aggregates.win_rates(result_counts(spark, base))
+def win_rates(spark, base, store=None) -> DataFrame:
+    return aggregates.win_rates(result_counts(spark, base, store))
 
 
-def player_profiles(spark, base) -> DataFrame:
-    return aggregates.player_profiles(player_stats(spark, base))
+def player_profiles(spark, base, store=None) -> DataFrame:
+    return aggregates.player_profiles(player_stats(spark, base, store))
 
 
 def team_map_profile(spark, base, team="1777") -> DataFrame:
@@ -72,12 +97,12 @@ def team_map_profile(spark, base, team="1777") -> DataFrame:
     return aggregates.describe(reshape.unpivot_measures(stats, ["map"]), ["map", "measure"])
 
 
-def veto_ranking(spark, base) -> DataFrame:
-    return rankings.veto_ranking(veto_summary(spark, base))
+def veto_ranking(spark, base, store=None) -> DataFrame:
+    return rankings.veto_ranking(veto_summary(spark, base, store))
 
 
-def best_maps(spark, base) -> DataFrame:
-    return rankings.best_maps(win_rates(spark, base))
+def best_maps(spark, base, store=None) -> DataFrame:
+    return rankings.best_maps(win_rates(spark, base, store))
 
 
 def team_dimension(spark, base) -> DataFrame:
@@ -93,9 +118,9 @@ def team_name_history(spark, base) -> DataFrame:
     return aggregates.team_name_history(team_appearances(spark, base))
 
 
-def top_players_by_map(spark, base, k=10, min_maps=5) -> DataFrame:
+def top_players_by_map(spark, base, k=10, min_maps=5, store=None) -> DataFrame:
     """Per map, the k best mean ratings among players with at least min_maps maps."""
-    return rankings.top_players_by_map(player_stats(spark, base), k, min_maps)
+    return rankings.top_players_by_map(player_stats(spark, base, store), k, min_maps)
 
 
 # --- filters -------------------------------------------------------------------
@@ -180,8 +205,8 @@ def duplicate_results_report(spark, base) -> DataFrame:
     return quality.duplicate_results_report(_t(spark, base).match_results)
 
 
-def score_line_anomalies(spark, base) -> DataFrame:
-    return quality.score_line_anomalies(_t(spark, base).match_maps)
+def score_line_anomalies(spark, base, store=None) -> DataFrame:
+    return quality.score_line_anomalies(_match_rows(spark, base, store))
 
 
 def player_line_quarantine(spark, base) -> DataFrame:
@@ -204,20 +229,20 @@ def stats_coverage_by_month(spark, base) -> DataFrame:
 
 # --- teams, maps, players ----------------------------------------------------------------
 
-def head_to_head(spark, base) -> DataFrame:
-    return teams.head_to_head(_t(spark, base).match_maps)
+def head_to_head(spark, base, store=None) -> DataFrame:
+    return teams.head_to_head(_match_rows(spark, base, store))
 
 
-def event_team_standings(spark, base) -> DataFrame:
-    return teams.event_team_standings(_t(spark, base).match_maps)
+def event_team_standings(spark, base, store=None) -> DataFrame:
+    return teams.event_team_standings(_match_rows(spark, base, store))
 
 
-def lan_online_split(spark, base) -> DataFrame:
-    return teams.lan_online_split(_t(spark, base).match_maps, latest_tournaments(spark, base))
+def lan_online_split(spark, base, store=None) -> DataFrame:
+    return teams.lan_online_split(_match_rows(spark, base, store), latest_tournaments(spark, base))
 
 
-def tournament_participation(spark, base) -> DataFrame:
-    return teams.tournament_participation(_t(spark, base).match_maps,
+def tournament_participation(spark, base, store=None) -> DataFrame:
+    return teams.tournament_participation(_match_rows(spark, base, store),
                                           latest_tournaments(spark, base))
 
 
@@ -225,36 +250,36 @@ def tournament_prize_summary(spark, base) -> DataFrame:
     return teams.tournament_prize_summary(latest_tournaments(spark, base))
 
 
-def team_roster_by_month(spark, base) -> DataFrame:
-    return teams.team_roster_by_month(player_stats(spark, base))
+def team_roster_by_month(spark, base, store=None) -> DataFrame:
+    return teams.team_roster_by_month(player_stats(spark, base, store))
 
 
-def map_side_balance(spark, base) -> DataFrame:
-    return maps.map_side_balance(_t(spark, base).match_maps)
+def map_side_balance(spark, base, store=None) -> DataFrame:
+    return maps.map_side_balance(_match_rows(spark, base, store))
 
 
-def overtime_rate_by_map(spark, base) -> DataFrame:
-    return maps.overtime_rate_by_map(_t(spark, base).match_maps)
+def overtime_rate_by_map(spark, base, store=None) -> DataFrame:
+    return maps.overtime_rate_by_map(_match_rows(spark, base, store))
 
 
-def map_pick_ban_rates(spark, base) -> DataFrame:
-    return maps.map_pick_ban_rates(_t(spark, base).match_maps)
+def map_pick_ban_rates(spark, base, store=None) -> DataFrame:
+    return maps.map_pick_ban_rates(_match_rows(spark, base, store))
 
 
-def map_pick_conversion(spark, base) -> DataFrame:
-    return maps.map_pick_conversion(_t(spark, base).match_maps)
+def map_pick_conversion(spark, base, store=None) -> DataFrame:
+    return maps.map_pick_conversion(_match_rows(spark, base, store))
 
 
-def map_pool_by_quarter(spark, base) -> DataFrame:
-    return maps.map_pool_by_quarter(_t(spark, base).match_maps)
+def map_pool_by_quarter(spark, base, store=None) -> DataFrame:
+    return maps.map_pool_by_quarter(_match_rows(spark, base, store))
 
 
-def player_career_stats(spark, base) -> DataFrame:
-    return players.player_career_stats(player_stats(spark, base))
+def player_career_stats(spark, base, store=None) -> DataFrame:
+    return players.player_career_stats(player_stats(spark, base, store))
 
 
-def player_nick_history(spark, base) -> DataFrame:
-    return players.player_nick_history(player_stats(spark, base))
+def player_nick_history(spark, base, store=None) -> DataFrame:
+    return players.player_nick_history(player_stats(spark, base, store))
 
 
 def player_pair_synergy(spark, base, min_maps=10) -> DataFrame:
@@ -348,44 +373,56 @@ def assemble_matches(spark, base) -> DataFrame:
 
 # --- refresh and backfill (write a new table version) -------------------------------------------
 #
-# ``store`` names the folder of table versions: a job reads the latest version of each table there
-# and adds its own. Without it, a job reads the base tables and writes to a new folder.
+# ``store`` names the folder of table versions: a job reads the version of each table in force
+# there and adds its own. Without it, a job reads the base tables and writes to a new folder.
 
-def _versions_root(spark, name, store=None):
+def _publish(t: Tables, name, based_on=(), **tables) -> dict[str, DataFrame]:
     from fraglens.session import work_dir
-    return store or work_dir(spark, name)
+    return t.publish(t.store or work_dir(t.spark, name), based_on, **tables)
 
 
 def refresh_results(spark, base, store=None) -> DataFrame:
     from fraglens.plans import refresh
     t = _t(spark, base, store)
     plan = refresh.refresh_results_plan(t.match_results, t.listing_pages, t.blocklist)
-    return refresh.write_version(spark, plan, _versions_root(spark, "results", store), "match_results")
+    return _publish(t, "results", match_results=plan)["match_results"]
 
 
 def refresh_tournaments(spark, base, store=None) -> DataFrame:
     from fraglens.plans import refresh
     t = _t(spark, base, store)
     plan = refresh.refresh_tournaments_plan(t.tournaments, t.listing_pages, t.blocklist)
-    return refresh.write_version(spark, plan, _versions_root(spark, "tournaments", store), "tournaments")
+    return _publish(t, "tournaments", tournaments=plan)["tournaments"]
 
 
 def backfill_matches(spark, base, store=None) -> DataFrame:
     """Stored matches with the missing ones that have a usable page.
 
-    Pages that yield no rows are written beside the new version, as the table
+    Pages that yield no rows are kept beside the new version, as the table
     ``rejected_match_pages`` with the reason for each.
     """
     from fraglens.plans import refresh
     from fraglens.session import stored
     from fraglens.sources import extract as X
     t = _t(spark, base, store)
-    root = _versions_root(spark, "matches", store)
     matches = t.match_maps.select(*MATCH_COLUMNS)
     parsed = stored(refresh.backfill_pages(t.match_results, matches, t.match_pages))
-    refresh.write_version(spark, X.quarantine_match_pages(parsed), root, "rejected_match_pages")
     added = X.assemble_matches(parsed).select(*MATCH_COLUMNS)
-    return refresh.write_version(spark, matches.unionByName(added), root, "match_maps")
+    return _publish(t, "matches", rejected_match_pages=X.quarantine_match_pages(parsed),
+                    match_maps=matches.unionByName(added))["match_maps"]
+
+
+def daily_update(spark, base, store=None) -> DataFrame:
+    """Refresh results and tournaments, backfill matches, and say what became of every missing match.
+
+    All new versions come into force together, with the account itself as the
+    table ``match_updates``; a run that dies leaves the old ones in force.
+    """
+    from fraglens.plans import refresh
+    from fraglens.session import work_dir
+    t = _t(spark, base, store)
+    root = store or work_dir(spark, "update")
+    return t.publish(root, [], **refresh.update_all(t, root))["match_updates"]
 
 
 def crawl_diff(spark, base) -> DataFrame:
@@ -418,11 +455,10 @@ def stream_results_upsert(spark, base, store=None, state=None) -> DataFrame:
     from fraglens.sources.tables import table_path
     from fraglens.streaming import feed
     t = _t(spark, base, store)
-    from fraglens.plans import refresh
     sink, ckpt = _stream_dirs(spark, "results-upsert", state)
     merged = feed.upsert_results(spark, table_path(base, "result_feed"), t.match_results,
                                  t.blocklist, sink, ckpt)
-    return refresh.write_version(spark, merged, _versions_root(spark, "results", store), "match_results")
+    return _publish(t, "results", match_results=merged)["match_results"]
 
 
 def stream_missing_matches(spark, base, state=None) -> DataFrame:
@@ -450,14 +486,17 @@ def stream_team_daily_results(spark, base, state=None) -> DataFrame:
 
 
 def stream_backfill_matches(spark, base, store=None, state=None) -> DataFrame:
+    """Stored matches with the missing ones appended as their pages arrive.
+
+    Fetches that yield no rows are kept with their reason, as ``rejected_match_pages``.
+    """
     from fraglens.sources.tables import table_path
     from fraglens.streaming import feed
     t = _t(spark, base, store)
-    from fraglens.plans import refresh
     sink, ckpt = _stream_dirs(spark, "backfill", state)
-    matches = feed.backfill_from_fetches(spark, table_path(base, "match_pages"), t.match_results,
-                                         t.match_maps, sink, ckpt)
-    return refresh.write_version(spark, matches, _versions_root(spark, "matches", store), "match_maps")
+    matches, rejected = feed.backfill_from_fetches(spark, table_path(base, "match_pages"), t.match_results,
+                                                   t.match_maps, sink, ckpt)
+    return _publish(t, "matches", rejected_match_pages=rejected, match_maps=matches)["match_maps"]
 
 
 # --- search ----------------------------------------------------------------------------------------
@@ -488,9 +527,9 @@ def approx_distinct_players_per_event(spark, base) -> DataFrame:
     return approx.approx_distinct_players_per_event(_t(spark, base).match_maps)
 
 
-def approx_rating_quantiles_by_map(spark, base) -> DataFrame:
+def approx_rating_quantiles_by_map(spark, base, store=None) -> DataFrame:
     from fraglens.operators import approx
-    return approx.approx_rating_quantiles_by_map(player_stats(spark, base))
+    return approx.approx_rating_quantiles_by_map(player_stats(spark, base, store))
 
 
 def approx_top_teams(spark, base) -> DataFrame:
@@ -500,24 +539,24 @@ def approx_top_teams(spark, base) -> DataFrame:
 
 # --- ordered histories ---------------------------------------------------------------------------------
 
-def team_win_streaks(spark, base) -> DataFrame:
+def team_win_streaks(spark, base, store=None) -> DataFrame:
     from fraglens.operators import sequences
-    return sequences.team_win_streaks(_t(spark, base).match_maps)
+    return sequences.team_win_streaks(_match_rows(spark, base, store))
 
 
-def player_recent_rating(spark, base) -> DataFrame:
+def player_recent_rating(spark, base, store=None) -> DataFrame:
     from fraglens.operators import sequences
-    return sequences.player_recent_rating(player_stats(spark, base))
+    return sequences.player_recent_rating(player_stats(spark, base, store))
 
 
-def player_transfers(spark, base) -> DataFrame:
+def player_transfers(spark, base, store=None) -> DataFrame:
     from fraglens.operators import sequences
-    return sequences.player_transfers(player_stats(spark, base))
+    return sequences.player_transfers(player_stats(spark, base, store))
 
 
-def team_recent_form(spark, base) -> DataFrame:
+def team_recent_form(spark, base, store=None) -> DataFrame:
     from fraglens.operators import sequences
-    return sequences.team_recent_form(_t(spark, base).match_maps)
+    return sequences.team_recent_form(_match_rows(spark, base, store))
 
 
 # --- graphs -------------------------------------------------------------------------------------------
@@ -527,9 +566,9 @@ def player_team_components(spark, base) -> DataFrame:
     return graph.player_team_components(_t(spark, base).match_maps)
 
 
-def team_pagerank(spark, base) -> DataFrame:
+def team_pagerank(spark, base, store=None) -> DataFrame:
     from fraglens.operators import graph
-    return graph.team_pagerank(_t(spark, base).match_maps)
+    return graph.team_pagerank(_match_rows(spark, base, store))
 
 
 # --- models -------------------------------------------------------------------------------------------
@@ -539,10 +578,10 @@ def map_winner_model(spark, base) -> DataFrame:
     return models.map_winner_model(_t(spark, base).match_maps)
 
 
-def team_rating_ladder(spark, base) -> DataFrame:
+def team_rating_ladder(spark, base, store=None) -> DataFrame:
     """Each team's strength per season, fitted to all of the season's decided series at once."""
     from fraglens.operators import ladder
-    return ladder.team_rating_ladder(_t(spark, base).match_maps)
+    return ladder.team_rating_ladder(_match_rows(spark, base, store))
 
 
 def rating_model(spark, base) -> DataFrame:

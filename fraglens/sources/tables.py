@@ -3,17 +3,18 @@
 Tables are Parquet folders or files named after the table under one base path.
 Reads are lazy, so Catalyst prunes columns and pushes filters into the scan.
 Writes never replace the version being read: every refresh writes a new
-version folder and returns its path.
+version (see ``fraglens.sources.versions``).
 """
 
 from __future__ import annotations
 
-import time
-import uuid
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from fraglens.sources import versions
+
 PLAYER_LINE = T.StructType([
     T.StructField("sid", T.StringType()),
     T.StructField("tid", T.StringType()),
@@ -92,34 +93,55 @@ class Tables:
     """Lazy accessors for the tables under one base path.
 
     With ``store``, the folder that maintenance jobs write new versions to, a
-    table that has a complete version there is read from its latest one.
+    table that has a version in force there is read from it. All tables are
+    read as they stood together when this object was made, whatever other jobs
+    put in force meanwhile; only tables that had no version then are looked up
+    again.
     """
 
     def __init__(self, spark: SparkSession, base: str, store: str | None = None):
         self.spark = spark
         self.base = base
         self.store = store
+        self.seen = versions.in_force(spark, store) if store else {}
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_"):
             raise AttributeError(name)
-        version = self.store and latest_version(self.spark, self.store, name)
-        return self.spark.read.parquet(version) if version else read_table(self.spark, self.base, name)
+        found = self.version(name)
+        return versions.read(self.spark, found) if found else read_table(self.spark, self.base, name)
 
+    def version(self, name: str) -> versions.Version | None:
+        """The version of a table in force in the store, if it has one."""
+        if self.store and name not in self.seen:
+            return versions.in_force(self.spark, self.store).get(name)
+        return self.seen.get(name)
 
-def latest_version(spark: SparkSession, store: str, name: str) -> str | None:
-    """The newest completely written version of a table under ``store``, if there is one."""
-    pattern = spark._jvm.org.apache.hadoop.fs.Path(f"{store.rstrip('/')}/{name}/v-*/_SUCCESS")
-    found = pattern.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(pattern)
-    return max((f.getPath().getParent().toString() for f in found or []), default=None)
+    def is_newer(self, name: str, source: str) -> bool:
+        """Whether ``name`` has a version in force, and none of ``source`` came into force after it."""
+        made, changed = self.version(name), self.version(source)
+        return made is not None and (changed is None or versions.made_at(made) > versions.made_at(changed))
 
+    def publish(self, root: str, based_on: Iterable[str] = (),
+                **tables: DataFrame | versions.Version) -> dict[str, DataFrame]:
+        """Write new versions of some tables under ``root`` and put them in force together.
 
-def save_version(df: DataFrame, root: str, name: str) -> str:
-    """Write ``df`` as a new version folder of table ``name`` under ``root``.
+        Fails without changing anything if another job replaced one of these
+        tables, or of those they are ``based_on``, since this object was made.
+        """
+        written = {name: versions.write(df, root, name) if isinstance(df, DataFrame) else df
+                   for name, df in tables.items()}
+        versions.put_in_force(self.spark, root, written, self.seen if self.store else {}, based_on)
+        return {name: versions.read(self.spark, version) for name, version in written.items()}
 
-    The folder name is unique per call and sorts by time, so the version being
-    read is never overwritten and ``latest_version`` finds the new one.
-    """
-    path = f"{root.rstrip('/')}/{name}/v-{time.time_ns():020d}-{uuid.uuid4().hex}"
-    df.write.mode("errorifexists").parquet(path)
+
+def latest_version(spark: SparkSession, store: str, name: str) -> versions.Version | None:
+    """The version of a table that is in force under ``store``, if there is one."""
+    return versions.in_force(spark, store).get(name)
+
+
+def save_version(df: DataFrame, root: str, name: str) -> str:
+    """Write ``df`` as a new version of table ``name`` under ``root``, put it in force and return its path."""
+    path = versions.write(df, root, name)
+    versions.put_in_force(df.sparkSession, root, {name: path})
     return path

@@ -150,8 +150,9 @@ def team_daily_results(spark: SparkSession, feed_path: str, sink: str,
 # --- match page fetches -------------------------------------------------------------------------
 
 def backfill_from_fetches(spark: SparkSession, pages_path: str, results: DataFrame,
-                          matches: DataFrame, sink: str, checkpoint: str) -> DataFrame:
-    """Stored matches plus, for each missing match, the rows of its first usable fetch.
+                          matches: DataFrame, sink: str, checkpoint: str) -> tuple[DataFrame, DataFrame]:
+    """Stored matches plus, for each missing match, the rows of its first usable fetch; and the
+    fetches of missing matches that yield no rows, with the reason for each.
 
     Each micro-batch parses only fetches of still-missing ids, keeps per id the
     earliest usable fetch in (fetched_at, fetch_id) order, skips ids appended
@@ -172,6 +173,7 @@ def backfill_from_fetches(spark: SparkSession, pages_path: str, results: DataFra
         parsed = X.match_pages_parsed(wanted.select("fetch_id", "mid", "status", "html"))
         checkpoint_dir(spark)
         parsed = parsed.checkpoint(eager=True)
+        X.quarantine_match_pages(parsed).write.mode("overwrite").parquet(f"{rejects}/{EPOCH}={batch_id}")
         rows = X.assemble_matches(parsed)
         valid = (parsed.filter(F.col("reason").isNull()).select("fetch_id")
                  .join(wanted.select("fetch_id", "mid", "fetched_at"), "fetch_id"))
@@ -184,12 +186,16 @@ def backfill_from_fetches(spark: SparkSession, pages_path: str, results: DataFra
                 .join(wanted.select("fetch_id", "fetched_at"), "fetch_id")
                 .select("fetched_at", "fetch_id", *MATCH_COLUMNS))
 
+    rejects = f"{sink}-rejected"
+    rejected = T.StructType.fromDDL("fetch_id long, mid string, status int, reason string")
+    spark.createDataFrame([], rejected).write.mode("overwrite").parquet(f"{rejects}/{EPOCH}=-1")
     land(pages, sink, checkpoint, row_schema, per_batch)
     # A resumed stream may meet a stored version that holds earlier appended matches already.
     known = matches.select(F.col("mid").alias("_known")).distinct()
     appended = (landed(spark, sink).select(*MATCH_COLUMNS)
                 .join(known, F.col("mid") == F.col("_known"), "left_anti"))
-    return matches.select(*MATCH_COLUMNS).unionByName(appended)
+    return (matches.select(*MATCH_COLUMNS).unionByName(appended),
+            spark.read.schema(rejected).parquet(rejects).drop(EPOCH))
 
 
 # Reference SQL (DuckDB) for the final state of each stream.

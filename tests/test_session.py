@@ -14,7 +14,10 @@ def test_checkpoint_folder_is_the_configured_one(spark):
 
 def test_work_folders_are_fresh(spark):
     a, b = work_dir(spark, "job"), work_dir(spark, "job")
-    assert a != b and os.path.isdir(a) and os.path.isdir(b)
+    assert a != b
+    for path in (a, b):
+        spark.range(3).write.parquet(path)
+        assert os.path.isdir(path) and spark.read.parquet(path).count() == 3
 
 
 def test_versions_never_overwrite(spark):
