@@ -81,6 +81,27 @@ def stored(df: DataFrame, name: str = "step") -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+class Steps:
+    """Keeps the rows of an iterative job in shared storage, step by step.
+
+    Each step is written once and read back without its lineage. The step
+    before it, which this object wrote itself, is then removed.
+    """
+
+    def __init__(self, spark: SparkSession, name: str):
+        self.spark, self.root = spark, work_dir(spark, name)
+        self.number = 0
+
+    def store(self, df: DataFrame) -> DataFrame:
+        self.number += 1
+        path = f"{self.root}/{self.number}"
+        df.write.parquet(path)
+        if self.number > 1:
+            before = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.root}/{self.number - 1}")
+            before.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(before, True)
+        return self.spark.read.schema(df.schema).parquet(path)
+
+
 _SHIPPED: set[str] = set()
 
 

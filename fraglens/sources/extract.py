@@ -132,16 +132,14 @@ def _parse_match_batches(batches):
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Spread rows over all cores when the scan yields fewer partitions than that.
+    """Spread rows over all cores when they come from fewer files than that.
 
     Parsing is CPU-bound Python work per page; a page table stored as a few
-    large files would otherwise be parsed by a few tasks. Inputs already split
-    into enough partitions are left as they are (no shuffle).
+    large files would otherwise be parsed by a few tasks. Pages from enough
+    files are left as they are (no shuffle).
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    return df.repartition(cores) if len(df.inputFiles()) < cores else df
 
 
 def listing_raw(listing_pages: DataFrame) -> DataFrame:
