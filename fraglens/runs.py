@@ -574,6 +574,12 @@ def team_recent_form(spark, base, store=None) -> DataFrame:
     return sequences.team_recent_form(_match_rows(spark, base, store))
 
 
+def lineup_records(spark, base) -> DataFrame:
+    """Every unbroken run of matches that a team played with the same players, and its wins."""
+    from fraglens.operators import lineups
+    return lineups.lineup_records(_t(spark, base).match_maps)
+
+
 # --- graphs -------------------------------------------------------------------------------------------
 
 def player_team_components(spark, base) -> DataFrame:
@@ -599,6 +605,12 @@ def team_rating_ladder(spark, base, store=None) -> DataFrame:
     return ladder.team_rating_ladder(_match_rows(spark, base, store))
 
 
+def veto_forecast(spark, base, since="2019-01-01", store=None) -> DataFrame:
+    """For each step of vetoes from a date on, the map the team was expected to remove or pick."""
+    from fraglens.operators import forecast
+    return forecast.veto_forecast(_match_rows(spark, base, store), since)
+
+
 def player_impact(spark, base, penalty=10) -> DataFrame:
     """Rounds that each player adds to the team's margin on a map, given teammates and opponents."""
     from fraglens.operators import impact
