@@ -23,10 +23,14 @@ def veto_summary(steps: DataFrame) -> DataFrame:
 
 def result_counts(team_results: DataFrame) -> DataFrame:
     """Games per (id, map, result) and per (id, map)."""
-    n = (team_results.dropna(subset=["id", "map", "result"])
-         .groupBy("id", "map", "result").agg(F.count(F.lit(1)).alias("n")))
-    # The window runs over the already aggregated rows: a handful per (id, map).
-    return n.withColumn("games", F.sum("n").over(Window.partitionBy("id", "map")))
+    return with_games(team_results.dropna(subset=["id", "map", "result"])
+                      .groupBy("id", "map", "result").agg(F.count(F.lit(1)).alias("n")))
+
+
+def with_games(counts: DataFrame) -> DataFrame:
+    """Adds a team's games on the map to its games per result."""
+    # The window runs over aggregated rows: a handful per (id, map).
+    return counts.withColumn("games", F.sum("n").over(Window.partitionBy("id", "map")))
 
 
 def win_rates(counts: DataFrame) -> DataFrame:

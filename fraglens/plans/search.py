@@ -33,10 +33,23 @@ def _semi(df: DataFrame, key: str, ids: DataFrame, keep: bool = True) -> DataFra
     return df.join(ids, df[key] == ids["_id"], "left_semi" if keep else "left_anti")
 
 
+def _played(matches: DataFrame, index: DataFrame | None, kind: str, key: str | None = None) -> DataFrame:
+    """(mid, eventid) of the matches of a team, player, map or demo (any demo without a ``key``).
+
+    With an index only its entries are read; without it, the match rows.
+    """
+    if index is not None:
+        found = index.filter(F.col("kind") == kind)
+        return (found if key is None else found.filter(F.col("key") == key)).select("mid", "eventid")
+    wanted = {"team": (F.col("id1") == key) | (F.col("id2") == key), "map": F.col("map") == key,
+              "player": F.exists("stats", lambda s: s["pid"] == key), "demo": F.col("demoid").isNotNull()}
+    return matches.filter(wanted[kind]).select("mid", "eventid")
+
+
 def search_results(results: DataFrame, matches: DataFrame, latest_tournaments: DataFrame,
                    start_date=None, end_date=None, match_type=None, map=None, event=None,
-                   team=None, player=None, demo=None, stats=None) -> DataFrame:
-    """Stored result rows meeting every filter that is set."""
+                   team=None, player=None, demo=None, stats=None, index: DataFrame | None = None) -> DataFrame:
+    """Stored result rows meeting every filter that is set, looked up in ``index`` where it helps."""
     out = results.filter(_date_bounds("timestamp", start_date, end_date))
     if team is not None:
         out = out.filter((F.col("id1") == str(team)) | (F.col("id2") == str(team)))
@@ -46,12 +59,11 @@ def search_results(results: DataFrame, matches: DataFrame, latest_tournaments: D
         wanted = (F.col("type") == "Online") if match_type == "Online" else (F.col("type") != "Online")
         out = _semi(out, "eventid", latest_tournaments.filter(wanted).select("id"))
     if map is not None:
-        out = _semi(out, "matchid", matches.filter(F.col("map") == map).select("mid"))
+        out = _semi(out, "matchid", _played(matches, index, "map", map).select("mid"))
     if player is not None:
-        played = matches.filter(F.exists("stats", lambda s: s["pid"] == str(player))).select("mid")
-        out = _semi(out, "matchid", played)
+        out = _semi(out, "matchid", _played(matches, index, "player", str(player)).select("mid"))
     if demo is not None:
-        out = _semi(out, "matchid", matches.filter(F.col("demoid").isNotNull()).select("mid"), demo)
+        out = _semi(out, "matchid", _played(matches, index, "demo").select("mid"), demo)
     if stats is not None:
         out = _semi(out, "matchid", matches.filter(F.size("stats") > 0).select("mid"), stats)
     return out
@@ -59,7 +71,7 @@ def search_results(results: DataFrame, matches: DataFrame, latest_tournaments: D
 
 def search_tournaments(latest_tournaments: DataFrame, matches: DataFrame, start_date=None,
                        end_date=None, type=None, prize_min=None, prize_max=None, team=None,
-                       player=None) -> DataFrame:
+                       player=None, index: DataFrame | None = None) -> DataFrame:
     """Latest tournament rows meeting every filter that is set; an unknown prize (-1)
     fails any prize bound."""
     out = latest_tournaments.filter(_date_bounds("timestamp", start_date, end_date))
@@ -72,11 +84,9 @@ def search_tournaments(latest_tournaments: DataFrame, matches: DataFrame, start_
     if prize_max is not None:
         out = out.filter(F.col("prize") <= prize_max)
     if team is not None:
-        played = matches.filter((F.col("id1") == str(team)) | (F.col("id2") == str(team)))
-        out = _semi(out, "id", played.select("eventid"))
+        out = _semi(out, "id", _played(matches, index, "team", str(team)).select("eventid"))
     if player is not None:
-        played = matches.filter(F.exists("stats", lambda s: s["pid"] == str(player)))
-        out = _semi(out, "id", played.select("eventid"))
+        out = _semi(out, "id", _played(matches, index, "player", str(player)).select("eventid"))
     return out
 
 

@@ -30,10 +30,10 @@ def _t(spark: SparkSession, base: str, store: str | None = None) -> Tables:
 
 def flat_match_tables(spark, base, store=None) -> DataFrame:
     """Publish the distinct match rows and their player lines as two flat tables; returns the first."""
-    from fraglens.operators import flat
-    t = _t(spark, base, store)
-    return _publish(t, "flat", based_on=["match_maps"], match_rows=flat.match_rows(t.match_maps),
-                    match_player_lines=flat.match_player_lines(t.match_maps))["match_rows"]
+    from fraglens.plans import derived
+    from fraglens.session import work_dir
+    tables = derived.build(_t(spark, base, store), store or work_dir(spark, "flat"), ["match_rows", "match_player_lines"])
+    return tables["match_rows"]
 
 
 def _has_flat(t: Tables) -> bool:
@@ -376,9 +376,9 @@ def assemble_matches(spark, base) -> DataFrame:
 # ``store`` names the folder of table versions: a job reads the version of each table in force
 # there and adds its own. Without it, a job reads the base tables and writes to a new folder.
 
-def _publish(t: Tables, name, based_on=(), **tables) -> dict[str, DataFrame]:
+def _publish(t: Tables, name, **tables) -> dict[str, DataFrame]:
     from fraglens.session import work_dir
-    return t.publish(t.store or work_dir(t.spark, name), based_on, **tables)
+    return t.publish(t.store or work_dir(t.spark, name), [], **tables)
 
 
 def refresh_results(spark, base, store=None) -> DataFrame:
@@ -399,17 +399,69 @@ def backfill_matches(spark, base, store=None) -> DataFrame:
     """Stored matches with the missing ones that have a usable page.
 
     Pages that yield no rows are kept beside the new version, as the table
-    ``rejected_match_pages`` with the reason for each.
+    ``rejected_match_pages`` with the reason for each. Tables derived from the
+    matches in ``store`` are brought up to date from the new rows.
     """
     from fraglens.plans import refresh
-    from fraglens.session import stored
+    from fraglens.session import stored, work_dir
     from fraglens.sources import extract as X
     t = _t(spark, base, store)
-    matches = t.match_maps.select(*MATCH_COLUMNS)
-    parsed = stored(refresh.backfill_pages(t.match_results, matches, t.match_pages))
-    added = X.assemble_matches(parsed).select(*MATCH_COLUMNS)
-    return _publish(t, "matches", rejected_match_pages=X.quarantine_match_pages(parsed),
-                    match_maps=matches.unionByName(added))["match_maps"]
+    root = store or work_dir(spark, "matches")
+    parsed = stored(refresh.backfill_pages(t.match_results, t.match_maps, t.match_pages))
+    added = stored(X.assemble_matches(parsed).select(*MATCH_COLUMNS))
+    return t.publish(root, [], **refresh.append_matches(t, root, parsed, added))["match_maps"]
+
+
+def refresh_statistics(spark, base, store=None) -> DataFrame:
+    """Backfill matches and bring stored player, result and veto statistics up to date from them.
+
+    Statistics not yet in ``store`` are first made from the matches as they
+    stand. Returns the player profiles that the new matches touch; all three
+    statistics are read with ``fraglens.plans.derived``.
+    """
+    from fraglens.plans import derived
+    from fraglens.session import work_dir
+    store = store or work_dir(spark, "statistics")
+    _derived(spark, base, store, derived.STATISTICS)
+    backfill_matches(spark, base, store)
+    return derived.refreshed_profiles(_t(spark, base, store))
+
+
+def search_index(spark, base, store=None) -> DataFrame:
+    """Backfill matches and extend the index from teams, players, maps and demos to their matches.
+
+    An index not yet in ``store`` is first made from the matches as they stand.
+    """
+    from fraglens.session import work_dir
+    store = store or work_dir(spark, "index")
+    _derived(spark, base, store, ["match_index"])
+    backfill_matches(spark, base, store)
+    return _t(spark, base, store).match_index
+
+
+def _derived(spark, base, store, names) -> None:
+    """Make those derived tables anew that are missing or older than the matches."""
+    from fraglens.plans import derived
+    t = _t(spark, base, store)
+    derived.build(t, store, [name for name in names if not t.is_newer(name, "match_maps")])
+
+
+def monthly_results_merge(spark, base, store=None) -> DataFrame:
+    """Merge the result feed into results kept by month; returns what changed in each month.
+
+    Results not yet kept by month in ``store`` are first taken from the stored ones.
+    """
+    from fraglens.plans import months
+    from fraglens.session import work_dir
+    store = store or work_dir(spark, "months")
+    t = _t(spark, base, store)
+    if t.version(months.NAME) is None:
+        t.publish(store, [], **{months.NAME: months.first_version(t.match_results, t.blocklist, store)})
+        t = _t(spark, base, store)
+    report, folders = months.merge(t, t.result_feed, store)
+    if folders != t.version(months.NAME):
+        t.publish(store, [], **{months.NAME: folders})
+    return report
 
 
 def daily_update(spark, base, store=None) -> DataFrame:
@@ -516,23 +568,28 @@ def stream_backfill_matches(spark, base, store=None, state=None) -> DataFrame:
 
 # --- search ----------------------------------------------------------------------------------------
 
+def _index(t: Tables) -> DataFrame | None:
+    return t.match_index if t.is_newer("match_index", "match_maps") else None
+
+
 def search_results(spark, base, start_date="2018-01-01", end_date="2018-12-31", match_type="Lan",
-                   team="1777", **filters) -> DataFrame:
+                   team="1777", store=None, **filters) -> DataFrame:
     """Stored results meeting every given filter (dates inclusive, UTC)."""
     from fraglens.plans import search
-    t = _t(spark, base)
-    return search.search_results(t.match_results, t.match_maps, latest_tournaments(spark, base),
+    t = _t(spark, base, store)
+    return search.search_results(t.match_results, t.match_maps, maintenance.latest_tournaments(t.tournaments),
                                  start_date=start_date, end_date=end_date, match_type=match_type,
-                                 team=team, **filters).select(*RESULT_COLUMNS)
+                                 team=team, index=_index(t), **filters).select(*RESULT_COLUMNS)
 
 
 def search_tournaments(spark, base, start_date="2017-01-01", end_date="2018-12-31",
-                       prize_min=10000, **filters) -> DataFrame:
+                       prize_min=10000, store=None, **filters) -> DataFrame:
     """Latest tournaments meeting every given filter (unknown prizes fail prize bounds)."""
     from fraglens.plans import search
-    return search.search_tournaments(latest_tournaments(spark, base), _t(spark, base).match_maps,
+    t = _t(spark, base, store)
+    return search.search_tournaments(maintenance.latest_tournaments(t.tournaments), t.match_maps,
                                      start_date=start_date, end_date=end_date,
-                                     prize_min=prize_min, **filters)
+                                     prize_min=prize_min, index=_index(t), **filters)
 
 
 # --- sketches --------------------------------------------------------------------------------------
