@@ -545,6 +545,16 @@ def stream_late_results(spark, base, days=7, state=None) -> DataFrame:
     return feed.late_deliveries(spark, table_path(base, "result_feed"), days, sink, ckpt)
 
 
+def stream_result_changes(spark, base, state=None) -> DataFrame:
+    """Each feed delivery that brings a new match or changes what was known of one."""
+    from fraglens.session import ship_package
+    from fraglens.sources.tables import table_path
+    from fraglens.streaming import changes
+    sink, ckpt = _stream_dirs(spark, "result-changes", state)
+    ship_package(spark)
+    return changes.result_changes(spark, table_path(base, "result_feed"), table_path(base, "match_results"), sink, ckpt)
+
+
 def stream_team_daily_results(spark, base, state=None) -> DataFrame:
     from fraglens.sources.tables import table_path
     from fraglens.streaming import feed
