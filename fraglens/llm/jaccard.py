@@ -4,8 +4,9 @@ Equal sets are joined first, so only one document per distinct set goes on.
 All shingles get one fixed order, rare before common. Two similar sets must
 then share shingles near their beginnings, and the longer the prefixes looked
 at, the more of them. Documents whose prefix holds too few shingles that any
-other prefix holds have no partner. The rest are gathered into families that
-share such shingles, and only members of a family are compared.
+other prefix holds have no partner. Of the rest, those whose prefixes share as
+many as similar sets must are gathered into families, and only members of a
+family are compared.
 
 Within a family, a longer prefix gives a stricter test: prefixes longer by
 l - 1 shingles must share at least l. Each document takes the prefix length
@@ -43,6 +44,8 @@ BLOCK_SHINGLES = 1_000_000
 BLOCK_DOCUMENTS = 2_000
 #: A prefix is made longer by one shingle for so many in the set, before families are formed.
 EXTRA_SHARE = 8
+#: Documents that may hold a shingle for it to be counted pair by pair.
+FEW_HOLDERS = 32
 #: Longest extension of a prefix within a family, and the cost of verifying a pair in looked-up postings.
 MAX_EXTRA = 8
 VERIFY_COST = 50
@@ -225,23 +228,54 @@ def group_documents(docs: DataFrame, width: int = SHINGLE, similarity: int = SIM
     common = docs.sparkSession.sparkContext.broadcast(_common(survey))
     prefixes = map_rows(texts, "doc_id long, need int, tokens array<long>",
                         lambda: _prefixes(width, similarity, common.value)())
-    shared = stored(prefixes.select("doc_id", "need", F.explode("tokens").alias("token"))
-                    .withColumn("holders", F.expr("count(*) OVER (PARTITION BY token)"))
-                    .filter("holders > 1").drop("holders"))
-    enough = (shared.groupBy(F.col("doc_id").alias("id")).agg(F.count("*").alias("n"), F.min("need").alias("least"))
-              .filter("n >= least").select("id"))
-    met = (shared.join(enough, F.col("doc_id") == F.col("id")).select("doc_id", "token")
-           .select("doc_id", F.expr("min(doc_id) OVER (PARTITION BY token)").alias("met"))
-           .filter("doc_id <> met").distinct())
+    met = candidates(prefixes.select("doc_id", "need", F.explode("tokens").alias("token")))
     to_first = named.select(F.col("doc_id").alias("id"), "first")
-    met = (met.join(to_first, F.col("doc_id") == F.col("id")).select(F.col("first").alias("a"), "met")
-           .join(to_first, F.col("met") == F.col("id")).select("a", F.col("first").alias("b")).filter("a <> b"))
+    met = (met.join(to_first, F.col("a") == F.col("id")).select("first", "b").withColumnRenamed("first", "a")
+           .join(to_first, F.col("b") == F.col("id")).select("a", F.col("first").alias("b")).filter("a <> b"))
     links = _links(texts, named, components(met), similarity, width)
     groups = components(links)
     return (named.join(groups, F.col("first") == F.col("node"), "left")
             .select("doc_id", F.col("size").alias("n_shingles"), F.coalesce("component", "first").alias("component_id")))
 
 
+def candidates(held: DataFrame) -> DataFrame:
+    """(a, b) edges that connect all documents which may be similar, from the shingles of their prefixes.
+
+    ``held`` has a row for each document and prefix shingle, with the number
+    ``need`` of shingles that any partner's prefix must share. Shingles with few
+    holders are counted for each pair of them, so documents that merely share
+    one or two by chance stay apart. A shingle with many holders connects them
+    all, but only those whose shingles could make up the number needed.
+    """
+    shared = stored(_held_by_several(held), "shared-shingles")
+    enough = (shared.groupBy(F.col("doc_id").alias("id")).agg(F.count("*").alias("n"), F.min("need").alias("least"))
+              .filter("n >= least").select("id"))
+    shared = stored(_held_by_several(shared.join(enough, F.col("doc_id") == F.col("id"))), "shared-shingles")
+    few = (shared.filter(F.col("holders") <= FEW_HOLDERS).groupBy("token")
+           .agg(F.array_sort(F.collect_list(F.struct("doc_id", "need"))).alias("all")))
+    pair = F.struct(F.col("one.doc_id").alias("a"), F.col("other.doc_id").alias("b"),
+                    F.greatest("one.need", "other.need").alias("need"))
+    pairs = (few.select("all", F.posexplode("all").alias("at", "one"))
+             .select("one", F.explode(F.slice("all", F.col("at") + 2, F.size("all"))).alias("other")).select(pair.alias("p"))
+             .select("p.*").groupBy("a", "b").agg(F.count("*").alias("n"), F.max("need").alias("need")))
+    pairs = stored(pairs, "pairs")
+
+    best = (pairs.select("n", F.explode(F.array("a", "b")).alias("id")).groupBy("id").agg(F.max("n").alias("best")))
+    many = shared.filter(F.col("holders") > FEW_HOLDERS)
+    able = (many.groupBy(F.col("doc_id").alias("id")).agg(F.count("*").alias("n"), F.min("need").alias("least"))
+            .join(best, "id", "left").filter("n + coalesce(best, 0) >= least").select("id"))
+    centres = (many.join(able, F.col("doc_id") == F.col("id")).groupBy("token")
+               .agg(F.min("doc_id").alias("b")))
+    crowds = many.join(able, F.col("doc_id") == F.col("id")).join(centres, "token").select(F.col("doc_id").alias("a"), "b")
+    return pairs.filter("n >= need").select("a", "b").unionByName(crowds.filter("a <> b").distinct())
+
+
+def _held_by_several(held: DataFrame) -> DataFrame:
+    """The rows whose shingle has several holders, with their number."""
+    return (held.select("doc_id", "need", "token").withColumn("holders", F.expr("count(*) OVER (PARTITION BY token)"))
+            .filter("holders > 1"))
+
+
 def _links(texts: DataFrame, named: DataFrame, families: DataFrame, similarity: int, width: int) -> DataFrame:
     """Compares the members of each family, block against block."""
     members = stored(families.join(named.select("doc_id", "size"), F.col("node") == F.col("doc_id")).select(
