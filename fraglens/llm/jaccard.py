@@ -306,5 +306,5 @@ def near_copy_groups(spark: SparkSession, base: str) -> DataFrame:
 
 def keep_first(docs: DataFrame, width: int = 5, similarity: int = 80) -> DataFrame:
     """One document of each group of near copies, the one with the smallest id; columns unchanged."""
-    later = group_documents(docs, width, similarity).filter("component_id <> doc_id").select(F.col("doc_id").alias("later"))
-    return docs.join(later, F.col("doc_id") == F.col("later"), "left_anti")
+    later = group_documents(docs, width, similarity).filter("component_id <> doc_id").select("doc_id")
+    return docs.join(later, docs["doc_id"] == later["doc_id"], "left_anti")

@@ -39,3 +39,10 @@ def test_chance_passages_connect_nothing(docs, monkeypatch, few):
     assert links > 20
     found = {r.doc_id: (r.n_shingles, r.component_id) for r in jaccard.group_documents(docs(texts)).collect()}
     assert found == want
+
+
+def test_columns_of_any_name_survive(docs, spark):
+    frame = docs([(1, "one two three four five six"), (2, "one two three four five six"), (3, "other")])
+    frame = frame.selectExpr("*", "1 AS later", "2 AS id", "3 AS first", "4 AS component_id")
+    kept = jaccard.keep_first(frame)
+    assert kept.columns == frame.columns and {r.doc_id for r in kept.collect()} == {1, 3}
