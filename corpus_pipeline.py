@@ -25,9 +25,9 @@ def quality_rules(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Documents without lines that repeat an earlier line."""
+    """Documents without lines that repeat an earlier line; those that have no word left are dropped."""
     start(spark)
-    return lines.drop_repeated_lines(docs)
+    return lines.drop_repeated_lines(docs).filter(F.col("text").rlike(r"[^\x20\x09-\x0D]"))
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
@@ -43,9 +43,13 @@ def decontamination(spark: SparkSession, docs: DataFrame, base: str) -> DataFram
 
 
 def tokens(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """The remaining documents with the token ids of their texts and the text these decode to."""
+    """The remaining documents with the token ids of their texts and the text these decode to.
+
+    ``ids`` and ``decoded`` replace columns of these names.
+    """
     start(spark)
     vocabulary = bpe.read_vocabulary()
+    docs = docs.drop("ids", "decoded")
     encoded = bpe.encode(docs, vocabulary).select(F.struct("row", "ids").alias("row"), "ids")
     return bpe.decode(encoded, vocabulary).select("row.row.*", "row.ids", "decoded")
 
