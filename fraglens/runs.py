@@ -477,21 +477,6 @@ def daily_update(spark, base, store=None) -> DataFrame:
     return t.publish(root, [], **refresh.update_all(t, root))["match_updates"]
 
 
-def initial_load(spark, listing_root, match_root, log, store) -> DataFrame:
-    """Build the first results and match tables in ``store`` from landed page files alone.
-
-    Reads the files under the two roots and the crawler's ``log`` (see
-    ``fraglens.sources.files``), and returns the matches. Rejected pages are
-    kept with their reason, as ``rejected_match_pages``.
-    """
-    from fraglens.plans import refresh
-    from fraglens.sources import files
-    t = _t(spark, store, store)
-    loaded = refresh.load_all(files.landed_listing_pages(spark, listing_root, log),
-                              files.landed_match_pages(spark, match_root, log))
-    return t.publish(store, **loaded)["match_maps"]
-
-
 def crawl_diff(spark, base) -> DataFrame:
     from fraglens.plans import refresh
     t = _t(spark, base)

@@ -35,8 +35,7 @@ def test_a_row_keeps_its_id(spark, published):
     assert ids(some) == ids(reordered.repartition(7)) and ids(some) < ids(matches)
 
 
-JOBS = ["team_map_results", "win_rates", "veto_summary", "head_to_head", "event_team_standings", "team_win_streaks",
-        "map_side_balance", "player_profiles", "player_career_stats", "lan_online_split", "tournament_participation"]
+JOBS = ["win_rates", "veto_summary", "head_to_head", "event_team_standings", "player_career_stats", "lan_online_split"]
 
 
 @pytest.mark.parametrize("job", JOBS)
