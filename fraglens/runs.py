@@ -556,9 +556,10 @@ def stream_backfill_matches(spark, base, store=None, state=None) -> DataFrame:
     from fraglens.streaming import feed
     t = _t(spark, base, store)
     sink, ckpt = _stream_dirs(spark, "backfill", state)
-    matches, rejected = feed.backfill_from_fetches(spark, table_path(base, "match_pages"), t.match_results,
-                                                   t.match_maps, sink, ckpt)
-    return _publish(t, "matches", rejected_match_pages=rejected, match_maps=matches)["match_maps"]
+    matches = feed.backfill_from_fetches(spark, table_path(base, "match_pages"), t.match_results,
+                                         t.match_maps, sink, ckpt)
+    return _publish(t, "matches", rejected_match_pages=feed.rejected_fetches(spark, sink),
+                    match_maps=matches)["match_maps"]
 
 
 # --- search ----------------------------------------------------------------------------------------

@@ -28,6 +28,7 @@ from fraglens.session import checkpoint_dir
 from fraglens.sources.tables import MATCH_COLUMNS, RESULT_COLUMNS
 
 EPOCH = "epoch"
+REJECTED = "fetch_id long, mid string, status int, reason string"
 
 
 def stream_table(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
@@ -150,9 +151,10 @@ def team_daily_results(spark: SparkSession, feed_path: str, sink: str,
 # --- match page fetches -------------------------------------------------------------------------
 
 def backfill_from_fetches(spark: SparkSession, pages_path: str, results: DataFrame,
-                          matches: DataFrame, sink: str, checkpoint: str) -> tuple[DataFrame, DataFrame]:
-    """Stored matches plus, for each missing match, the rows of its first usable fetch; and the
-    fetches of missing matches that yield no rows, with the reason for each.
+                          matches: DataFrame, sink: str, checkpoint: str) -> DataFrame:
+    """Stored matches plus, for each missing match, the rows of its first usable fetch.
+
+    Fetches of missing matches that yield no rows land beside them; see ``rejected_fetches``.
 
     Each micro-batch parses only fetches of still-missing ids, keeps per id the
     earliest usable fetch in (fetched_at, fetch_id) order, skips ids appended
@@ -187,15 +189,18 @@ def backfill_from_fetches(spark: SparkSession, pages_path: str, results: DataFra
                 .select("fetched_at", "fetch_id", *MATCH_COLUMNS))
 
     rejects = f"{sink}-rejected"
-    rejected = T.StructType.fromDDL("fetch_id long, mid string, status int, reason string")
-    spark.createDataFrame([], rejected).write.mode("overwrite").parquet(f"{rejects}/{EPOCH}=-1")
+    spark.createDataFrame([], REJECTED).write.mode("overwrite").parquet(f"{rejects}/{EPOCH}=-1")
     land(pages, sink, checkpoint, row_schema, per_batch)
     # A resumed stream may meet a stored version that holds earlier appended matches already.
     known = matches.select(F.col("mid").alias("_known")).distinct()
     appended = (landed(spark, sink).select(*MATCH_COLUMNS)
                 .join(known, F.col("mid") == F.col("_known"), "left_anti"))
-    return (matches.select(*MATCH_COLUMNS).unionByName(appended),
-            spark.read.schema(rejected).parquet(rejects).drop(EPOCH))
+    return matches.select(*MATCH_COLUMNS).unionByName(appended)
+
+
+def rejected_fetches(spark: SparkSession, sink: str) -> DataFrame:
+    """The fetches that a backfill into ``sink`` turned away, with the reason for each."""
+    return spark.read.schema(REJECTED).parquet(f"{sink}-rejected").drop(EPOCH)
 
 
 # Reference SQL (DuckDB) for the final state of each stream.

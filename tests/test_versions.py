@@ -35,6 +35,17 @@ def test_streams_resume_from_their_state(spark):
         assert spark.read.parquet(f"{state}/{name}/sink").select(F.input_file_name()).distinct().count() == landed
 
 
+def test_streamed_backfill_keeps_rejected_fetches(spark):
+    base, store = data_dir("sf0.001"), work_dir(spark, "store")
+    before = {r.mid for r in Tables(spark, base).match_maps.select("mid").distinct().collect()}
+    after = {r.mid for r in runs.stream_backfill_matches(spark, base, store=store).select("mid").distinct().collect()}
+    t = Tables(spark, base, store)
+    listed, fetched = ({r[0] for r in df.distinct().collect()} for df in (t.match_results.select("matchid"), t.match_pages.select("mid")))
+    rejected = t.rejected_match_pages
+    assert rejected.filter("reason IS NULL").isEmpty()
+    assert (after - before) | {r.mid for r in rejected.collect()} == (listed - before) & fetched
+
+
 def test_new_crawl_addresses(spark):
     got = {r.kind: r.url for r in runs.new_crawl_addresses(spark, data_dir("sf0.001"), url_base="https://x").collect()}
     assert got["results"] == "https://x/results?&startDate=2019-06-30&endDate=2019-07-13"
