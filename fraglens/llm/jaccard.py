@@ -1,17 +1,19 @@
 """Joins documents whose sets of word shingles have a Jaccard similarity above a threshold.
 
 Equal sets are joined first, so only one document per distinct set goes on.
-All shingles get one fixed order, rare before common. Two similar sets must
-then share shingles near their beginnings, and the longer the prefixes looked
-at, the more of them. Documents whose prefix holds too few shingles that any
-other prefix holds have no partner. Of the rest, those whose prefixes share as
-many as similar sets must are gathered into families, and only members of a
-family are compared.
-
-Within a family, a longer prefix gives a stricter test: prefixes longer by
-l - 1 shingles must share at least l. Each document takes the prefix length
-for which looking up its shingles and verifying the documents expected to pass
-costs least. A pair is verified exactly once its prefixes share enough.
+Each other set is dealt by hash into parts, more of them than shingles by which
+two similar sets can differ. Every shingle that only one set has spoils one part,
+so similar sets must have several parts in common, while documents that merely
+quote the same passage hardly ever share a whole part. Only documents with
+enough equal parts are gathered into families, and only members of a family are
+compared.
+
+Within a family all shingles get one order, rare before common. Two similar sets
+must share shingles near their beginnings, and the longer the prefixes looked at,
+the more of them: prefixes longer by l - 1 shingles must share at least l. Each
+document takes the prefix length for which looking up its shingles and verifying
+the documents expected to pass costs least. A pair is verified exactly once its
+prefixes share enough.
 
 A family of any size is cut into blocks of bounded size and each pair of
 blocks is compared by a task of its own. Documents already linked through
@@ -20,6 +22,10 @@ others are not verified again, so a task returns at most one link per document.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from functools import lru_cache
+from itertools import count
+
 import numpy as np
 import pyarrow as pa
 import xxhash
@@ -34,17 +40,12 @@ from fraglens.sources.tables import Tables
 #: Words in a shingle, and the similarity, in percent, from which documents are linked.
 SHINGLE = 4
 SIMILARITY = 85
-#: Shingles seen this often among WINDOW_SHINGLES neighbouring ones are reported as common.
-COMMON = 3
-WINDOW_SHINGLES = 4_000_000
-#: Most common shingles known to every task; others count as rare, which costs time, not results.
-MAX_COMMON = 1_000_000
 #: Shingles and documents in one block of a family.
 BLOCK_SHINGLES = 1_000_000
 BLOCK_DOCUMENTS = 2_000
-#: A prefix is made longer by one shingle for so many in the set, before families are formed.
-EXTRA_SHARE = 8
-#: Documents that may hold a shingle for it to be counted pair by pair.
+#: Similar sets share one part more for so many shingles.
+SPARE_SHARE = 32
+#: Documents that may hold a part for it to be counted pair by pair.
 FEW_HOLDERS = 32
 #: Longest extension of a prefix within a family, and the cost of verifying a pair in looked-up postings.
 MAX_EXTRA = 8
@@ -73,51 +74,72 @@ def required(sizes: np.ndarray, similarity: int) -> np.ndarray:
     return -(-similarity * sizes // 100)
 
 
-def extra(size: int) -> int:
-    """Shingles that two prefixes must share, and by which each is longer, for a set of this size."""
-    return 1 + size // EXTRA_SHARE
+def unshared(size: int, similarity: int) -> int:
+    """Most shingles that only one of two similar sets has, if the smaller set has ``size``."""
+    return (100 - similarity) * size // similarity
 
 
-def _signed(values: np.ndarray) -> np.ndarray:
-    return values.view(np.int64)
+@lru_cache(maxsize=None)
+def parts(top: int, similarity: int) -> int:
+    """Number of parts for sets of up to ``top`` shingles: enough parts will hold a shingle."""
+    filled = unshared(top, similarity) + 1 + top // SPARE_SHARE
+    n = filled
+    while n * (1 - (1 - 1 / n) ** top) < filled - 0.5:
+        n += 1 + n // 16
+    return n
 
 
-def _survey(width: int):
-    """Per document its set's size and fingerprint; per task, rows for shingles that are common in it."""
-    def begin():
-        seen: set[bytes] = set()
-        waiting: list[np.ndarray] = []
+def size_classes(size: int, similarity: int) -> Iterator[int]:
+    """Largest sizes of the classes in which a set meets similar sets: its own and those of smaller partners.
 
-        def common():
-            token, count = np.unique(np.concatenate([np.empty(0, np.uint64), *waiting]), return_counts=True)
-            waiting.clear()
-            often = count >= COMMON
-            return [(None, None, None, t, c) for t, c in zip(_signed(token[often]).tolist(), count[often].tolist())]
+    Two sets meet in the class of the smaller one.
+    """
+    least, top = -(-similarity * size // 100), 1
+    while True:
+        if top >= least:
+            yield top
+        if top >= size:
+            return
+        top = max(top + 1, top * 3 // 2)
 
-        def one(doc_id: int, text: bytes):
-            found = shingles(text, width)
-            mark = xxhash.xxh3_128_digest(found.tobytes())
-            if mark not in seen:
-                seen.add(mark)
-                waiting.append(found)
-            rows = [(doc_id, len(found), mark, None, None)]
-            return rows + common() if sum(map(len, waiting[-1:])) and _full(waiting) else rows
-        one.rest = common
-        return one
-    return begin
 
+def part_hashes(found: np.ndarray, similarity: int) -> Iterator[tuple[int, np.ndarray]]:
+    """For sorted distinct shingles, hashes of the parts they are dealt into, and how many a similar set has too.
 
-def _full(waiting: list[np.ndarray]) -> bool:
-    return len(waiting) % 64 == 0 and sum(map(len, waiting)) >= WINDOW_SHINGLES
+    Parts without a shingle tell nothing. If so many are empty that a similar
+    set need not share another, the shingles are dealt once more in another
+    way; as such a partner has the same empty parts, it does so too.
+    """
+    for top in size_classes(len(found), similarity):
+        n = parts(top, similarity)
+        bounds = np.arange(1, n, dtype=np.uint64) * np.uint64(((1 << 64) - 1) // n)
+        for deal in count():
+            dealt = np.sort(_mixed(found ^ np.uint64(deal))) if deal else found
+            edges = np.concatenate([[0], np.searchsorted(dealt, bounds), [len(dealt)]])
+            full = np.flatnonzero(np.diff(edges))
+            sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(dealt, dtype=np.uint64)])
+            place = _mixed(full.astype(np.uint64) + np.uint64((top << 20) + (deal << 52)))
+            shared = len(full) - unshared(min(len(found), top), similarity)
+            yield max(shared, 1), _mixed((sums[edges[full + 1]] - sums[edges[full]]) ^ place)
+            if shared > 0:
+                break
+
+
+def _mixed(values: np.ndarray) -> np.ndarray:
+    values = (values ^ (values >> np.uint64(31))) * MIX
+    return values ^ (values >> np.uint64(29))
 
 
-def _prefixes(width: int, similarity: int, common: tuple[np.ndarray, np.ndarray]):
-    """Per distinct set of a task, its prefix in the order rare to common, and how much of it must be shared.
+def _survey(width: int):
+    """Per document its set's size and fingerprint."""
+    def one(doc_id: int, text: bytes):
+        found = shingles(text, width)
+        return [(doc_id, len(found), xxhash.xxh3_128_digest(found.tobytes()))]
+    return lambda: one
 
-    A similar set may be smaller and so have a shorter prefix; the number is for the smallest possible.
-    """
-    tokens, ranks = common
 
+def _parts(width: int, similarity: int):
+    """Per distinct set of a task, the hashes of its parts and how many of them any similar set has too."""
     def begin():
         seen: set[bytes] = set()
 
@@ -127,14 +149,8 @@ def _prefixes(width: int, similarity: int, common: tuple[np.ndarray, np.ndarray]
             if mark in seen or not len(found):
                 return
             seen.add(mark)
-            rank = np.zeros(len(found), np.uint64)
-            if len(tokens):
-                at = np.minimum(np.searchsorted(tokens, found), len(tokens) - 1)
-                rank = np.where(tokens[at] == found, ranks[at], 0).astype(np.uint64)
-            order = np.lexsort((found, rank))
-            least = int(required(np.int64(len(found)), similarity))
-            length = len(found) - least + extra(len(found))
-            yield doc_id, extra(least), _signed(found[order[:length]])
+            for need, hashes in part_hashes(found, similarity):
+                yield doc_id, need, hashes.view(np.int64)
         return one
     return begin
 
@@ -199,36 +215,25 @@ def _compare(table: pa.Table, similarity: int) -> pa.Table:
                      "b": pa.array([b for _, b in links], pa.int64())})
 
 
-def _common(survey: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """The most common shingles, sorted, and how common each is (the logarithm of its count)."""
-    top = (survey.filter("token IS NOT NULL").groupBy("token").agg(F.sum("count").alias("n"))
-           .orderBy(F.desc("n"), "token").limit(MAX_COMMON).toArrow())
-    token = top["token"].to_numpy().view(np.uint64)
-    order = np.argsort(token)
-    return token[order], np.log2(top["n"].to_numpy()[order].astype(float)).astype(np.uint8)
-
-
 def group_documents(docs: DataFrame, width: int = SHINGLE, similarity: int = SIMILARITY) -> DataFrame:
     """(doc_id, n_shingles, component_id): the groups that documents form by links of similarity.
 
     A group is named by its smallest doc_id. Null texts and texts without
     words have no shingles and stay alone. Rows that repeat a doc_id count as
     one document, with the smaller set if their texts differ; documents
-    without an id have no group.
+    without an id have no group. ``similarity``, in percent, must be above 50.
     """
+    if not 50 < similarity <= 100:
+        raise ValueError(f"similarity must be above 50 and at most 100, not {similarity}")
     texts = docs.filter("doc_id IS NOT NULL").select("doc_id", text_bytes().alias("text"))
-    survey = stored(map_rows(texts, "doc_id long, size long, mark binary, token long, count long",
-                             _survey(width)))
-    sets = (survey.filter("token IS NULL").groupBy("doc_id")
-            .agg(F.min("size").alias("size"), F.min("mark").alias("mark")))
+    sets = stored(map_rows(texts, "doc_id long, size long, mark binary", _survey(width)).groupBy("doc_id")
+                  .agg(F.min(F.struct("size", "mark")).alias("least")).select("doc_id", "least.*"))
     first = sets.filter("size > 0").groupBy("mark").agg(F.min("doc_id").alias("first"))
     named = stored(sets.join(first, "mark", "left").select(
         "doc_id", "size", F.coalesce(F.when(F.col("size") > 0, F.col("first")), "doc_id").alias("first")))
 
-    common = docs.sparkSession.sparkContext.broadcast(_common(survey))
-    prefixes = map_rows(texts, "doc_id long, need int, tokens array<long>",
-                        lambda: _prefixes(width, similarity, common.value)())
-    met = candidates(prefixes.select("doc_id", "need", F.explode("tokens").alias("token")))
+    dealt = map_rows(texts, "doc_id long, need int, parts array<long>", _parts(width, similarity))
+    met = candidates(dealt.select("doc_id", "need", F.explode("parts").alias("part")))
     to_first = named.select(F.col("doc_id").alias("id"), "first")
     met = (met.join(to_first, F.col("a") == F.col("id")).select("first", "b").withColumnRenamed("first", "a")
            .join(to_first, F.col("b") == F.col("id")).select("a", F.col("first").alias("b")).filter("a <> b"))
@@ -239,40 +244,40 @@ def group_documents(docs: DataFrame, width: int = SHINGLE, similarity: int = SIM
 
 
 def candidates(held: DataFrame) -> DataFrame:
-    """(a, b) edges that connect all documents which may be similar, from the shingles of their prefixes.
+    """(a, b) edges that connect all documents which may be similar, from the parts of their sets.
 
-    ``held`` has a row for each document and prefix shingle, with the number
-    ``need`` of shingles that any partner's prefix must share. Shingles with few
-    holders are counted for each pair of them, so documents that merely share
-    one or two by chance stay apart. A shingle with many holders connects them
-    all, but only those whose shingles could make up the number needed.
+    ``held`` has a row for each document and part, with the number ``need`` of
+    parts that any similar document must share. Parts with few holders are
+    counted for each pair of them, so documents that merely share one or two by
+    chance stay apart. A part with many holders connects them all, but only
+    those whose parts could make up the number needed.
     """
-    shared = stored(_held_by_several(held), "shared-shingles")
+    shared = stored(_held_by_several(held), "shared-parts")
     enough = (shared.groupBy(F.col("doc_id").alias("id")).agg(F.count("*").alias("n"), F.min("need").alias("least"))
               .filter("n >= least").select("id"))
-    shared = stored(_held_by_several(shared.join(enough, F.col("doc_id") == F.col("id"))), "shared-shingles")
-    few = (shared.filter(F.col("holders") <= FEW_HOLDERS).groupBy("token")
+    shared = stored(_held_by_several(shared.join(enough, F.col("doc_id") == F.col("id"))), "shared-parts")
+    few = (shared.filter(F.col("holders") <= FEW_HOLDERS).groupBy("part")
            .agg(F.array_sort(F.collect_list(F.struct("doc_id", "need"))).alias("all")))
     pair = F.struct(F.col("one.doc_id").alias("a"), F.col("other.doc_id").alias("b"),
-                    F.greatest("one.need", "other.need").alias("need"))
+                    F.least("one.need", "other.need").alias("need"))
     pairs = (few.select("all", F.posexplode("all").alias("at", "one"))
              .select("one", F.explode(F.slice("all", F.col("at") + 2, F.size("all"))).alias("other")).select(pair.alias("p"))
-             .select("p.*").groupBy("a", "b").agg(F.count("*").alias("n"), F.max("need").alias("need")))
+             .select("p.*").groupBy("a", "b").agg(F.count("*").alias("n"), F.min("need").alias("need")))
     pairs = stored(pairs, "pairs")
 
     best = (pairs.select("n", F.explode(F.array("a", "b")).alias("id")).groupBy("id").agg(F.max("n").alias("best")))
     many = shared.filter(F.col("holders") > FEW_HOLDERS)
     able = (many.groupBy(F.col("doc_id").alias("id")).agg(F.count("*").alias("n"), F.min("need").alias("least"))
             .join(best, "id", "left").filter("n + coalesce(best, 0) >= least").select("id"))
-    centres = (many.join(able, F.col("doc_id") == F.col("id")).groupBy("token")
+    centres = (many.join(able, F.col("doc_id") == F.col("id")).groupBy("part")
                .agg(F.min("doc_id").alias("b")))
-    crowds = many.join(able, F.col("doc_id") == F.col("id")).join(centres, "token").select(F.col("doc_id").alias("a"), "b")
+    crowds = many.join(able, F.col("doc_id") == F.col("id")).join(centres, "part").select(F.col("doc_id").alias("a"), "b")
     return pairs.filter("n >= need").select("a", "b").unionByName(crowds.filter("a <> b").distinct())
 
 
 def _held_by_several(held: DataFrame) -> DataFrame:
-    """The rows whose shingle has several holders, with their number."""
-    return (held.select("doc_id", "need", "token").withColumn("holders", F.expr("count(*) OVER (PARTITION BY token)"))
+    """The rows whose part has several holders, with their number."""
+    return (held.select("doc_id", "need", "part").withColumn("holders", F.expr("count(*) OVER (PARTITION BY part)"))
             .filter("holders > 1"))
 
 

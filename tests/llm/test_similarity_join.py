@@ -2,6 +2,7 @@
 
 import random
 
+import numpy as np
 import pytest
 
 from fraglens.llm import jaccard
@@ -46,3 +47,21 @@ def test_columns_of_any_name_survive(docs, spark):
     frame = frame.selectExpr("*", "1 AS later", "2 AS id", "3 AS first", "4 AS component_id")
     kept = jaccard.keep_first(frame)
     assert kept.columns == frame.columns and {r.doc_id for r in kept.collect()} == {1, 3}
+
+
+@pytest.mark.parametrize("similarity", [60, 80, 85, 100])
+def test_similar_sets_share_as_many_parts_as_promised(similarity):
+    rng = np.random.default_rng(similarity)
+    for _ in range(1500):
+        size = int(rng.integers(1, 250))
+        pool = np.unique(rng.integers(0, 2**64, 2 * size + 2, dtype=np.uint64))
+        dropped = int(rng.integers(0, jaccard.unshared(size, similarity) + 1))
+        added = int(rng.integers(0, jaccard.unshared(size, similarity) + 1))
+        one, other = pool[:size], pool[dropped:size + added]
+        both = size - dropped
+        if not both or 100 * both < similarity * (size + added):
+            continue
+        one, other = list(jaccard.part_hashes(one, similarity)), list(jaccard.part_hashes(other, similarity))
+        shared = np.intersect1d(np.concatenate([h for _, h in one]), np.concatenate([h for _, h in other]))
+        rows = [need for need, hashes in one + other if np.isin(hashes, shared).any()]
+        assert rows and len(shared) >= min(rows)
