@@ -288,11 +288,12 @@ def _links(texts: DataFrame, named: DataFrame, families: DataFrame, similarity:
     blocks = F.greatest(F.ceil(F.sum("size") / BLOCK_SHINGLES), F.ceil(F.count("*") / BLOCK_DOCUMENTS))
     shape = members.groupBy("family").agg(blocks.cast("int").alias("blocks"))
     packs = 1 + (members.agg(F.sum("size")).first()[0] or 0) // BLOCK_SHINGLES
-    member = members.join(shape, "family").select(
+    # Stored, so that its size is known before the texts are joined: few members need no shuffle of all texts.
+    member = stored(members.join(shape, "family").select(
         F.col("doc_id").alias("id"), "family", "blocks",
         F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int").alias("block"),
         F.when(F.col("blocks") == 1, -1 - F.pmod(F.xxhash64("family"), F.lit(packs)))
-        .otherwise(F.col("family")).alias("pack"))
+        .otherwise(F.col("family")).alias("pack")))
     sets = map_rows(
         texts.join(member, F.col("doc_id") == F.col("id")).select("doc_id", "family", "pack", "block", "blocks", "text"),
         "doc_id long, family long, pack long, block int, blocks int, tokens binary",
