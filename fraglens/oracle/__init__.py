@@ -7,8 +7,8 @@ them by query name for the tests.
 
 from __future__ import annotations
 
-from fraglens.operators import aggregates, approx, maps, players, quality, rankings, reshape, rows, teams
-from fraglens.plans import maintenance, scouting, search
+from fraglens.operators import aggregates, approx, maps, players, quality, rankings, reshape, rows, similar, teams
+from fraglens.plans import maintenance, previews, scouting, search
 from fraglens.streaming import feed
 
 ORACLE_SQL: dict[str, str] = {
@@ -36,6 +36,7 @@ ORACLE_SQL: dict[str, str] = {
     "missing_matches": maintenance.MISSING_MATCHES_SQL,
     "count_new_rows": maintenance.COUNT_NEW_ROWS_SQL,
     "refresh_window": maintenance.REFRESH_WINDOW_SQL,
+    "recrawl_windows": maintenance.RECRAWL_WINDOWS_SQL,
     "demo_worklist": maintenance.DEMO_WORKLIST_SQL,
     "results_as_of": maintenance.RESULTS_AS_OF_SQL,
     "attach_team_names": maintenance.ATTACH_TEAM_NAMES_SQL,
@@ -68,5 +69,7 @@ ORACLE_SQL: dict[str, str] = {
     "scouting_report": scouting.SCOUTING_REPORT_SQL,
     "map_pick_conversion": maps.MAP_PICK_CONVERSION_SQL,
     "team_map_profile": scouting.TEAM_MAP_PROFILE_SQL,
+    "tournament_previews": previews.TOURNAMENT_PREVIEWS_SQL,
+    "similar_players": similar.SIMILAR_PLAYERS_SQL,
     "profiles_on_won_maps": scouting.PROFILES_ON_WON_MAPS_SQL,
 }

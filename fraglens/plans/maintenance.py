@@ -4,11 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fraglens.functions import duck
-from fraglens.operators.rows import latest_by_key
+from fraglens.operators.rows import blocked_keys, latest_by_key
 from fraglens.sources.tables import RESULT_COLUMNS
 
 DEFAULT_BASE_URL = "https://www.esports-archive.invalid"
@@ -68,6 +68,30 @@ def new_crawl_addresses(results: DataFrame, tournaments: DataFrame, run_date="20
                  F.lit("&endDate="), F.date_format("end_date", "yyyy-MM-dd")).alias("url"))
 
 
+def recrawl_windows(results: DataFrame, matches: DataFrame, feed: DataFrame, blocklist: DataFrame,
+                    base: str = DEFAULT_BASE_URL) -> DataFrame:
+    """Date windows to crawl again, because matches known from match pages or the feed were never listed.
+
+    Only days before the newest listed result count; the ordinary refresh
+    covers later ones. Blocked matches are no gaps.
+    """
+    day = F.to_date(F.timestamp_seconds("time"))
+    seen = matches.select("mid", "time").unionByName(feed.select(F.col("matchid").alias("mid"), F.col("timestamp").alias("time")))
+    gaps = (seen.filter("mid IS NOT NULL").groupBy("mid").agg(F.min("time").alias("time"))
+            .join(results.select(F.col("matchid").alias("mid")), "mid", "left_anti")
+            .join(blocked_keys(blocklist, "result").toDF("mid"), "mid", "left_anti"))
+    newest = results.agg(F.to_date(F.timestamp_seconds(F.max("timestamp")))).scalar()
+    days = gaps.select(day.alias("day")).filter(F.col("day") < newest).groupBy("day").agg(F.count("*").alias("matches"))
+    # One row per calendar day, however many matches there are, so a single ordered pass is small.
+    run = F.date_sub("day", F.row_number().over(Window.orderBy("day")))
+    return (days.withColumn("run", run).groupBy("run")
+            .agg(F.min("day").alias("start_date"), F.date_add(F.max("day"), 1).alias("end_date"),
+                 F.sum("matches").alias("matches"))
+            .select("start_date", "end_date", "matches",
+                    F.concat(F.lit(f"{base}/results?&startDate="), F.date_format("start_date", "yyyy-MM-dd"),
+                             F.lit("&endDate="), F.date_format("end_date", "yyyy-MM-dd")).alias("url")))
+
+
 def demo_worklist(matches: DataFrame, base: str = DEFAULT_BASE_URL) -> DataFrame:
     """Replay download address for every distinct (demo, match) of stored series rows."""
     return (matches.filter((F.col("map") == "all") & F.col("demoid").isNotNull())
@@ -106,6 +130,20 @@ UNION ALL
 SELECT 'events', max(timestamp), CAST(to_timestamp(max(timestamp)) AS DATE), DATE '2019-07-13'
 FROM tournaments"""
 
+RECRAWL_WINDOWS_SQL = """
+WITH g AS (SELECT mid, min(time) AS time FROM (SELECT mid, time FROM match_maps
+                                               UNION ALL SELECT matchid, timestamp FROM result_feed) s
+           WHERE mid IS NOT NULL AND NOT EXISTS (SELECT 1 FROM match_results r WHERE r.matchid = s.mid)
+             AND NOT EXISTS (SELECT 1 FROM blocklist b WHERE b.kind = 'result' AND b.key = s.mid)
+           GROUP BY mid),
+     d AS (SELECT CAST(to_timestamp(time) AS DATE) AS day, count(*) AS n FROM g GROUP BY 1),
+     w AS (SELECT day, n, day - CAST(row_number() OVER (ORDER BY day) AS INTEGER) AS run FROM d
+           WHERE day < (SELECT CAST(to_timestamp(max(timestamp)) AS DATE) FROM match_results))
+SELECT min(day) AS start_date, max(day) + 1 AS end_date, sum(n) AS matches,
+       'https://www.esports-archive.invalid/results?&startDate=' || strftime(min(day), '%Y-%m-%d')
+       || '&endDate=' || strftime(max(day) + 1, '%Y-%m-%d') AS url
+FROM w GROUP BY run"""
+
 DEMO_WORKLIST_SQL = """
 SELECT DISTINCT demoid, mid, 'https://www.esports-archive.invalid/download/demo/' || demoid AS url
 FROM match_maps WHERE map = 'all' AND demoid IS NOT NULL"""

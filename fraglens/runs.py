@@ -178,6 +178,12 @@ def new_crawl_addresses(spark, base, run_date="2019-07-12", url_base=maintenance
     return maintenance.new_crawl_addresses(t.match_results, t.tournaments, run_date, url_base)
 
 
+def recrawl_windows(spark, base, url_base=maintenance.DEFAULT_BASE_URL, store=None) -> DataFrame:
+    """Date windows to crawl again (under url_base) for matches that are known but were never listed."""
+    t = _t(spark, base, store)
+    return maintenance.recrawl_windows(t.match_results, t.match_maps, t.result_feed, t.blocklist, url_base)
+
+
 def demo_worklist(spark, base, url_base=maintenance.DEFAULT_BASE_URL) -> DataFrame:
     """Replay download addresses (under url_base) for stored matches with a demo."""
     return maintenance.demo_worklist(_t(spark, base).match_maps, url_base)
@@ -633,6 +639,19 @@ def lineup_records(spark, base) -> DataFrame:
     return lineups.lineup_records(_t(spark, base).match_maps)
 
 
+def similar_players(spark, base, k=5, min_maps=10) -> DataFrame:
+    """For each player with at least min_maps maps, the k players with the most similar statistics."""
+    from fraglens.operators import similar
+    return similar.similar_players(_t(spark, base).match_maps, k, min_maps)
+
+
+def tournament_previews(spark, base, days=365) -> DataFrame:
+    """Every tournament's teams as of its start: offline games, wins and vetoes per map in the days before."""
+    from fraglens.plans import previews
+    t = _t(spark, base)
+    return previews.tournament_previews(t.match_maps, t.tournaments, days)
+
+
 # --- graphs -------------------------------------------------------------------------------------------
 
 def player_team_components(spark, base) -> DataFrame:
