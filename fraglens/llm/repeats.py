@@ -103,7 +103,13 @@ def _compare(table: pa.Table, length: int) -> pa.Table:
 
 
 def _crowded_spans(texts: DataFrame, crowded: DataFrame, length: int) -> DataFrame:
-    """(doc_id, begin, end) of the repeated windows among the stretches (doc_id, anchor, first, last)."""
+    """(doc_id, begin, end): bytes of repeated windows among the stretches (doc_id, anchor, first, last).
+
+    A window that always stands between the same two neighbours is left out:
+    these are repeated too, and so on to the ends of the run. The windows of a
+    stretch start less than ``length`` bytes apart, so the two at the ends of a
+    run cover all bytes between them.
+    """
     wanted = crowded.groupBy(F.col("doc_id").alias("id")).agg(
         F.collect_list(F.struct("anchor", "first", "last")).alias("wanted"))
 
@@ -115,11 +121,15 @@ def _crowded_spans(texts: DataFrame, crowded: DataFrame, length: int) -> DataFra
     windows = stored(map_rows(
         texts.join(wanted, F.col("doc_id") == F.col("id")).select("doc_id", "text", "wanted"),
         "doc_id long, anchor long, first long, hashes array<long>", lambda: hashes)).select(
-        "doc_id", "anchor", "first", F.posexplode("hashes").alias("at", "hash"))
+        "doc_id", "anchor", "first", "hashes", F.posexplode("hashes").alias("at", "hash"))
+    beside = windows.select("anchor", "hash", F.get("hashes", F.col("at") - 1).alias("before"),
+                            F.get("hashes", F.col("at") + 1).alias("after"))
+    inside = " AND ".join(f"count({side}) = count(*) AND min({side}) = max({side})" for side in ("before", "after"))
     # Stored, so that the join can split a window that very many documents share.
-    twice = stored(windows.groupBy("anchor", "hash").count().filter("count > 1").select("anchor", "hash"))
+    twice = stored(beside.groupBy("anchor", "hash").agg(F.expr(f"count(*) > 1 AND NOT coalesce({inside}, false)").alias("ends"))
+                   .filter("ends").select("anchor", "hash"))
     begin = F.col("first") + F.col("at")
-    return windows.join(twice, ["anchor", "hash"]).select("doc_id", begin.alias("begin"), (begin + length).alias("end"))
+    return windows.drop("hashes").join(twice, ["anchor", "hash"]).select("doc_id", begin.alias("begin"), (begin + length).alias("end"))
 
 
 def repeated_spans(docs: DataFrame, length: int = LENGTH, crowd_bytes: int = CROWD_BYTES) -> DataFrame:
