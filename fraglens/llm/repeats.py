@@ -11,6 +11,7 @@ stretch of windows around an anchor is repeated, its hash tells. The other
 stretches are brought together by anchor, one of each content, and their
 windows are compared one by one. An anchor with too many bytes for one task has
 the hashes of its windows counted instead, which spreads them over all tasks.
+A stretch that one document repeats, as periodic text does, travels once.
 """
 
 from __future__ import annotations
@@ -32,6 +33,8 @@ PIECE = 16
 CELL_BYTES = 8_000_000
 #: Anchors whose stretches have more bytes than this are not compared in one task.
 CROWD_BYTES = 1_000_000
+#: Anchors with about this many stretches or more are not even gathered in one task to see how they differ.
+HOT_STRETCHES = 10_000
 
 MIX = np.uint64(0x9E3779B97F4A7C15)
 BASE = 0xD6E8FEB86659FD93
@@ -102,54 +105,86 @@ def _compare(table: pa.Table, length: int) -> pa.Table:
     return pa.table({name: pa.array([r[i] for r in rows], pa.int64()) for i, name in enumerate(("doc_id", "begin", "end"))})
 
 
-def _crowded_spans(texts: DataFrame, crowded: DataFrame, length: int) -> DataFrame:
-    """(doc_id, begin, end): bytes of repeated windows among the stretches (doc_id, anchor, first, last).
+def _blocks(hashes: np.ndarray) -> list[np.ndarray]:
+    """The hashes of a stretch's windows, cut where the windows' own content says so, about every 16."""
+    return np.split(hashes, np.flatnonzero(hashes[1:] % np.uint64(16) == 0) + 1)
+
 
-    A window that always stands between the same two neighbours is left out:
-    these are repeated too, and so on to the ends of the run. The windows of a
-    stretch start less than ``length`` bytes apart, so the two at the ends of a
-    run cover all bytes between them.
+def _crowded_spans(texts: DataFrame, crowded: DataFrame, length: int) -> DataFrame:
+    """(doc_id, begin, end): bytes of repeated windows among the stretches (doc_id, first, last).
+
+    Equal runs of windows are cut into equal blocks. A block that occurs twice
+    is repeated as a whole; of each different block, the windows are counted
+    once. A window that always stands between the same two neighbours is left
+    out: these are repeated if it is, and so on to the ends of the run. The
+    windows of a stretch start less than ``length`` bytes apart, so the two at
+    the ends of a run cover all bytes between them.
     """
-    wanted = crowded.groupBy(F.col("doc_id").alias("id")).agg(
-        F.collect_list(F.struct("anchor", "first", "last")).alias("wanted"))
+    wanted = crowded.groupBy(F.col("doc_id").alias("id")).agg(F.collect_list(F.struct("first", "last")).alias("wanted"))
 
-    def hashes(doc_id, text, wanted):
+    def blocks(doc_id, text, wanted):
         for w in wanted:
-            data = np.frombuffer(text[w["first"]:w["last"] + length], np.uint8)
-            found = window_hashes(data, np.arange(len(data) - length + 1), length)
-            yield doc_id, w["anchor"], w["first"], found.view(np.int64)
-    windows = stored(map_rows(
+            data, at = np.frombuffer(text[w["first"]:w["last"] + length], np.uint8), w["first"]
+            for part in _blocks(window_hashes(data, np.arange(len(data) - length + 1), length)):
+                yield doc_id, at, xxhash.xxh3_64_intdigest(part.tobytes()) - (1 << 63), part.view(np.int64)
+                at += len(part)
+    found = stored(map_rows(
         texts.join(wanted, F.col("doc_id") == F.col("id")).select("doc_id", "text", "wanted"),
-        "doc_id long, anchor long, first long, hashes array<long>", lambda: hashes)).select(
-        "doc_id", "anchor", "first", "hashes", F.posexplode("hashes").alias("at", "hash"))
-    beside = windows.select("anchor", "hash", F.get("hashes", F.col("at") - 1).alias("before"),
+        "doc_id long, begin long, block long, hashes array<long>", lambda: blocks))
+    # Stored, so that the joins can split what very many documents share.
+    distinct = stored(found.groupBy("block").agg(
+        F.count("*").alias("copies"), F.min(F.struct("doc_id", "begin")).alias("place"), F.first("hashes").alias("hashes")))
+    windows = distinct.select("copies", "place", "hashes", F.posexplode("hashes").alias("at", "hash"))
+    beside = windows.select("copies", "hash", F.get("hashes", F.col("at") - 1).alias("before"),
                             F.get("hashes", F.col("at") + 1).alias("after"))
     inside = " AND ".join(f"count({side}) = count(*) AND min({side}) = max({side})" for side in ("before", "after"))
-    # Stored, so that the join can split a window that very many documents share.
-    twice = stored(beside.groupBy("anchor", "hash").agg(F.expr(f"count(*) > 1 AND NOT coalesce({inside}, false)").alias("ends"))
-                   .filter("ends").select("anchor", "hash"))
-    begin = F.col("first") + F.col("at")
-    return windows.drop("hashes").join(twice, ["anchor", "hash"]).select("doc_id", begin.alias("begin"), (begin + length).alias("end"))
+    twice = stored(beside.groupBy("hash").agg(F.expr(f"sum(copies) > 1 AND NOT coalesce({inside}, false)").alias("ends"))
+                   .filter("ends").select("hash"))
+    begin = F.col("place.begin") + F.col("at")
+    single = windows.filter("copies = 1").select("place", "at", "hash").join(twice, "hash").select(
+        "place.doc_id", begin.alias("begin"), (begin + length).alias("end"))
+    several = found.join(distinct.filter("copies > 1").select("block"), "block").select(
+        "doc_id", "begin", (F.col("begin") + F.size("hashes") - 1 + length).alias("end"))
+    return single.unionByName(several)
+
+
+def _hot_anchors(found: DataFrame, hot_stretches: int) -> list[int]:
+    """At most 1,000 of the most frequent anchors. They only decide which way a stretch is compared."""
+    top = found.agg(F.expr("approx_top_k(anchor, 1000, 10000)").alias("top")).first().top or []
+    return [t["item"] for t in top if t["count"] >= hot_stretches]
 
 
-def repeated_spans(docs: DataFrame, length: int = LENGTH, crowd_bytes: int = CROWD_BYTES) -> DataFrame:
+def repeated_spans(docs: DataFrame, length: int = LENGTH, crowd_bytes: int = CROWD_BYTES,
+                   hot_stretches: int = HOT_STRETCHES) -> DataFrame:
     """(doc_id, begin, end): stretches of bytes covered by repeated strings; they may overlap."""
     texts = docs.filter("doc_id IS NOT NULL").select("doc_id", text_bytes().alias("text"))
 
     def digest(doc_id, text):
-        return ((doc_id, anchor, xxhash.xxh3_64_intdigest(text[first:last + length]) - (1 << 63), first, last)
-                for anchor, first, last in zip(*(x.tolist() for x in stretches(text, length))))
-    found = map_rows(texts, "doc_id long, anchor long, mark long, first long, last long", lambda: digest)
+        own = {}
+        for anchor, first, last in zip(*(x.tolist() for x in stretches(text, length))):
+            mark = xxhash.xxh3_64_intdigest(text[first:last + length]) - (1 << 63)
+            own.setdefault((anchor, mark, last - first), []).append(first)
+        for (anchor, mark, more), firsts in own.items():
+            yield doc_id, anchor, mark, firsts[0], firsts[0] + more, firsts[1:] or None
+    found = map_rows(texts, "doc_id long, anchor long, mark long, first long, last long, again array<long>", lambda: digest)
+    hot = F.col("anchor").isin(_hot_anchors(found, hot_stretches))
+    # Stretches around a hot anchor meet only their own copies here; all of them count as differing and crowded.
+    meet = F.when(hot, F.xxhash64("anchor", "mark")).otherwise(F.col("anchor"))
+    size = f"sum(last - first + {length}) OVER (PARTITION BY meet)"
     shared = stored(
-        found.select("*", F.expr("count(*) OVER (PARTITION BY anchor, mark)").alias("copies"),
-                     F.expr("min(mark) OVER (PARTITION BY anchor)").alias("low"),
-                     F.expr("max(mark) OVER (PARTITION BY anchor)").alias("high"),
-                     F.expr(f"sum(last - first + {length}) OVER (PARTITION BY anchor) > {crowd_bytes}").alias("crowded"),
-                     F.expr("row_number() OVER (PARTITION BY anchor, mark ORDER BY doc_id, first)").alias("copy"))
-        .filter("copies > 1 OR low <> high"))
-    whole = shared.filter("copies > 1").select("doc_id", F.col("first").alias("begin"), (F.col("last") + length).alias("end"))
-
-    differing = shared.filter("low <> high AND copy = 1")
+        found.select("*", hot.alias("hot"), meet.alias("meet"))
+        .select("doc_id", "anchor", "first", "last", "again",
+                F.expr("count(*) OVER (PARTITION BY meet, anchor, mark)").alias("copies"),
+                F.expr("hot OR min(mark) OVER (PARTITION BY meet) <> max(mark) OVER (PARTITION BY meet)").alias("differ"),
+                F.expr(f"hot OR {size} > {crowd_bytes}").alias("crowded"),
+                F.expr("row_number() OVER (PARTITION BY meet, anchor, mark ORDER BY doc_id, first)").alias("copy"))
+        .filter("copies > 1 OR again IS NOT NULL OR differ"))
+    firsts = F.explode(F.concat(F.array("first"), F.coalesce("again", F.expr("cast(array() as array<bigint>)"))))
+    whole = (shared.filter("copies > 1 OR again IS NOT NULL")
+             .select("doc_id", firsts.alias("begin"), (F.col("last") - F.col("first") + length).alias("size"))
+             .select("doc_id", "begin", (F.col("begin") + F.col("size")).alias("end")))
+
+    differing = shared.filter("differ AND copy = 1")
     crowded, open_ = differing.filter("crowded"), differing.filter("NOT crowded")
     if not crowded.isEmpty():
         whole = whole.unionByName(_crowded_spans(texts, crowded, length))
@@ -177,14 +212,15 @@ def remove_spans(text: bytes, spans: list) -> tuple[bytes, int]:
     return np.frombuffer(text, np.uint8)[~gone].tobytes(), runs
 
 
-def drop_repeats(docs: DataFrame, length: int = LENGTH, crowd_bytes: int = CROWD_BYTES) -> DataFrame:
+def drop_repeats(docs: DataFrame, length: int = LENGTH, crowd_bytes: int = CROWD_BYTES,
+                 hot_stretches: int = HOT_STRETCHES) -> DataFrame:
     """(doc_id, n_bytes, n_removed, n_spans, kept) per document; ``kept`` are its remaining UTF-8 bytes.
 
     Every repeated string goes, the first occurrence too. Null and empty texts
     and texts shorter than ``length`` bytes lose nothing. Documents without an
     id are neither compared nor changed.
     """
-    spans = repeated_spans(docs, length, crowd_bytes).groupBy(F.col("doc_id").alias("id")).agg(
+    spans = repeated_spans(docs, length, crowd_bytes, hot_stretches).groupBy(F.col("doc_id").alias("id")).agg(
         F.collect_list(F.struct("begin", "end")).alias("spans"))
 
     def remove(doc_id, text, spans):
