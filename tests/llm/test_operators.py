@@ -139,6 +139,16 @@ def test_overlaps_ignore_the_case_of_accented_letters():
     assert list(found) == [(1, 0, 14, 14)]
 
 
+def test_short_and_unspaced_benchmark_texts_are_found_whole():
+    items = [(1, "What is the capital of France?"), (2, "法国的首都是哪座城市？"), (3, "Yes, of course")]
+    index = decontaminate.SeedIndex([(i, t.encode()) for i, t in items])
+    find = lambda text: [o[0] for o in index.overlaps(text.encode())]
+    assert find("Q: what is the capital of france? A: Paris") == [1]
+    assert find("请问，法国的首都是哪座城市？谢谢。") == [2]
+    assert find("what is the capital of Spain? Yes, of course. What is the capital") == []
+    assert find("capital of France?") == [] and find("法国的首都") == []
+
+
 def test_nearest_examples_are_exact():
     r = random.Random(1)
     vectors = []
@@ -201,8 +211,9 @@ def test_groups_equal_brute_force(docs):
     assert {i: r.n_shingles for i, r in found.items()} == {i: len(s) for i, s in sets.items()}
 
 
-@pytest.mark.parametrize("crowd_bytes", [repeats.CROWD_BYTES, 1000, 0])
-def test_repeated_strings_equal_brute_force(docs, crowd_bytes):
+@pytest.mark.parametrize("crowd_bytes, hot_stretches", [
+    (repeats.CROWD_BYTES, repeats.HOT_STRETCHES), (1000, 5), (0, repeats.HOT_STRETCHES), (repeats.CROWD_BYTES, 2)])
+def test_repeated_strings_equal_brute_force(docs, crowd_bytes, hot_stretches):
     a, b = prose(120, 1), prose(120, 2)
     texts = ODD + [(10, a), (11, "é" + a[100:420] + b), (12, b[50:260] + a[300:480]), (13, "ab" * 150)]
     texts += [(20 + i, f"{prose(60, 20 + i)} {a[:120 + 20 * i]} {prose(60, 40 + i)}") for i in range(8)]
@@ -213,7 +224,8 @@ def test_repeated_strings_equal_brute_force(docs, crowd_bytes):
             places.setdefault(t[k:k + 200], []).append((i, k))
     gone = {(i, p) for found in places.values() if len(found) > 1 for i, k in found for p in range(k, k + 200)}
     want = {i: bytes(c for p, c in enumerate(t) if (i, p) not in gone) for i, t in data.items()}
-    assert {r.doc_id: bytes(r.kept) for r in repeats.drop_repeats(docs(texts), crowd_bytes=crowd_bytes).collect()} == want
+    left = repeats.drop_repeats(docs(texts), crowd_bytes=crowd_bytes, hot_stretches=hot_stretches)
+    assert {r.doc_id: bytes(r.kept) for r in left.collect()} == want
 
 
 def test_empty_tables(docs, spark):
