@@ -6,7 +6,8 @@ have an equal variant that leaves out the same position (a word was
 replaced). So every line puts out its variants as hashed keys, and lines that
 meet in a key are candidates, whose edit distance is then checked on their
 words. Each line is compared with the earliest one in its key only, never with
-all others there.
+all others there. A line goes only if it is near one that stays, so a chain of
+small changes does not take lines along that resemble nothing kept.
 
 Variants are many, so only lines that can have a partner put them out: one
 edit leaves the first or the last half of a line as it was.
@@ -74,8 +75,26 @@ def _candidates(lines: DataFrame) -> DataFrame:
     return distinct.join(paired, "line").select("place.doc_id", "place.number", "line")
 
 
+def _settle(near: DataFrame) -> DataFrame:
+    """Of the pairs (line, earlier), the lines that go, as an earlier line near them stays.
+
+    Each step decides at least the earliest open line, and mostly nearly all:
+    the steps are about half as many as the longest chain of near lines has links.
+    """
+    near = stored(near)
+    gone = near.select("line").limit(0)
+    while not near.isEmpty():
+        undecided = near.select(F.col("line").alias("of"))
+        found = stored(near.join(undecided, F.col("earlier") == F.col("of"), "left_anti").select("line").distinct())
+        decided = found.select(F.col("line").alias("of"))
+        near = stored(near.join(decided, F.col("line") == F.col("of"), "left_anti")
+                      .join(decided, F.col("earlier") == F.col("of"), "left_anti"))
+        gone = gone.unionByName(found)
+    return gone
+
+
 def _near(docs: DataFrame, lines: DataFrame) -> DataFrame:
-    """Hashes of lines that are one edit away from an earlier, different line."""
+    """(line, earlier): hashes of lines that are one edit away from an earlier, different line."""
     wanted = _candidates(lines).groupBy(F.col("doc_id").alias("id")).agg(
         F.collect_list(F.struct("number", "line")).alias("wanted"))
 
@@ -101,9 +120,9 @@ def _near(docs: DataFrame, lines: DataFrame) -> DataFrame:
         F.col("place.line").alias("line"), F.col("rival.line").alias("earlier")).distinct()
     words = texts.select(F.col("line").alias("of"), "words")
     checked = (pairs.join(words, F.col("line") == F.col("of")).select("line", "earlier", F.col("words").alias("a"))
-               .join(words, F.col("earlier") == F.col("of")).select("line", "a", F.col("words").alias("b")))
-    return map_rows(checked, "line long", lambda: lambda line, a, b: (
-        [(line,)] if within_one_edit(a.split(), b.split()) else [])).distinct()
+               .join(words, F.col("earlier") == F.col("of")).select("line", "earlier", "a", F.col("words").alias("b")))
+    return map_rows(checked, "line long, earlier long", lambda: lambda line, earlier, a, b: (
+        [(line, earlier)] if within_one_edit(a.split(), b.split()) else []))
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
@@ -119,7 +138,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     lines = stored(map_rows(docs.select("doc_id", text_bytes().alias("text")),
                             "doc_id long, number int, line long, halves array<long>", lambda: _digest_lines))
     first = lines.groupBy("line").agg(F.min(F.struct("doc_id", "number")).alias("first"))
-    near = _near(docs, lines).withColumnRenamed("line", "near")
+    near = _settle(_near(docs, lines)).withColumnRenamed("line", "near")
     keep = (first.join(near, F.col("line") == F.col("near"), "left")
             .select(F.col("line").alias("of"), F.when(F.col("near").isNull(), F.col("first")).alias("first")))
     return (lines.join(keep, F.col("line") == F.col("of"))

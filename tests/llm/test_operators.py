@@ -182,6 +182,15 @@ def test_lines_one_word_apart_are_dropped(docs):
                                13: f"\n{prose(9, 3)}"}
 
 
+def test_a_chain_of_small_changes_keeps_what_is_unlike_the_kept_lines(docs):
+    chain = [prose(8, 5)]
+    for at in (1, 3, 5, 7):
+        chain.append(changed(chain[-1], at, f"new{at}"))
+    texts = list(enumerate(chain, 1))
+    got = {r.doc_id: r.text for r in lines.drop_repeated_lines(docs(texts)).collect()}
+    assert got == dict(texts) | {2: "", 4: ""}
+
+
 def test_short_lines_go_only_as_exact_repeats(docs):
     texts = [(1, "Home | About\n無空白的一行文字\n\nred green blue"), (2, "無空白的一行文字\nHome  |  About\n\nred green grey\nHome")]
     got = {r.doc_id: r.text for r in lines.drop_repeated_lines(docs(texts)).collect()}
