@@ -148,6 +148,11 @@ def _crowded_spans(texts: DataFrame, crowded: DataFrame, length: int) -> DataFra
     return single.unionByName(several)
 
 
+def _texts(docs: DataFrame) -> DataFrame:
+    """The texts of documents with an id. Joins that read them this one way share one shuffle of all texts."""
+    return docs.filter("doc_id IS NOT NULL").select("doc_id", text_bytes().alias("text"))
+
+
 def _hot_anchors(found: DataFrame, hot_stretches: int) -> list[int]:
     """At most 1,000 of the most frequent anchors. They only decide which way a stretch is compared."""
     top = found.agg(F.expr("approx_top_k(anchor, 1000, 10000)").alias("top")).first().top or []
@@ -157,7 +162,7 @@ def _hot_anchors(found: DataFrame, hot_stretches: int) -> list[int]:
 def repeated_spans(docs: DataFrame, length: int = LENGTH, crowd_bytes: int = CROWD_BYTES,
                    hot_stretches: int = HOT_STRETCHES) -> DataFrame:
     """(doc_id, begin, end): stretches of bytes covered by repeated strings; they may overlap."""
-    texts = docs.filter("doc_id IS NOT NULL").select("doc_id", text_bytes().alias("text"))
+    texts = _texts(docs)
 
     def digest(doc_id, text):
         own = {}
@@ -226,8 +231,9 @@ def drop_repeats(docs: DataFrame, length: int = LENGTH, crowd_bytes: int = CROWD
     def remove(doc_id, text, spans):
         kept, runs = remove_spans(text, spans)
         yield doc_id, len(text), len(text) - len(kept), runs, kept
-    return map_rows(docs.select("doc_id", text_bytes().alias("text"))
-                    .join(spans, F.col("doc_id") == F.col("id"), "left").select("doc_id", "text", "spans"),
+    rows = _texts(docs).join(spans, F.col("doc_id") == F.col("id"), "left").select("doc_id", "text", "spans")
+    others = docs.filter("doc_id IS NULL").select("doc_id", text_bytes().alias("text"))
+    return map_rows(rows.unionByName(others, allowMissingColumns=True),
                     "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary", lambda: remove)
 
 
