@@ -12,6 +12,7 @@ by position. Words travel packed, many in a row.
 from __future__ import annotations
 
 import hashlib
+import json
 import os
 from collections import defaultdict
 from collections.abc import Callable, Iterator
@@ -159,13 +160,13 @@ def decode(encoded: DataFrame, vocabulary: str) -> DataFrame:
     """The struct ``row`` of encoded rows and ``decoded``, the text their ids stand for.
 
     The table of pieces has one entry per id of the vocabulary, whatever the
-    number of documents, and is held by every task.
+    number of documents, and is part of the expression. So decoding needs no
+    second Python worker beside the one that encodes.
     """
-    def begin():
-        text = decoder(vocabulary)
-        return lambda row, ids: [(row, text(ids))]
-    schema = T.StructType([encoded.schema["row"], T.StructField("decoded", T.StringType())])
-    return map_rows(encoded.select("row", "ids"), schema, begin)
+    tokenizer = load(vocabulary)
+    pieces = F.from_json(F.lit(json.dumps([tokenizer.id_to_token(i) for i in range(tokenizer.get_vocab_size())])),
+                         "array<string>")
+    return encoded.select("row", F.array_join(F.transform("ids", lambda i: pieces[i]), " ").alias("decoded"))
 
 
 def read_vocabulary(folder: str | None = None) -> str:

@@ -42,6 +42,12 @@ def test_tokens_equal_the_library(docs):
     assert decoded == {i: tokenizer.decode(ids, skip_special_tokens=False) for i, ids in want.items()}
 
 
+def test_decoding_starts_no_python_worker(spark):
+    encoded = spark.createDataFrame([((1,), [0, 1])], "row struct<doc_id: long>, ids array<int>").filter("row IS NOT NULL")
+    plan = bpe.decode(encoded, bpe.read_vocabulary())._jdf.queryExecution().executedPlan().toString()
+    assert "InArrow" not in plan and "EvalPython" not in plan
+
+
 def test_last_stage_returns_ids_and_decoded_text(docs, spark):
     tokenizer = Tokenizer.from_str(bpe.read_vocabulary())
     rows = docs(ODD + [(10, prose(40, 1))])
