@@ -3,12 +3,14 @@
 All texts, URLs, credentials and labels are made up for these tests.
 """
 
+import math
 import os
 import random
 import re
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -117,6 +119,38 @@ def test_url_rules_and_models(spark):
     assert found[5001].verdict == "allow" and found[5004].verdict == "block" and found[5007].verdict == "block"
 
 
+def test_url_models_count_every_labelled_url(spark):
+    pages = spark.range(50_000).select(
+        F.concat(F.lit("x://Site"), "id", F.when(F.col("id") == 8, F.repeat(F.lit("/long"), 1000)).otherwise("")).alias("url"),
+        F.when(F.col("id") % 2 == 0, "allow").otherwise("block").alias("verdict"), (F.col("id") % 5 == 0).alias("held_out"))
+    counted = urls.count_grams(pages).agg(F.sum("allow"), F.sum("block")).first()
+    sizes = pages.filter("NOT held_out").groupBy("verdict").agg(F.sum(F.length("url"))).orderBy("verdict").collect()
+    assert list(counted) == [size for _verdict, size in sizes]
+
+
+def test_url_scores_equal_a_plain_model(spark):
+    rows = [(f"x://{'good' if i % 2 else 'bad'}{i % 7}.org/{i * i}", "allow" if i % 2 else "block", i % 5 == 0) for i in range(60)]
+    rows += [("x://Other.net/é", None, False)]
+    texts = {verdict: [bytes(5) + u.lower().encode() for u, v, held in rows if v == verdict and not held]
+             for verdict in ("allow", "block")}
+
+    def likelihood(verdict, before, byte):
+        p = 1 / 256
+        for order in range(6):
+            context = before[5 - order:]
+            after = [t[i] for t in texts[verdict] for i in range(5, len(t)) if t[i - order:i] == context]
+            if len(after) > (order > 0):
+                p = (after.count(byte) + len(set(after)) * p) / (len(after) + len(set(after)))
+        return math.log(p)
+
+    got = {r.url: r.score for r in urls.score_urls(spark.createDataFrame(rows, "url string, verdict string, held_out boolean")).collect()}
+    assert len(got) == len(rows)
+    for url, _verdict, _held in rows[::6]:
+        text = bytes(5) + url.lower().encode()
+        gains = [likelihood("allow", text[i - 5:i], text[i]) - likelihood("block", text[i - 5:i], text[i]) for i in range(5, len(text))]
+        assert got[url] == pytest.approx(sum(gains) / len(gains), abs=1e-4)
+
+
 def test_overlaps_tolerate_changed_words(docs, spark):
     item = prose(30, 3)
     benchmark = spark.createDataFrame([(1, item), (2, None), (3, "too short")], "item_id long, text string")
