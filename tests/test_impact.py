@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from fraglens import runs
 from fraglens.operators.impact import player_impact
+from fraglens.operators.least_squares import estimates, weighted
 from fraglens.operators.rows import distinct_rows
 from fraglens.sources.tables import Tables
 from tests.conftest import data_dir
@@ -46,3 +47,14 @@ def test_equals_the_exact_solution(spark, data):
 def test_no_played_maps(spark):
     matches = Tables(spark, data_dir("sf0.001")).match_maps
     assert player_impact(matches.filter(F.col("map") == "all")).count() == 0
+
+
+def test_steps_send_no_table_through_the_driver(spark):
+    terms = spark.createDataFrame([(1, "a", 1.0, 2.0), (1, "b", -1.0, 2.0), (2, "a", 1.0, 1.0)],
+                                  "row long, name string, factor double, weight double")
+    state = spark.createDataFrame([("a", 3.0), ("b", 1.0)], "name string, way double")
+    per_row = estimates(terms, state)
+    effect = weighted(terms, per_row)
+    assert {r.row: r.y for r in per_row.collect()} == {1: 2.0, 2: 3.0}
+    assert {r.name: r.q for r in effect.collect()} == {"a": 7.0, "b": -4.0}
+    assert "Broadcast" not in effect._jdf.queryExecution().executedPlan().toString()
