@@ -19,6 +19,7 @@ from pyspark.ml.linalg import Vectors, VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fraglens.operators.models import without_summary
 from fraglens.operators.rows import distinct_rows
 from fraglens.session import stored
 
@@ -67,7 +68,7 @@ def team_rating_ladder(matches: DataFrame) -> DataFrame:
     total = rows.agg(F.sum("weight")).first()[0]
     fit = LogisticRegression(weightCol="weight", regParam=1 / total, fitIntercept=False, standardization=False,
                              family="binomial", tol=1e-15, maxIter=10_000)
-    model = fit.fit(rows)
+    model = without_summary(fit.fit(rows), rows.sparkSession)
     strength = vector_to_array("rawPrediction")[1]
     alone = OneHotEncoder(inputCol="number", outputCol="features", dropLast=False).fit(teams)
     return (model.transform(alone.transform(teams))

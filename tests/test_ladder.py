@@ -4,8 +4,13 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.linalg import Vectors
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from fraglens.operators.ladder import POINTS, decided_series, team_rating_ladder
+from fraglens.operators.models import without_summary
 from fraglens.sources.tables import Tables
 from tests.conftest import data_dir
 
@@ -51,3 +56,14 @@ def test_stored_matches(spark):
     got = {(r.season, r.id): r.rating for r in team_rating_ladder(matches).collect()}
     assert got.keys() == want.keys()
     assert max(abs(got[k] - want[k]) for k in want) < 0.01
+
+
+def test_models_work_after_an_observed_job(spark):
+    seen = Observation()
+    spark.range(3).observe(seen, F.count("*").alias("n")).collect()
+    assert seen.get == {"n": 3}
+    rows = spark.createDataFrame([(Vectors.dense(float(x)), float(x > 1)) for x in range(4)], ["features", "label"])
+    model = without_summary(LogisticRegression(regParam=0.01).fit(rows), spark)
+    assert [r.prediction for r in model.transform(rows).collect()] == [0, 0, 1, 1]
+    series = [("1", "all", "a", "b", 0, "won:2", "lost:1")]
+    assert len(team_rating_ladder(spark.createDataFrame(series, SCHEMA)).collect()) == 2
